@@ -18,7 +18,7 @@ from riskglass.operators.flowchart import flowchart
 from riskglass.operators.grids import Grid
 from riskglass.operators.importance import model_importance
 from riskglass.operators.metrics import binary_metrics
-from riskglass.operators.reasons import ranked
+from riskglass.operators.reasons import largest
 from riskglass.operators.scoring import score, score_each, with_prediction
 from riskglass.operators.shapley import contribution_table, explain
 from riskglass.predictors import Predictor, require_predictors
@@ -85,7 +85,7 @@ def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> di
     extras = {
         "label": records.label_of(TARGET),
         "surrogate_p": Rules(surrogate).prediction(),
-        "top_reason": ranked(F.col("contributions"), model.features)[0]["feature"],
+        "top_reason": largest(F.col("contributions"), model.features)["feature"],
     }
     explained = explain(accounts, model).withColumns(extras)
     tables = {

@@ -28,9 +28,10 @@ def publish_scores(
     """
     day = F.to_date("received_at").alias("received_day")
     scores = score_side_by_side(requests, models)
-    scores = scores.select("request_id", "id", day, *[f"{name}_p1" for name in models])
-    # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    scores = checkpoint(scores.hint("rebalance", "received_day"))
+    scores = checkpoint(scores.select("request_id", "id", day, *[f"{n}_p1" for n in models]))
+    # Ranges gather each day into few files, yet split a day that is too large for one task.
+    tasks = max(scores.rdd.getNumPartitions(), output.spark.sparkContext.defaultParallelism)
+    scores = scores.repartitionByRange(tasks, "received_day", "request_id")
     table = DividedTable(output, "model")
     for name in models:
         own = with_prediction(scores.withColumnRenamed(f"{name}_p1", "p1"))

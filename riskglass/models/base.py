@@ -51,6 +51,11 @@ class Model(ABC):
         """An array of the record's margin under each setting, without copying the record."""
         return array_column(self.sweep_kernel(settings), self.features, "sweep")
 
+    def responses(self, settings: Sequence[Setting]) -> Column:
+        """An array of the record's probability of default under each setting."""
+        margins = self.sweep_kernel(settings)
+        return array_column(lambda batch: probabilities(margins(batch)), self.features, "responses")
+
     @abstractmethod
     def levels(self, feature: str) -> list[str]:
         """The levels that the model knows. It treats any other like a missing value."""
@@ -60,6 +65,11 @@ class Model(ABC):
         """The model in its stored layout."""
 
 
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margins))
+
+
 def number_column(kernel: Kernel, features: Sequence[str], name: str) -> Column:
     """A kernel with one result per record, as a double column."""
     return _arrow_column(lambda batch: pa.array(kernel(batch)), features, "double", name)

@@ -24,32 +24,39 @@ class Rules:
         self.root = model.trees[0]
         self._predictors = {predictor.name: predictor for predictor in model.predictors}
 
-    def at_leaf(self, describe: Callable[[Leaf, Path], str]) -> Column:
-        """Route each record and evaluate the SQL that ``describe`` gives for its leaf."""
+    def leaf_id(self) -> Column:
+        """The node id of the leaf that a record reaches."""
+        return F.expr(self._route(self.root, lambda leaf: f"bigint({leaf.node_id})"))
 
-        def route(node: Node, path: Path) -> str:
-            if isinstance(node, Leaf):
-                return describe(node, path)
-            left = route(node.left, (*path, Step(node, True)))
-            right = route(node.right, (*path, Step(node, False)))
-            default, other = (left, right) if node.question.na_left else (right, left)
-            return f"if({self._answer(node.question, not node.question.na_left)}, {other}, {default})"
+    def prediction(self) -> Column:
+        return F.expr(self._route(self.root, lambda leaf: sql.literal(float(leaf.prediction))))
 
-        return F.expr(route(self.root, ()))
+    def default_steps(self) -> Column:
+        """At how many splits on its way a record's value is missing or its level unlisted."""
 
-    def leaf_id(self) -> Column:
-        return self.at_leaf(lambda leaf, _: f"bigint({leaf.node_id})")
+        def unanswered(question: Question) -> str:
+            return f"int(({self._answer(question, question.na_left)}) IS NOT TRUE)"
 
-    def prediction(self) -> Column:
-        return self.at_leaf(lambda leaf, _: sql.literal(float(leaf.prediction)))
+        return F.expr(self._route(self.root, lambda leaf: "0", unanswered))
 
     def rule(self, path: Path) -> str:
         """A condition that selects exactly the records that take this path."""
         return " AND ".join(map(self._takes, path)) or "TRUE"
 
-    def defaulted(self, step: Step) -> str:
-        """For a record that took the step: whether its value was missing or its level unlisted."""
-        return f"(({self._answer(step.split.question, step.went_left)}) IS NOT TRUE)"
+    def _route(
+        self,
+        node: Node,
+        at_leaf: Callable[[Leaf], str],
+        add_on_default_side: Callable[[Question], str] | None = None,
+    ) -> str:
+        if isinstance(node, Leaf):
+            return at_leaf(node)
+        question = node.question
+        children = (node.left, node.right) if question.na_left else (node.right, node.left)
+        default, other = (self._route(child, at_leaf, add_on_default_side) for child in children)
+        if add_on_default_side:
+            default = f"{add_on_default_side(question)} + {default}"
+        return f"if({self._answer(question, not question.na_left)}, {other}, {default})"
 
     def _takes(self, step: Step) -> str:
         question = step.split.question

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
-from riskglass.functions.columns import NOISE, sigmoid, squared, uniform_hash
-from riskglass.models.base import Model, Setting
+from riskglass.functions.columns import NOISE, squared, uniform_hash
+from riskglass.models.base import Model, Setting, probabilities
 from riskglass.operators.grids import POINT_COLUMNS, Grid, what_if_copies
 from riskglass.operators.quantiles import exact_quantiles
 from riskglass.operators.records import SEED, first_records
@@ -28,7 +28,7 @@ from riskglass.sources.small import local_table
 
 RESPONSE_COLUMNS = ("mean_response", "stddev_response", "n")
 # A task sweeps at most this many record-setting pairs at a time.
-SWEEP_CELLS = 2**19
+SWEEP_CELLS = 2**21
 
 
 def mean_responses(
@@ -92,11 +92,11 @@ def ice_curves(
 ) -> DataFrame:
     """Each record's ``response`` per model and grid point. Works on streams too."""
     settings, points = grid.settings(models.values())
-    swept = per_model(records, models, "margins", lambda model: model.sweep(settings))
     return (
-        swept.select("model", *keep, F.posexplode_outer("margins").alias("setting", "margin"))
+        per_model(records, models, "curve", lambda model: model.responses(settings))
+        .select("model", *keep, F.posexplode_outer("curve").alias("setting", "response"))
         .join(points, "setting")
-        .select("model", *keep, *POINT_COLUMNS, sigmoid("margin").alias("response"))
+        .select("model", *keep, *POINT_COLUMNS, "response")
     )
 
 
@@ -170,7 +170,7 @@ def divergence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
     settings, curves = _whole_curves(grid)
     means = mean_responses(records, {"model": model}, settings).select("setting", "mean_response")
     average = F.expr(sql.array((mean for _, mean in sorted(means.collect())), "double"))
-    gaps = F.zip_with(model.sweep(settings), average, lambda margin, mean: sigmoid(margin) - mean)
+    gaps = F.zip_with(model.responses(settings), average, lambda p1, mean: p1 - mean)
     size = F.col("size")
 
     def mean_of(values: str, term: Callable[[Column], Column]) -> Column:
@@ -213,7 +213,7 @@ def monotonicity(
     uppers = F.expr(sql.array((step[0] for step in steps), "int"))
     sign = F.get(F.expr(sql.array((step[1] for step in steps), "int")), "step")
     reversal = F.col("change") * sign < -NOISE
-    swept = per_model(records, models, "p1", lambda m: F.transform(m.sweep(settings), sigmoid))
+    swept = per_model(records, models, "p1", lambda model: model.responses(settings))
     measured = (
         swept.select("model", "p1", F.posexplode(uppers).alias("step", "upper"))
         .selectExpr("model", "step", "p1[upper] - p1[upper - 1] AS change")
@@ -235,7 +235,7 @@ def ice_bands(
     """The mean and exact percentiles of how far records' risk has risen since the first point."""
     settings, _ = _whole_curves(grid)
     firsts = [next(i for i, s in enumerate(settings) if s.keys() == own.keys()) for own in settings]
-    curves = checkpoint(records.select(F.transform(model.sweep(settings), sigmoid).alias("p1")))
+    curves = checkpoint(records.select(model.responses(settings).alias("p1")))
     rises = curves.selectExpr(
         "p1", f"posexplode({sql.array(firsts, 'int')}) AS (series, start)"
     ).selectExpr("series", "p1[series] - p1[start] AS value")
@@ -272,8 +272,7 @@ class _Moments:
         self.n, self.mean, self.deviation, self.margin = 0, 0.0, 0.0, 0.0
 
     def add(self, margins: np.ndarray) -> None:
-        with np.errstate(over="ignore"):
-            p1 = 1 / (1 + np.exp(-margins))
+        p1 = probabilities(margins)
         size, mean = len(p1), p1.mean(axis=0)
         shift, weight = mean - self.mean, size / (self.n + size)
         self.deviation += np.square(p1 - mean).sum(axis=0) + np.square(shift) * self.n * weight

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.models.base import Model, Setting
+from riskglass.operators.histograms import edges_passed, histograms, with_codes
 from riskglass.operators.levels import level_counts, ordered_levels
 from riskglass.operators.quantiles import deciles
 from riskglass.predictors import Predictor, Value, categorical, numeric
@@ -111,39 +112,27 @@ def at_point(rows: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
     return rows.withColumns({predictor.name: replaced(predictor) for predictor in predictors})
 
 
-def binned(
-    records: DataFrame,
-    predictors: Sequence[Predictor],
-    edges: Mapping[str, Sequence[float]],
-    *keep: str,
+def point_histogram(
+    records: DataFrame, grid: Grid, *measures: Column, keep_empty: bool = True
 ) -> DataFrame:
-    """One row per record and predictor, with the columns to keep.
+    """``n`` and further measures of the records at each grid point.
 
-    ``place`` and ``feature`` name the predictor. A categorical one has its ``cat_value``, and a
-    numeric one ``bin``, the number of its edges at or below the value. Both are null if it is missing.
+    A number belongs to the last point not above it, or else to the first. With ``keep_empty`` the
+    result has exactly the grid's points. Without, it has those with records, and a point -1 for
+    each missing value or level that the grid lacks.
     """
-
-    def fields(place: int, p: Predictor) -> dict[str, str]:
-        named = {"place": str(place), "feature": sql.literal(p.name)}
-        if p.categorical:
-            return {**named, "bin": "int(NULL)", "cat_value": p.level_sql}
-        return {**named, "bin": f"_bin_{place}", "cat_value": "string(NULL)"}
-
-    def bin_sql(p: Predictor) -> str:
-        passed = [f"int({p.column_sql} >= {sql.literal(edge)})" for edge in edges[p.name]]
-        return f"if({p.missing_sql}, NULL, {' + '.join(passed) or '0'})"
-
-    bins = [f"{bin_sql(p)} AS _bin_{i}" for i, p in enumerate(predictors) if not p.categorical]
-    stacked = sql.rows(fields(place, predictor) for place, predictor in enumerate(predictors))
-    return records.selectExpr("*", *bins).selectExpr(*keep, stacked)
-
-
-def join_points(points: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows of ``feature``, ``bin`` (a numeric point's position) and ``cat_value`` to points."""
-    own_bin = F.when(F.col("num_value").isNotNull(), F.col("grid_pos")).alias("bin")
-    keyed = summary.withColumn("point", F.struct("feature", "bin", "cat_value"))
-    return points.withColumn("point", F.struct("feature", own_bin, "cat_value")).join(
-        keyed.drop("feature", "bin", "cat_value"), "point", how
+    bins = {p.name: edges_passed(p, grid.values(p.name)[1:]) for p in numeric(grid.predictors)}
+    counted = histograms(with_codes(records, grid.predictors, bins), grid.predictors, *measures)
+    # In a struct, nulls match each other.
+    point = F.struct("feature", "bin", "cat_value").alias("point")
+    own_bin = F.when(F.col("num_value").isNotNull(), F.col("grid_pos"))
+    results = counted.drop("place", "feature", "bin", "cat_value").columns
+    return (
+        grid.points.withColumn("bin", own_bin)
+        .select(point, "grid_pos", "num_value")
+        .join(counted.select(point, *results), "point", "left" if keep_empty else "right")
+        .fillna({"grid_pos": -1, "n": 0})
+        .select("point.feature", "grid_pos", "num_value", "point.cat_value", *results)
     )
 
 

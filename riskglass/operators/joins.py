@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.sources.folders import checkpoint
+from riskglass.functions import sql
+from riskglass.sources.folders import WorkingTable, checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
@@ -47,26 +48,28 @@ def salted_join(
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
-def look_up(rows: DataFrame, entries: DataFrame, keys: Mapping[str, Column], prefix: str) -> DataFrame:
-    """Add ``<prefix><feature>`` for each feature: the entry's value for the row's key, or null.
+def look_up(rows: DataFrame, entries: DataFrame, features: Sequence[str], prefix: str) -> DataFrame:
+    """Add ``<prefix><feature>`` for each feature: the value stored for the row's own, or null.
 
     ``entries`` has one ``value`` per ``feature`` and ``key``; a null key matches null. A feature's
     entries are broadcast if they measure small, and joined with salted keys otherwise.
     """
-    entries = checkpoint(entries)
-    size = F.sum(F.zeroifnull(F.octet_length(F.col("key").cast("string"))) + ROW_OVERHEAD_BYTES)
-    wanted = entries.where(F.col("feature").isin(*keys))
-    sizes = dict(wanted.groupBy("feature").agg(size).collect())
-    found = rows
-    for feature, key in keys.items():
-        # Wrapped in a struct, a null key is a value like any other.
-        wrapped = F.struct(key.alias("key")).alias("_key")
-        own = entries.where(F.col("feature") == feature).select(
-            F.struct("key").alias("_key"), F.col("value").alias(prefix + feature)
+    entries = WorkingTable(entries.where(F.col("feature").isin(*features)), ["feature"]).rows
+    measures = entries.groupBy("feature").agg(
+        F.expr(f"sum(zeroifnull(octet_length(string(key))) + {ROW_OVERHEAD_BYTES})"),
+        F.expr("max(if(key IS NULL, value, NULL))"),
+    )
+    measured = {feature: found for feature, *found in measures.collect()}
+    types, joined, values = dict(rows.dtypes), rows, []
+    for feature in features:
+        size, null_value = measured.get(feature, (0, None))
+        key, value = sql.identifier(feature), sql.identifier(prefix + feature)
+        own = entries.where(f"feature = {sql.literal(feature)}").selectExpr(
+            f"try_cast(key AS {types[feature]}) AS {key}", f"value AS {value}"
         )
-        found = found.select("*", wrapped)
-        if sizes.get(feature, 0) <= BROADCAST_BYTES:
-            found = found.join(F.broadcast(own), "_key", "left").drop("_key")
+        if size <= BROADCAST_BYTES:
+            joined = joined.join(F.broadcast(own), feature, "left")
         else:
-            found = salted_join(found, own, "_key", rows.select(wrapped)).drop("_key")
-    return found
+            joined = salted_join(joined, own, feature, rows)
+        values.append(F.expr(f"nvl2({key}, {value}, {sql.literal(null_value)}) AS {value}"))
+    return joined.select(*rows.columns, *values)

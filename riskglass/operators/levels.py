@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.functions import sql
+from riskglass.operators.histograms import histograms, with_codes
 from riskglass.operators.joins import look_up
 from riskglass.operators.ordered import running_totals
 from riskglass.predictors import Predictor, categorical, names, numeric
@@ -15,11 +15,8 @@ from riskglass.predictors import Predictor, categorical, names, numeric
 
 def level_counts(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
     """``n`` for each categorical ``feature`` and ``cat_value``, null included, from one pass."""
-    levels = sql.rows(
-        {"feature": sql.literal(predictor.name), "cat_value": predictor.level_sql}
-        for predictor in categorical(predictors)
-    )
-    return records.selectExpr(levels).groupBy("feature", "cat_value").agg(F.count("*").alias("n"))
+    coded = categorical(predictors)
+    return histograms(with_codes(records, coded), coded).select("feature", "cat_value", "n")
 
 
 def ordered_levels(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
@@ -45,7 +42,7 @@ def encode(records: DataFrame, dictionary: DataFrame, predictors: Sequence[Predi
     wanted = dictionary.where(F.col("feature").isin(names(coded)))
     sizes = dict(wanted.groupBy("feature").count().collect())
     entries = wanted.selectExpr("feature", "cat_value AS key", "code AS value")
-    found = look_up(records, entries, {p.name: F.expr(p.level_sql) for p in coded}, "_code_")
+    found = look_up(records, entries, names(coded), "_code_")
     codes = {p.name: F.coalesce(f"_code_{p.name}", F.lit(sizes.get(p.name, 0))) for p in coded}
     numbers = {p.name: F.expr(p.number_sql) for p in numeric(predictors)}
     return found.withColumns(codes | numbers).select(*records.columns)

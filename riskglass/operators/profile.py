@@ -11,7 +11,8 @@ from pyspark.sql.types import NumericType
 
 from riskglass.functions import sql
 from riskglass.functions.columns import varies
-from riskglass.operators.grids import POINT_COLUMNS, Grid, binned, join_points
+from riskglass.operators.grids import POINT_COLUMNS, Grid, point_histogram
+from riskglass.operators.histograms import edges_passed, histograms, with_codes
 from riskglass.operators.joins import look_up
 from riskglass.operators.levels import level_counts
 from riskglass.operators.ordered import running_totals
@@ -55,29 +56,22 @@ def check_domain(
     """Per source and predictor, count missing values and those that training never covered."""
     for table in (training, *sources.values()):
         require_predictors(table, predictors)
-    ranges = value_ranges(training, numeric(predictors))
-
-    def fields(p: Predictor) -> dict[str, str]:
-        named = {"feature": sql.literal(p.name), "missing": p.missing_sql}
-        if p.categorical:
-            return {**named, "cat_value": p.level_sql, "in_range": "false"}
-        low, high = map(sql.literal, ranges[p.name])
-        in_range = f"({p.column_sql} BETWEEN {low} AND {high}) IS TRUE"
-        return {**named, "cat_value": "string(NULL)", "in_range": in_range}
-
-    values = sql.rows(map(fields, predictors))
+    in_range = {
+        name: f"int(({sql.identifier(name)} BETWEEN {' AND '.join(map(sql.literal, ends))}) IS TRUE)"
+        for name, ends in value_ranges(training, numeric(predictors)).items()
+    }
     known = level_counts(training, predictors).withColumnRenamed("n", "trained")
-    outside = ~F.col("missing") & ~F.col("in_range") & F.col("trained").isNull()
+    missing = F.col("bin").isNull() & F.col("cat_value").isNull()
+    outside = (F.col("bin") == 0) | (F.col("cat_value").isNotNull() & F.col("trained").isNull())
+    checked = append_rows({name: rows.select(*names(predictors)) for name, rows in sources.items()})
     found = (
-        append_rows({source: table.selectExpr(values) for source, table in sources.items()})
-        .groupBy("source", "feature", "cat_value", "missing", "in_range")
-        .count()
+        histograms(with_codes(checked, predictors, in_range), predictors, by=["source"])
         .join(known, ["feature", "cat_value"], "left")
         .groupBy("source", "feature")
         .agg(
-            F.sum("count").alias("n"),
-            F.sum(F.when(F.col("missing"), F.col("count"))).alias("n_missing"),
-            F.sum(F.when(outside, F.col("count"))).alias("n_outside"),
+            F.sum("n").alias("n"),
+            F.sum(F.when(missing, F.col("n"))).alias("n_missing"),
+            F.sum(F.when(outside, F.col("n"))).alias("n_outside"),
             F.count_if(outside).alias("n_new_levels"),
         )
     )
@@ -107,17 +101,17 @@ def drift(
 
     Bins are exact levels or the training deciles, and one bin for missing values.
     """
-    edges = {name: found[1:-1] for name, found in deciles(training, numeric(predictors)).items()}
+    edges = deciles(training, numeric(predictors))
+    bins = {p.name: edges_passed(p, edges[p.name][1:-1]) for p in numeric(predictors)}
     bin_columns = ["feature", "bin", "cat_value"]
-    trained = binned(training, predictors, edges).groupBy(*bin_columns).count()
-    trained = trained.select(
-        *bin_columns, F.try_divide("count", F.lit(training.count())).alias("expected")
+    trained = histograms(with_codes(training, predictors, bins), predictors).select(
+        *bin_columns, F.try_divide("n", F.lit(training.count())).alias("expected")
     )
-    seen = binned(records, predictors, edges, period).groupBy(period, *bin_columns).count()
-    seen = checkpoint(seen)
-    totals = seen.groupBy(period, "feature").agg(F.sum("count").alias("n"))
+    seen = checkpoint(histograms(with_codes(records, predictors, bins), predictors, by=[period]))
+    totals = seen.groupBy(period, "feature").agg(F.sum("n").alias("n"))
     shares = (
-        seen.join(totals, [period, "feature"])
+        seen.withColumnRenamed("n", "count")
+        .join(totals, [period, "feature"])
         .withColumn("actual", F.col("count") / F.col("n"))
         .unionByName(trained.join(totals, "feature"), allowMissingColumns=True)
         .groupBy(period, "n", *bin_columns)
@@ -133,21 +127,10 @@ def drift(
 
 
 def support_histogram(training: DataFrame, grid: Grid) -> DataFrame:
-    """The training rows behind each grid point, and the mean ``label`` of those that have one.
-
-    A number belongs to the last point not above it, or else to the first.
-    """
-    edges = {p.name: grid.values(p.name)[1:] for p in numeric(grid.predictors)}
-    counts = (
-        binned(training, grid.predictors, edges, "label")
-        .groupBy("feature", "bin", "cat_value")
-        .agg(F.count("*").alias("n"), F.avg("label").alias("default_rate"))
-    )
-    n = F.zeroifnull("n")
-    share = F.try_divide(n, F.lit(training.count()))
-    return join_points(grid.points, counts, "left").select(
-        *POINT_COLUMNS, n.alias("n"), share.alias("share"), "default_rate"
-    )
+    """The training rows behind each grid point, and the mean ``label`` of those that have one."""
+    counts = point_histogram(training, grid, F.avg("label").alias("default_rate"))
+    share = F.try_divide("n", F.lit(training.count())).alias("share")
+    return counts.select(*POINT_COLUMNS, "n", share, "default_rate")
 
 
 def with_support(
@@ -155,22 +138,19 @@ def with_support(
 ) -> DataFrame:
     """Add how many training rows resemble each record.
 
-    ``weakest_feature`` and ``weakest_support`` give its rarest level, and ``history_support`` counts
-    the rows that match it in all the ``history`` columns.
+    ``weakest_feature`` and ``weakest_support`` give its rarest level, and ``history_support``
+    counts the rows that match it in all the ``history`` columns, which hold integers.
     """
-    keys = {p.name: p.level_sql for p in categorical(predictors)}
+    features = names(categorical(predictors))
     weakest = ", ".join(
         f"named_struct('support', zeroifnull({sql.identifier('_n_' + name)}),"
         f" 'feature', {sql.literal(name)})"
-        for name in keys
-    )
-    keys["_history"] = f"string(array({', '.join(map(sql.identifier, history))}))"
-    entries = (
-        training.selectExpr(sql.rows({"feature": sql.literal(f), "key": k} for f, k in keys.items()))
-        .groupBy("feature", "key")
-        .agg(F.count("*").alias("value"))
+        for name in features
     )
-    found = look_up(records, entries, {name: F.expr(key) for name, key in keys.items()}, "_n_")
+    pattern = F.array(*history).cast("string")
+    patterns = training.groupBy(*history).count().select(F.lit("_history"), pattern, "count")
+    entries = level_counts(training, predictors).union(patterns).toDF("feature", "key", "value")
+    found = look_up(records.withColumn("_history", pattern), entries, [*features, "_history"], "_n_")
     return found.withColumn("_weakest", F.expr(f"array_min(array({weakest}))")).select(
         *records.columns,
         F.col("_weakest.feature").alias("weakest_feature"),
@@ -191,7 +171,7 @@ def correlations(records: DataFrame, predictors: Sequence[Predictor]) -> DataFra
         (F.col("running_count") - (F.col("count") - 1) / 2).alias("value"),
     )
     numbers = records.selectExpr(*[f"{p.number_sql} AS {p.column_sql}" for p in predictors])
-    ranked = look_up(numbers, ranks, {name: F.col(name) for name in names(predictors)}, "_rank_")
+    ranked = look_up(numbers, ranks, names(predictors), "_rank_")
     ordered = sorted(names(predictors))
     pairs = itertools.combinations(range(len(ordered)), 2)
     paired = (

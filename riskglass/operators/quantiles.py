@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
@@ -35,11 +35,11 @@ class Cell(NamedTuple):
     n: int
 
 
-def magnitude_cell(value: str) -> Column:
-    """A number that rises with a finite value, in steps of about one percent of it."""
+def magnitude_cell(value: str) -> str:
+    """SQL for a number that rises with a finite value, in steps of about one percent of it."""
     # The offset lifts the logarithm of the smallest double above zero, where 0 itself lies.
-    steps = f"floor((log2(abs({value})) + 1100) * {CELLS_PER_DOUBLING})"
-    return F.expr(f"if({value} = 0, 0, int(signum({value}) * {steps}))")
+    steps = f"floor((log2(abs(double({value}))) + 1100) * {CELLS_PER_DOUBLING})"
+    return f"if({value} = 0, 0, int(signum({value}) * {steps}))"
 
 
 def numbers_of(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
@@ -52,7 +52,7 @@ def value_cells(
     values: DataFrame, too_coarse: Callable[[list[Cell]], Iterable[Cell]]
 ) -> dict[int, list[Cell]]:
     """Rising cells for each of a few series, refined until ``too_coarse`` names no mixed cell."""
-    placed = values.withColumn("magnitude", magnitude_cell("value"))
+    placed = values.withColumn("magnitude", F.expr(magnitude_cell("value")))
     cells = _count_cells(placed, "magnitude")
     while coarse := [
         (series, *cell)
@@ -62,7 +62,7 @@ def value_cells(
     ]:
         schema = "series int, low double, high double, n bigint"
         ranges = local_table(values.sparkSession, coarse, schema)
-        ranges = F.broadcast(ranges.withColumn("magnitude", magnitude_cell("low")))
+        ranges = F.broadcast(ranges.withColumn("magnitude", F.expr(magnitude_cell("low"))))
         place = f"floor((value - low) / (high - low) * {CELLS_PER_REFINEMENT})"
         inside = (
             placed.join(ranges, ["series", "magnitude"])

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.functions.columns import NOISE, row_sum, share_where, sigmoid
-from riskglass.models.base import Model
-from riskglass.operators.grids import Grid, binned, join_points
+from riskglass.models.base import Model, array_column, probabilities
+from riskglass.operators.grids import Grid, point_histogram
 from riskglass.operators.records import SEED
 from riskglass.operators.scoring import per_model
-from riskglass.predictors import numeric
 from riskglass.sources.small import local_table
 
 ADDITIVITY_TOLERANCE = 1e-9
 PREFIX = "contrib_"
+SWEEP_WIDTH = 200
 
 
 def explain(records: DataFrame, model: Model) -> DataFrame:
@@ -101,30 +104,19 @@ def contribution_summary(records: DataFrame, model: Model) -> DataFrame:
     return named.join(summary, "place", "left").drop("place")
 
 
-def dependence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
+def dependence(records: DataFrame, model: Model) -> DataFrame:
     """The spread of each predictor's contributions among the records at each of its grid points.
 
     A number belongs to the last point not above it. Missing numbers form the point -1.
     """
-    numbers = [predictor.name for predictor in numeric(model.predictors)]
-    edges = {name: grid.values(name)[1:] for name in numbers}
     contribution = F.get("contributions", "place")
-    summary = (
-        binned(explain(records, model), model.predictors, edges, "contributions")
-        .groupBy("feature", "bin", "cat_value")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(contribution).alias("mean_contribution"),
-            F.min(contribution).alias("min_contribution"),
-            F.max(contribution).alias("max_contribution"),
-        )
-    )
-    return join_points(grid.points, summary, "right").select(
-        "point.feature",
-        F.coalesce("grid_pos", F.lit(-1)).alias("grid_pos"),
-        "num_value",
-        "cat_value",
-        *summary.columns[3:],
+    return point_histogram(
+        explain(records, model),
+        Grid.of(records, model.predictors),
+        F.avg(contribution).alias("mean_contribution"),
+        F.min(contribution).alias("min_contribution"),
+        F.max(contribution).alias("max_contribution"),
+        keep_empty=False,
     )
 
 
@@ -137,50 +129,47 @@ def blend_contributions(
     interactions exact. Every order goes from the empty record to the whole one, so a record's
     contributions sum to ``blend_p`` less ``base_p``.
     """
-    features = models[0].features
-    coalitions, steps = _reveal_in_orders(features, orders, seed)
+    predictors, features = models[0].predictors, models[0].features
+    coalitions, weights = _coalition_weights(features, orders, seed)
     settings = [dict.fromkeys(set(features) - known) for known in coalitions]
-    margins = F.arrays_zip(*[model.sweep(settings).alias(str(i)) for i, model in enumerate(models)])
-    blend = F.transform(
-        margins, lambda m: row_sum(sigmoid(m[str(i)]) for i in range(len(models))) / len(models)
+    sweeps = [
+        (model.sweep_kernel(settings[part]), weights[part] / len(models))
+        for model in models
+        for part in (slice(i, i + SWEEP_WIDTH) for i in range(0, len(settings), SWEEP_WIDTH))
+    ]
+
+    def estimate(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(probabilities(sweep(batch)) @ weight for sweep, weight in sweeps)
+
+    per_feature = sql.rows(
+        {"feature": sql.literal(p.name), "contribution": f"if({p.missing_sql}, 0D, sums[{place}])"}
+        for place, p in enumerate(predictors)
     )
-    walks = local_table(
-        records.sparkSession,
-        [(feature, *zip(*steps[feature])) for feature in features],
-        "feature string, before array<int>, after array<int>",
-    )
-    presence = sql.rows(
-        {"feature": sql.literal(p.name), "missing": p.missing_sql} for p in models[0].predictors
-    )
-    changes = F.zip_with("after", "before", lambda a, b: F.get("blend", a) - F.get("blend", b))
-    mean_change = F.aggregate(changes, F.lit(0.0), lambda a, b: a + b) / F.size("after")
+    ends = "element_at(sums, -1) AS blend_p", "element_at(sums, -2) AS base_p"
+    # The work per record dwarfs a shuffle, so the records are first spread evenly.
+    tasks = records.sparkSession.sparkContext.defaultParallelism
     return (
-        records.withColumn("blend", blend)
-        .selectExpr("id", "blend", presence)
-        .join(F.broadcast(walks), "feature")
-        .select(
-            "id",
-            "feature",
-            F.col("blend")[coalitions[frozenset(features)]].alias("blend_p"),
-            F.col("blend")[coalitions[frozenset()]].alias("base_p"),
-            F.when(F.col("missing"), 0.0).otherwise(mean_change).alias("contribution"),
-        )
+        records.repartition(tasks, "id")
+        .withColumn("sums", array_column(estimate, features, "sampled_contributions"))
+        .selectExpr("id", *ends, per_feature)
+        .select("id", "feature", "blend_p", "base_p", "contribution")
     )
 
 
-def _reveal_in_orders(
+def _coalition_weights(
     features: Sequence[str], orders: int, seed: int
-) -> tuple[dict[frozenset, int], dict[str, list[tuple[int, int]]]]:
-    """Number the sets of known predictors, and list the sets before and after each one's turn."""
+) -> tuple[list[frozenset], np.ndarray]:
+    """Sets of known predictors, and what each set's prediction weighs in each result.
+
+    The results are the predictors' contributions, then the empty and the whole set's prediction.
+    """
     chance = random.Random(seed)
-    coalitions = {frozenset(): 0}
-    steps = {feature: [] for feature in features}
-    for _ in range(max(1, orders // 2)):
-        drawn = chance.sample(features, len(features))
-        for order in (drawn, drawn[::-1]):
-            before = 0
-            for count, feature in enumerate(order, start=1):
-                after = coalitions.setdefault(frozenset(order[:count]), len(coalitions))
-                steps[feature].append((before, after))
-                before = after
-    return coalitions, steps
+    drawn = [chance.sample(features, len(features)) for _ in range(max(1, orders // 2))]
+    drawn += [order[::-1] for order in drawn]
+    weights = defaultdict(lambda: np.zeros(len(features) + 2))
+    weights[frozenset()][-2] = weights[frozenset(features)][-1] = 1
+    for order in drawn:
+        for known, feature in enumerate(order):
+            weights[frozenset(order[:known])][features.index(feature)] -= 1 / len(drawn)
+            weights[frozenset(order[: known + 1])][features.index(feature)] += 1 / len(drawn)
+    return list(weights), np.array(list(weights.values()))

@@ -36,10 +36,8 @@ def probe_extremes(
     settings = [unchanged, *({name: value} for name, _, value in probes)]
     before, after = is_declined("own_p1"), is_declined("p1")
     measured = (
-        per_model(records, models, "margins", lambda model: model.sweep(settings))
-        .select("model", "margins", sigmoid(F.col("margins")[0]).alias("own_p1"))
-        .select("model", "own_p1", F.posexplode_outer("margins").alias("setting", "margin"))
-        .withColumn("p1", sigmoid("margin"))
+        per_model(records, models, "probed", lambda model: model.responses(settings))
+        .selectExpr("model", "probed[0] AS own_p1", "posexplode_outer(probed) AS (setting, p1)")
         .groupBy("model", "setting")
         .agg(
             F.avg("p1").alias("mean_p1"),

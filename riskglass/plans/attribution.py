@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from riskglass.functions import columns
 from riskglass.jobs import publishing
 from riskglass.operators import importance, metrics, reasons, shapley
-from riskglass.operators.grids import Grid
 from riskglass.operators.scoring import score
-from riskglass.sources.book import PREDICTOR, PREDICTORS, CreditBook
+from riskglass.sources.book import PREDICTOR, CreditBook
 from riskglass.sources.folders import output_folder
 from riskglass.sources.tables import Table
 
@@ -64,14 +63,14 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each predictor's contributions at every level or range of its values."""
     book = CreditBook(spark, data_dir)
-    return shapley.dependence(book.spread_accounts, book.gbm, Grid.of(book.accounts, PREDICTORS))
+    return shapley.dependence(book.spread_accounts, book.gbm)
 
 
 def shapley_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled Shapley values of a blend of both models, for the accounts that tickets ask about."""
     book = CreditBook(spark, data_dir)
     asked = book.table("explain_tickets").select("id").distinct()
-    return shapley.blend_contributions(book.spread_accounts.join(asked, "id"), [book.gbm, book.glm])
+    return shapley.blend_contributions(book.accounts.join(asked, "id"), [book.gbm, book.glm])
 
 
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:

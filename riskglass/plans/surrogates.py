@@ -28,7 +28,7 @@ def surrogate_tree(spark: SparkSession, data_dir: str, output_dir: str | None =
     scored = book.spread_accounts.join(book.bureau_scores, "id")
     fitted = fit_surrogates(scored, PREDICTORS, target="bureau_p", keep=["id"])
     Table(output_folder(spark, output_dir) / "surrogate_nodes").write(fitted.nodes)
-    return fitted.routed.select("id", "bureau_p", "leaf_path", "prediction")
+    return fitted.routed
 
 
 def surrogate_per_branch(
@@ -40,7 +40,7 @@ def surrogate_per_branch(
     others = [predictor for predictor in PREDICTORS if predictor.name != "branch"]
     fitted = fit_surrogates(scored, others, by=["branch"], keep=["id"])
     Table(output_folder(spark, output_dir) / "branch_surrogate_nodes").write(fitted.nodes)
-    return fitted.routed.select("id", "branch", "p1", "leaf_path", "prediction")
+    return fitted.routed
 
 
 def surrogate_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

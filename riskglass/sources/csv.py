@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
+from riskglass.operators.joins import broadcast_if_small
 
 # Possessive quantifiers keep matching linear and flat on very long lines.
 INTEGER = r"[+-]?+[0-9]++"
@@ -53,9 +54,7 @@ def parse_lines(
     shape = ",".join(_field_pattern(data_type) for data_type in layout.values())
     typed, checks = [], []
     for place, (name, data_type) in enumerate(layout.items()):
-        text = f"get(fields, {place})"
-        value = f"nullif({text}, '')" if data_type == "string" else f"try_cast({text} AS {data_type})"
-        typed.append(F.expr(value).alias(name))
+        typed.append(F.expr(f"try_cast(nullif(get(fields, {place}), '') AS {data_type})").alias(name))
         checks.append(f"int({sql.identifier(name)} IS NOT NULL)")
     # A number of the right shape is lost in the cast only if it is out of range.
     complete = [f"{' + '.join(checks)} = size(array_remove(fields, ''))"]
@@ -71,7 +70,8 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
     A file's first line names its columns. A line is usable if its quotes enclose whole fields and
     it has as many fields as that header.
     """
-    headers = lines.groupBy("file_name").agg(F.min_by("line_text", position).alias("line_text"))
+    first_line = F.min_by("line_text", position).alias("line_text")
+    headers = broadcast_if_small(lines.groupBy("file_name").agg(first_line))
     columns = _with_fields(headers).select(
         "file_name",
         F.size("fields").alias("width"),
@@ -83,11 +83,11 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
         .join(headers, ["file_name", "line_text"], "left_anti")
     )
     field = F.col("field")
-    is_integer = field.rlike(rf"\A{INTEGER}\z")
+    whole = field.try_cast("bigint")
+    integer_type = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
     type_no = (
         F.when(field == "", None)
-        .when(is_integer & field.try_cast("int").isNotNull(), 0)
-        .when(is_integer & field.try_cast("bigint").isNotNull(), 1)
+        .when(field.rlike(rf"\A{INTEGER}\z"), integer_type.otherwise(2))
         .when(field.rlike(rf"\A{DECIMAL}\z"), 2)
         .otherwise(3)
     )
@@ -135,9 +135,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
     def unquote(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        plain = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), plain).otherwise(field)
 
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,22 +27,23 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self):
+    def locate(self) -> tuple:
+        """Hadoop's file system and path objects for this folder."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def is_file(self) -> bool:
-        files, location = self._locate()
+        files, location = self.locate()
         return files.isFile(location)
 
     def names(self) -> list[str]:
-        files, location = self._locate()
+        files, location = self.locate()
         if not files.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
     def read_text(self, name: str) -> str | None:
-        files, location = (self / name)._locate()
+        files, location = (self / name).locate()
         if not files.exists(location):
             return None
         stream = files.open(location)
@@ -52,8 +54,8 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. It appears whole or not at all."""
-        files, draft = (self / f"{name}.draft")._locate()
-        _, location = (self / name)._locate()
+        files, draft = (self / f"{name}.draft").locate()
+        _, location = (self / name).locate()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -93,17 +95,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class WorkingTable:
-    """Rows that a job reads many times, kept in a new folder of the shared scratch space."""
+    """Rows that a job reads many times, kept in a new folder of the shared scratch space.
+
+    The folder goes when the table is closed, or else when the application ends.
+    """
 
     def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), cache: bool = False):
         spark = rows.sparkSession
         self._folder = output_folder(spark)
         rows.write.partitionBy(*partition_by).parquet(self._folder.path)
+        files, location = self._folder.locate()
+        files.deleteOnExit(location)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
-        self.partitions = self.rows.rdd.getNumPartitions()
         if cache:
             self.rows.persist()
 
+    @cached_property
+    def partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
     def __enter__(self) -> WorkingTable:
         return self
 
@@ -113,5 +123,5 @@ class WorkingTable:
     def close(self) -> None:
         """Free the cache and remove the folder that this object created."""
         self.rows.unpersist()
-        files, location = self._folder._locate()
+        files, location = self._folder.locate()
         files.delete(location, True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import is_declined, log_loss, month_of, sigmoid, squared
+from riskglass.functions.columns import is_declined, log_loss, month_of, squared
 from riskglass.models.base import Model
 from riskglass.models.rules import Rules
 from riskglass.models.trees import TreeModel
@@ -80,12 +80,12 @@ def monthly_dependence(
     deliveries: DataFrame, model: Model, feature: str, values: list[Value], output: Folder
 ) -> StreamJob:
     """Keep each month's partial dependence curve of one predictor over the given values."""
-    margins, keys = model.sweep([{feature: value} for value in values]), ["month", feature]
+    curve, keys = model.responses([{feature: value} for value in values]), ["month", feature]
     responses = (
         once_each(deliveries.dropna(subset="requested_at"))
         .withColumn("month", month_of("requested_at"))
-        .select("month", F.posexplode(margins).alias("place", "margin"))
-        .withColumns({feature: F.get(F.lit(values), "place"), "response": sigmoid("margin")})
+        .select("month", F.posexplode(curve).alias("place", "response"))
+        .withColumn(feature, F.get(F.lit(values), "place"))
     )
     curves = average_curves(responses, keys).select(*keys, "n", "mean_response", "stddev_response")
     return upserting(curves, output, Upsert(Table(output / "curves"), keys))
