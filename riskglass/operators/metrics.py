@@ -138,8 +138,13 @@ def approximate_metrics(
     }
     rough = checkpoint(_rank_summary(_with_confusion(cells.withColumns(totals)), by))
     too_rough = rough.where((F.col("auc_slack") > auc_error) | (F.col("f1_slack") > f1_error))
-    summary = rough if too_rough.isEmpty() else _rank_summary(cut_table(scored, by), by)
-    return summary.drop("auc_slack", "f1_slack")
+    if too_rough.isEmpty():
+        return rough.drop("auc_slack", "f1_slack")
+    # Extreme margins that differ can share one p1, and no threshold on p1 separates them.
+    by_margin, by_p1 = (_rank_summary(cut_table(scored, by, key), by) for key in ("margin", "p1"))
+    group = F.struct(F.lit(0), *by).alias("group")
+    ranking = by_margin.select(group, *by, "n", "positives", "auc")
+    return ranking.join(by_p1.select(group, "threshold", "f1"), "group").drop("group")
 
 
 def stopping_history(validation: DataFrame, model: TreeModel, patience: int = 5) -> DataFrame:

@@ -51,7 +51,9 @@ def partial_dependence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = Grid.of(book.deliveries, categorical(PREDICTORS))
     sample = once_each(curves.sufficient_sample(book.deliveries, "request_id", grid, error=0.01))
     average = curves.partial_dependence(sample, {"gbm_long": book.tree_model("gbm_long")}, grid)
-    return average.selectExpr("feature", "grid_pos", "cat_value", "mean_response", "n AS n_used")
+    # Further digits say nothing about an estimate, and vary with the order of summation.
+    response = "round(mean_response, 6) AS mean_response"
+    return average.selectExpr("feature", "grid_pos", "cat_value", response, "n AS n_used")
 
 
 def partial_dependence_two_way(spark: SparkSession, data_dir: str) -> DataFrame:

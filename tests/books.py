@@ -73,6 +73,15 @@ def write_book(folder: Path, tables: dict[str, list[dict]], part: str = "first")
     return str(folder)
 
 
+def write_csv_files(inbox: Path, lines: list[dict]) -> str:
+    """Write archived lines out as the files that they came from."""
+    for line in sorted(lines, key=lambda line: line["line_no"]):
+        (inbox / line["folder"]).mkdir(parents=True, exist_ok=True)
+        with open(inbox / line["folder"] / line["file_name"], "a", encoding="utf-8") as file:
+            print(line["line_text"], file=file)
+    return str(inbox)
+
+
 def random_record(chance: random.Random) -> dict:
     def value(name: str, data_type: str):
         missing = [None, math.nan, math.inf, -math.inf] if data_type == "double" else [None]

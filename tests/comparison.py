@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+import contextlib
+import importlib.util
+import io
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def statement_of(query: Callable) -> str | None:
+    """The SQL that stands beside a ready-made query, if there is any."""
+    name = f"{query.__module__}_sql"
+    if importlib.util.find_spec(name) is None:
+        return None
+    return getattr(importlib.import_module(name), query.__name__.upper(), None)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

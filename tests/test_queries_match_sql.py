@@ -1,19 +1,9 @@
 """Every query whose result SQL can state, against that statement run by DuckDB."""
 
-import importlib.util
-
 import pytest
 
 from riskglass.cli import catalogue
-from tests.comparison import assert_same_rows, run_sql
-
-
-def statement_of(query) -> str | None:
-    name = f"{query.__module__}_sql"
-    if importlib.util.find_spec(name) is None:
-        return None
-    return getattr(importlib.import_module(name), query.__name__.upper(), None)
-
+from tests.comparison import assert_same_rows, plan_of, run_sql, statement_of
 
 QUERIES = [pytest.param(q, id=name) for name, q in catalogue().items() if statement_of(q)]
 
@@ -26,9 +16,8 @@ def test_on_ordinary_tables(spark, small_dir, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_on_odd_rows_in_many_partitions(spark, odd_dir, many_partitions, query):
     result = query(spark, odd_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+        assert unwanted not in plan_of(result)
     expected = run_sql(statement_of(query), odd_dir)
     assert len(expected) > 0
     assert_same_rows(result.toArrow(), expected)
