@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskglass.functions.columns import is_declined, share_where
 from riskglass.models.base import Model
-from riskglass.operators import curves, profile
+from riskglass.operators import curve_checks, curves, profile
 from riskglass.operators.grids import Grid
 from riskglass.operators.importance import gain_importance, shapley_importance
 from riskglass.operators.metrics import binary_metrics
@@ -57,7 +57,6 @@ def review_models(
     predictors = next(iter(models.values())).predictors
     checks = checkpoint(profile.check_domain({"reviewed": records}, training, predictors))
     grid = Grid.of(records, predictors)
-    signed = Grid.of(records, [predictor for predictor in predictors if predictor.name in signs])
     support = checkpoint(profile.support_histogram(training, grid)).selectExpr(
         "feature", "grid_pos", "n AS train_rows", "default_rate AS train_default_rate"
     )
@@ -69,7 +68,7 @@ def review_models(
             "metrics": binary_metrics(score(records.dropna(subset="label"), model)),
             "importance": shapley_importance(records, model),
             "curves": average.join(support, ["feature", "grid_pos"]),
-            "monotonicity": curves.monotonicity(records, {name: model}, signed, signs),
+            "monotonicity": curve_checks.monotonicity(records, {name: model}, grid, signs),
             "reasons": reason_codes(records.where(is_declined(model.p1())), model),
         }
         written = write_tables(output / name, tables)

@@ -45,6 +45,7 @@ def continue_training(
     """Add the recipe's ``max_trees`` to a stored model, from all labelled rows, and save it.
 
     The table ``progress`` holds the model after each finished tree. A restart goes on from there.
+    Without any rows to learn from, the model is saved as it is.
     """
     progress, model = Table(output / "progress"), stored
     origin = {"origin": hashlib.sha256(repr(stored.trees).encode()).hexdigest()}
@@ -54,7 +55,7 @@ def continue_training(
         model = TreeModel.from_table(progress.read(), stored.predictors)
 
     missing = len(stored.trees) + recipe.max_trees - len(model.trees)
-    if missing > 0:
+    if missing > 0 and not rows.isEmpty():
         rest = replace(recipe, max_trees=missing, holdout=None)
         with Booster(rows.withColumn("fold", F.lit(0)), model.predictors, [rest], model) as booster:
             for _ in range(missing):

@@ -39,7 +39,8 @@ class Bins(NamedTuple):
         if values.null_count == len(values):
             return np.zeros(len(values), np.intp)
         encoded = values.dictionary_encode()
-        places = pc.index_in(encoded.dictionary.cast(pa.string()), pa.array(self.marks, pa.string()))
+        distinct = encoded.dictionary.cast(pa.string())
+        places = pc.index_in(distinct, pa.array(self.marks, pa.string()))
         return places.take(encoded.indices).fill_null(-1).to_numpy().astype(np.intp) + 1
 
     def undecided(self, question: Question) -> np.ndarray:

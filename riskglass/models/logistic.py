@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -98,10 +99,10 @@ class LogisticModel(Model):
         return [term for term in self.terms if term.feature == feature and term.kind in kinds]
 
     def _level_coefficients(self, feature: str) -> dict[str, float]:
-        coefficients: dict[str, float] = {}
+        coefficients: dict[str, float] = defaultdict(float)
         for term in self._terms_of(feature, "level"):
             if term.cat_value is not None:
-                coefficients[term.cat_value] = coefficients.get(term.cat_value, 0.0) + term.coefficient
+                coefficients[term.cat_value] += term.coefficient
         return coefficients
 
     def _mean_effect(self, feature: str) -> float:
@@ -110,7 +111,8 @@ class LogisticModel(Model):
 
     def _effect_sql(self, predictor: Predictor) -> str:
         parts = [
-            f"{sql.literal(t.coefficient)} * coalesce({predictor.number_sql}, {sql.literal(t.term_mean)})"
+            f"{sql.literal(t.coefficient)}"
+            f" * coalesce({predictor.number_sql}, {sql.literal(t.term_mean)})"
             for t in self._terms_of(predictor.name, "numeric")
         ]
         entries = [

@@ -24,7 +24,8 @@ from riskglass.sources.small import local_table
 
 BANDS = 200
 DIFFERENCE = "difference"
-INTERVAL_SCHEMA = "measure string, n bigint, estimate double, std_error double, low double, high double"
+ESTIMATE_SCHEMA = "measure string, n bigint, estimate double"
+INTERVAL_SCHEMA = f"{ESTIMATE_SCHEMA}, std_error double, low double, high double"
 
 
 def auc_intervals(
@@ -71,7 +72,7 @@ def auc_intervals(
     )
     values = [*estimates, estimates[0] - estimates[1]]
     rows = [(measure, n, value) for measure, value in zip(measures, values)]
-    return local_table(spark, rows, "measure string, n bigint, estimate double").join(spread, "measure")
+    return local_table(spark, rows, ESTIMATE_SCHEMA).join(spread, "measure")
 
 
 def _count_bands(margins: DataFrame, cuts: DataFrame, models: list[str]) -> np.ndarray:

@@ -45,7 +45,7 @@ def group_fairness(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def swap_sets(records: DataFrame, models: Mapping[str, Model], segment: Column) -> DataFrame:
-    """Count records and known defaults for each segment and combination of the models' decisions."""
+    """Count records and known defaults per segment and combination of the models' decisions."""
     decisions = [is_declined(f"{name}_p1").cast("int").alias(f"{name}_predict") for name in models]
     return (
         score_side_by_side(records, models)

@@ -1,4 +1,4 @@
-"""Partial dependence, individual conditional expectation (ICE) and the checks built on them.
+"""Partial dependence and individual conditional expectation (ICE).
 
 Models sweep a record over many values at once, so records are never copied per grid point, and a
 record's whole curve is at hand in one row without a shuffle.
@@ -9,21 +9,17 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskglass.functions import sql
-from riskglass.functions.columns import NOISE, squared, uniform_hash
+from riskglass.functions.columns import squared, uniform_hash
 from riskglass.models.base import Model, Setting, probabilities
 from riskglass.operators.grids import POINT_COLUMNS, Grid, what_if_copies
-from riskglass.operators.quantiles import exact_quantiles
 from riskglass.operators.records import SEED, first_records
 from riskglass.operators.scoring import per_model
-from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import local_table
 
 RESPONSE_COLUMNS = ("mean_response", "stddev_response", "n")
@@ -140,7 +136,9 @@ def two_way_dependence(records: DataFrame, model: Model, grid: Grid) -> DataFram
         for first_pos, a in enumerate(grid.values(first.name))
         for second_pos, b in enumerate(grid.values(second.name))
     ]
-    value_columns = (f"{p.column_sql} {p.data_type if p.categorical else 'double'}" for p in (first, second))
+    value_columns = (
+        f"{p.column_sql} {p.data_type if p.categorical else 'double'}" for p in grid.predictors
+    )
     points = local_table(
         records.sparkSession,
         [(setting, *pair) for setting, pair in enumerate(pairs)],
@@ -161,108 +159,6 @@ def two_way_dependence(records: DataFrame, model: Model, grid: Grid) -> DataFram
     )
 
 
-def divergence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
-    """How far each record's curve departs from the average curve, per predictor.
-
-    ``mean_gap`` is its mean distance, and ``divergence`` the standard deviation of that distance,
-    which is 0 for a parallel curve.
-    """
-    settings, curves = _whole_curves(grid)
-    means = mean_responses(records, {"model": model}, settings).select("setting", "mean_response")
-    average = F.expr(sql.array((mean for _, mean in sorted(means.collect())), "double"))
-    gaps = F.zip_with(model.responses(settings), average, lambda p1, mean: p1 - mean)
-    size = F.col("size")
-
-    def mean_of(values: str, term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value)) / size
-
-    departures = F.zip_with("gaps", F.array_repeat("mean_gap", size), lambda a, b: F.abs(a - b))
-    return (
-        records.select("id", gaps.alias("gaps"))
-        .select("*", curves)
-        .where(size > 0)
-        .withColumn("gaps", F.slice("gaps", F.col("start") + 1, size))
-        .withColumn("mean_gap", mean_of("gaps", lambda gap: gap))
-        .withColumn("departures", departures)
-        .select(
-            "id",
-            "feature",
-            "mean_gap",
-            F.sqrt(mean_of("departures", squared)).alias("divergence"),
-            F.array_max("departures").alias("max_departure"),
-        )
-    )
-
-
-def monotonicity(
-    records: DataFrame, models: Mapping[str, Model], grid: Grid, signs: Mapping[str, int]
-) -> DataFrame:
-    """For each step between neighbouring points, how often risk moves against the expected sign."""
-    settings, steps = [], []
-    for predictor in grid.predictors:
-        name = predictor.name
-        points = [(pos, value) for pos, value in enumerate(grid.values(name)) if value is not None]
-        for upper, ((_, low), (pos, high)) in enumerate(itertools.pairwise(points), len(settings) + 1):
-            steps.append((upper, signs[name], name, pos, float(low), float(high)))
-        settings += [{name: value} for _, value in points]
-    described = local_table(
-        records.sparkSession,
-        [(step, *fields[2:]) for step, fields in enumerate(steps)],
-        "step int, feature string, grid_pos int, from_value double, to_value double",
-    )
-    uppers = F.expr(sql.array((step[0] for step in steps), "int"))
-    sign = F.get(F.expr(sql.array((step[1] for step in steps), "int")), "step")
-    reversal = F.col("change") * sign < -NOISE
-    swept = per_model(records, models, "p1", lambda model: model.responses(settings))
-    measured = (
-        swept.select("model", "p1", F.posexplode(uppers).alias("step", "upper"))
-        .selectExpr("model", "step", "p1[upper] - p1[upper - 1] AS change")
-        .groupBy("model", "step")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(reversal).alias("reversals"),
-            F.max(F.when(reversal, F.abs("change")).otherwise(0.0)).alias("worst_reversal"),
-            F.avg("change").alias("mean_change"),
-        )
-        .withColumn("pdp_reversed", F.col("mean_change") * sign < -NOISE)
-    )
-    return described.join(measured, "step").select("model", *described.columns[1:], *measured.columns[2:])
-
-
-def ice_bands(
-    records: DataFrame, model: Model, grid: Grid, percentiles: Sequence[int] = (10, 50, 90)
-) -> DataFrame:
-    """The mean and exact percentiles of how far records' risk has risen since the first point."""
-    settings, _ = _whole_curves(grid)
-    firsts = [next(i for i, s in enumerate(settings) if s.keys() == own.keys()) for own in settings]
-    curves = checkpoint(records.select(model.responses(settings).alias("p1")))
-    rises = curves.selectExpr(
-        "p1", f"posexplode({sql.array(firsts, 'int')}) AS (series, start)"
-    ).selectExpr("series", "p1[series] - p1[start] AS value")
-    found = exact_quantiles(rises, [Fraction(percentile, 100) for percentile in percentiles])
-    band_columns = [f"p{percentile}" for percentile in percentiles]
-    bands = local_table(
-        records.sparkSession,
-        [(setting, *quantiles) for setting, quantiles in found.items()],
-        "setting int, " + ", ".join(f"{column} double" for column in band_columns),
-    )
-    means = rises.groupBy(F.col("series").alias("setting")).agg(F.avg("value").alias("mean_rise"))
-    _, points = grid.settings([model])
-    banded = means.join(bands, "setting").join(points, "setting")
-    return banded.select(*POINT_COLUMNS, "mean_rise", *band_columns)
-
-
-def _whole_curves(grid: Grid) -> tuple[list[Setting], Column]:
-    """A setting per point, and a generator of each predictor's ``start`` and ``size`` among them."""
-    settings, curves = [], []
-    for predictor in grid.predictors:
-        values = grid.values(predictor.name)
-        start, size = str(len(settings)), str(len(values))
-        curves.append({"feature": sql.literal(predictor.name), "start": start, "size": size})
-        settings += [{predictor.name: value} for value in values]
-    return settings, F.expr(sql.rows(curves))
-
-
 class _Moments:
     """Per setting, the running mean and squared deviation of p1, merged without cancellation."""
 

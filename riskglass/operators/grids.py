@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import itertools
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +67,13 @@ class Grid:
             raise TooLarge(f"more than {MAX_LISTED_LEVELS:,} levels in a grid with {feature}")
         return self.listed[feature]
 
-    def settings(self, models: Iterable[Model]) -> tuple[list[Setting], DataFrame]:
+    def spans(self) -> dict[str, range]:
+        """The numbers of each predictor's settings, if every point has one of its own."""
+        sizes = {p.name: len(self.values(p.name)) for p in self.predictors}
+        ends = itertools.accumulate(sizes.values())
+        return {name: range(end - size, end) for (name, size), end in zip(sizes.items(), ends)}
+
+    def settings(self, models: Collection[Model]) -> tuple[list[Setting], DataFrame]:
         """What to sweep the models over, and the points with the number of their ``setting``.
 
         Where levels are too many to list, only those that a model knows need a setting of their

@@ -20,7 +20,7 @@ def level_counts(records: DataFrame, predictors: Sequence[Predictor]) -> DataFra
 
 
 def ordered_levels(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
-    """Level counts with ``grid_pos``, which counts from 0 in level order, however many there are."""
+    """Level counts with ``grid_pos``, from 0 in level order, however many levels there are."""
     level = F.col("cat_value")
     is_code = F.col("feature").isin([p.name for p in predictors if p.is_integer])
     order = [level.isNull(), F.when(is_code, level.try_cast("bigint")), level]

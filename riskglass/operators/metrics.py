@@ -61,7 +61,8 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = "marg
 
 def best_cuts(cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``f1``, ``score`` and ``p1`` at its highest F-score, ties going higher."""
-    return cuts.groupBy(*by).agg(_best_cut().alias("best")).select(*by, "best.*").dropna(subset="f1")
+    best = cuts.groupBy(*by).agg(_best_cut().alias("best"))
+    return best.where(F.col("best").isNotNull()).select(*by, "best.*")
 
 
 def threshold_metrics(scored: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def stopping_history(validation: DataFrame, model: TreeModel, patience: int = 5)
 
     It stops at the first tree that lies ``patience`` beyond the best so far, and keeps the best.
     """
-    staged = validation.select("label", F.posexplode(model.staged_margins()).alias("stage", "margin"))
+    stages = F.posexplode(model.staged_margins()).alias("stage", "margin")
+    staged = validation.select("label", stages)
     losses = staged.groupBy((F.col("stage") + 1).alias("tree_no")).agg(
         F.avg(log_loss(sigmoid("margin"))).alias("valid_logloss")
     )

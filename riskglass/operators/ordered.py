@@ -63,5 +63,5 @@ def overlapping_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are fixed on storage before they are read twice.
+    # Range bounds come from a sample, so the slices are stored before they are read twice.
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))

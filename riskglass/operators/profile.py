@@ -57,8 +57,9 @@ def check_domain(
     for table in (training, *sources.values()):
         require_predictors(table, predictors)
     in_range = {
-        name: f"int(({sql.identifier(name)} BETWEEN {' AND '.join(map(sql.literal, ends))}) IS TRUE)"
-        for name, ends in value_ranges(training, numeric(predictors)).items()
+        name: f"int(({sql.identifier(name)} BETWEEN {sql.literal(low)} AND {sql.literal(high)})"
+        " IS TRUE)"
+        for name, (low, high) in value_ranges(training, numeric(predictors)).items()
     }
     known = level_counts(training, predictors).withColumnRenamed("n", "trained")
     missing = F.col("bin").isNull() & F.col("cat_value").isNull()
@@ -150,7 +151,8 @@ def with_support(
     pattern = F.array(*history).cast("string")
     patterns = training.groupBy(*history).count().select(F.lit("_history"), pattern, "count")
     entries = level_counts(training, predictors).union(patterns).toDF("feature", "key", "value")
-    found = look_up(records.withColumn("_history", pattern), entries, [*features, "_history"], "_n_")
+    keyed = records.withColumn("_history", pattern)
+    found = look_up(keyed, entries, [*features, "_history"], "_n_")
     return found.withColumn("_weakest", F.expr(f"array_min(array({weakest}))")).select(
         *records.columns,
         F.col("_weakest.feature").alias("weakest_feature"),

@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one buffer. Here values are
 only counted into cells: first by magnitude, then ever more finely inside the few cells that hold a
 wanted rank. Each pass is an aggregation whose result has a bounded size. A pass narrows a cell a
-thousandfold, so two to four passes do in practice, and the precision of a double limits them to six.
+thousandfold, so two to four passes do in practice, and the precision of a double allows only six.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def exact_quantiles(values: DataFrame, shares: Sequence[Fraction]) -> dict[int,
 
     def interpolate(cells: list[Cell]) -> list[float]:
         return [
-            float(Fraction(below.low) + (Fraction(above.low) - Fraction(below.low)) * (position % 1))
+            float((1 - position % 1) * Fraction(below.low) + position % 1 * Fraction(above.low))
             for position, below, above in zip(positions(cells), *around(cells))
         ]
 
@@ -153,7 +153,7 @@ def approximate_decile_table(
             "feature",
             "decile",
             "n",
-            "CASE decile WHEN 0 THEN low WHEN 10 THEN high ELSE get(middle, decile - 1) END num_value",
+            "get(concat(array(low), middle, array(high)), decile) AS num_value",
         )
     )
 

@@ -39,7 +39,8 @@ def contribution_table(
     columns = [PREFIX + feature for feature in model.features]
     rebuilt = sigmoid(row_sum(["bias", *columns]))
     mismatch = F.raise_error(F.format_string("contributions do not rebuild p1 = %s", "p1"))
-    checked = F.when(F.abs(rebuilt - F.col("p1")) <= ADDITIVITY_TOLERANCE, rebuilt).otherwise(mismatch)
+    adds_up = F.abs(rebuilt - F.col("p1")) <= ADDITIVITY_TOLERANCE
+    checked = F.when(adds_up, rebuilt).otherwise(mismatch)
     return (
         explained.withColumn("p1", model.p1())
         .selectExpr(
@@ -100,7 +101,8 @@ def contribution_summary(records: DataFrame, model: Model) -> DataFrame:
             share_where(contribution > NOISE).alias("positive_share"),
         )
     )
-    named = local_table(records.sparkSession, enumerate(model.features), "place int, feature string")
+    places = enumerate(model.features)
+    named = local_table(records.sparkSession, places, "place int, feature string")
     return named.join(summary, "place", "left").drop("place")
 
 

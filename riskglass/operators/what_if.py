@@ -67,17 +67,12 @@ def clear_arrears(records: DataFrame, model: Model, statuses: Sequence[str]) ->
     Every subset of the statuses is scored at once, so the search is a walk over one array of
     margins, indexed by the bit set of cleared statuses.
     """
+    bits = {name: 1 << place for place, name in enumerate(statuses)}
     subsets = [
-        {name: 0 for bit, name in enumerate(statuses) if subset >> bit & 1}
-        for subset in range(2 ** len(statuses))
+        {name: 0 for name, bit in bits.items() if subset & bit} for subset in range(2 ** len(bits))
     ]
-    options = F.array(
-        *[
-            F.struct(F.lit(name).alias("name"), F.lit(1 << bit).alias("bit"))
-            for bit, name in enumerate(statuses)
-        ]
-    )
-    late = row_sum(F.when(F.col(name) > 0, 1 << bit).otherwise(0) for bit, name in enumerate(statuses))
+    options = F.arrays_zip(F.lit([*bits]).alias("name"), F.lit([*bits.values()]).alias("bit"))
+    late = row_sum(F.when(F.col(name) > 0, bit).otherwise(0) for name, bit in bits.items())
 
     def state(cleared: Column, subset: Column) -> Column:
         # States compare by margin first and then by the names cleared, which settles ties.
@@ -114,9 +109,12 @@ def clear_arrears(records: DataFrame, model: Model, statuses: Sequence[str]) ->
 def match_tickets(
     tickets: DataFrame, records: DataFrame, predictors: Sequence[Predictor]
 ) -> DataFrame:
-    """Each ticket with its record and cleaned ``feature``, or with the ``cause`` why it has no answer."""
+    """Each ticket with its record and cleaned ``feature``, or the ``cause`` it has no answer."""
     cleaned = tickets.select(
-        "ticket_id", "id", F.col("feature").alias("asked"), F.lower(F.trim("feature")).alias("feature")
+        "ticket_id",
+        "id",
+        F.col("feature").alias("asked"),
+        F.lower(F.trim("feature")).alias("feature"),
     )
     known = records.select("id", *names(predictors), F.lit(True).alias("found"))
     cause = (

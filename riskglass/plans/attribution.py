@@ -34,7 +34,7 @@ def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's contributions added up: those that raise risk, those that lower it, and all."""
+    """Each account's contributions added up: those raising its risk, those lowering it, and all."""
     parts = [F.col(shapley.PREFIX + feature) for feature in PREDICTOR]
     return shapley_contributions(spark, data_dir).select(
         "id",

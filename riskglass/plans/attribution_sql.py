@@ -4,6 +4,9 @@ from riskglass.plans import fragments_sql as sql
 
 _TEST = sql.keyed(sql.TEST)
 _IS_REASON = "rank <= 3 AND contribution > 1e-12"
+_CONTRIBUTION_COLUMNS = ", ".join(
+    f"sum(contribution) FILTER (feature = '{name}') AS contrib_{name}" for name in sql.PREDICTOR
+)
 
 VARIABLE_IMPORTANCE = """
     SELECT *, importance / nullif(max(importance) OVER model, 0) AS scaled,
@@ -17,7 +20,7 @@ VARIABLE_IMPORTANCE = """
 
 SHAPLEY_CONTRIBUTIONS = sql.query(
     f"""SELECT id,
-        {", ".join(f"sum(contribution) FILTER (feature = '{f}') contrib_{f}" for f in sql.PREDICTOR)},
+        {_CONTRIBUTION_COLUMNS},
         bias, p1, 1 / (1 + exp(-bias - sum(contribution))) AS rebuilt_p1
     FROM ({sql.scored("test", "gbm")}) JOIN ({sql.contributions("test")}) USING (rid),
         (SELECT {sql.bias("gbm")} AS bias)
@@ -51,7 +54,8 @@ ADDITIVITY_AUDIT = sql.query(
 SHAPLEY_IMPORTANCE = sql.query(
     f"""SELECT feature, avg(abs(contribution)) AS mean_abs, avg(contribution) AS mean_contribution,
         avg((contribution > 1e-12)::INT) AS positive_share,
-        (row_number() OVER (ORDER BY mean_abs DESC, feature))::INT AS shapley_rank, rank AS gain_rank
+        (row_number() OVER (ORDER BY mean_abs DESC, feature))::INT AS shapley_rank,
+        rank AS gain_rank
     FROM ({VARIABLE_IMPORTANCE}) LEFT JOIN ({sql.contributions("test")}) USING (feature)
     WHERE model_name = 'gbm' GROUP BY feature, rank""",
     test=_TEST,
@@ -82,7 +86,8 @@ REASON_CODES = sql.query(
 
 GLM_REASON_CODES = sql.query(
     f"""SELECT id, rank, feature, contribution
-    FROM ({sql.ranked(sql.contributions("test", "glm"))}) JOIN test USING (rid) WHERE {_IS_REASON}""",
+    FROM ({sql.ranked(sql.contributions("test", "glm"))}) JOIN test USING (rid)
+    WHERE {_IS_REASON}""",
     test=_TEST,
 )
 
@@ -109,7 +114,8 @@ REASON_MIX_BY_BRANCH = sql.query(
 )
 
 RISKIEST_PER_BRANCH = sql.query(
-    f"""SELECT branch, top.rank, id, p1, a.feature AS top_reason, a.contribution reason_contribution,
+    f"""SELECT branch, top.rank, id, p1,
+        a.feature AS top_reason, a.contribution AS reason_contribution,
         b.feature AS top_relief, b.contribution AS relief_contribution
     FROM top JOIN ({sql.ranked("FROM parts")}) a USING (rid)
     JOIN ({sql.ranked("FROM parts", "-contribution")}) b USING (rid)
@@ -137,7 +143,8 @@ SCORE_CHANGE_REASONS = sql.query(
     f"""SELECT request_id, id, previous_request_id, margin_change,
         if(abs(contribution) > 1e-9, feature, NULL) AS main_feature,
         if(abs(contribution) > 1e-9, contribution, NULL) AS main_change
-    FROM moves JOIN ({sql.ranked("FROM changes", "abs(contribution)")}) USING (rid) WHERE rank = 1""",
+    FROM moves JOIN ({sql.ranked("FROM changes", "abs(contribution)")}) USING (rid)
+    WHERE rank = 1""",
     requests=sql.keyed(f"{sql.REQUESTS} WHERE id IS NOT NULL AND requested_at IS NOT NULL"),
     parts=sql.contributions("requests"),
     moves=f"""SELECT rid, request_id, id, lag(rid) OVER history AS previous_rid,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions.columns import is_declined
-from riskglass.operators import curves, what_if
+from riskglass.operators import curve_checks, curves, what_if
 from riskglass.operators.grids import Grid, what_if_copies
 from riskglass.operators.profile import support_histogram
 from riskglass.operators.quantiles import deciles
@@ -98,21 +98,21 @@ def ice_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile bands of all accounts' curves, showing how unevenly each number acts."""
     book = CreditBook(spark, data_dir)
     grid = Grid.of(book.accounts, numeric(PREDICTORS))
-    return curves.ice_bands(book.spread_accounts, book.gbm, grid).drop("cat_value")
+    return curve_checks.ice_bands(book.spread_accounts, book.gbm, grid).drop("cat_value")
 
 
 def pdp_ice_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each account's curves depart from the average, which points to interactions."""
     book = CreditBook(spark, data_dir)
     grid = Grid.of(book.accounts, [LATEST_STATUS, CREDIT_LINE])
-    return curves.divergence(book.spread_accounts, book.gbm, grid)
+    return curve_checks.divergence(book.spread_accounts, book.gbm, grid)
 
 
 def monotonicity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether average and individual curves move only in the direction that lenders expect."""
     book = CreditBook(spark, data_dir)
     grid = Grid.of(book.accounts, [p for p in PREDICTORS if p.name in book.expected_signs])
-    return curves.monotonicity(book.spread_accounts, book.models, grid, book.expected_signs)
+    return curve_checks.monotonicity(book.spread_accounts, book.models, grid, book.expected_signs)
 
 
 def extreme_value_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ PARTIAL_DEPENDENCE_TWO_WAY = sql.query(
     pairs="""SELECT row_number() OVER () AS rid, a.grid_pos AS pay_0_pos, b.grid_pos AS limit_pos,
             a.cat_value::INT AS pay_0, b.num_value AS limit_bal
         FROM axes a, axes b WHERE a.feature = 'pay_0' AND b.feature = 'limit_bal'""",
-    points=f"SELECT rid AS point, * EXCLUDE (rid) FROM ({sql.facts('pairs', ['pay_0', 'limit_bal'])})",
+    points=f"SELECT * RENAME (rid AS point) FROM ({sql.facts('pairs', ['pay_0', 'limit_bal'])})",
     surface=f"""SELECT pairs.* EXCLUDE (rid), avg(p1) AS mean_response, avg(margin) AS mean_margin
         FROM ({sql.swept("test", "points", "gbm")}) JOIN pairs ON pairs.rid = point GROUP BY ALL""",
 )
@@ -98,7 +98,8 @@ MONOTONICITY_CHECK = sql.query(
         avg(change) AS mean_change, avg(change * expected_sign) < -1e-12 AS pdp_reversed
     FROM moves WHERE from_value IS NOT NULL GROUP BY ALL""",
     test=_TEST,
-    points=f"""SELECT g.*, expected_sign, coalesce(num_value, TRY_CAST(cat_value AS DOUBLE)) to_value
+    points=f"""SELECT g.*, expected_sign,
+            coalesce(num_value, TRY_CAST(cat_value AS DOUBLE)) AS to_value
         FROM ({sql.grid("test")}) g JOIN feature_specs USING (feature)
         WHERE expected_sign <> 0 AND to_value IS NOT NULL""",
     moves=f"""SELECT *, lag(to_value) OVER curve AS from_value, p1 - lag(p1) OVER curve AS change

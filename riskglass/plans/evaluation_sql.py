@@ -2,7 +2,8 @@
 
 from riskglass.plans import fragments_sql as sql
 
-_BUREAU_SCORED = f"SELECT label, bureau_p p1 FROM ({sql.LABELLED_TEST}) JOIN ({sql.BUREAU}) USING (id)"
+_BUREAU_SCORED = f"""
+    SELECT label, bureau_p AS p1 FROM ({sql.LABELLED_TEST}) JOIN ({sql.BUREAU}) USING (id)"""
 BINARY_METRICS = f"SELECT * EXCLUDE (mean_p1) FROM ({sql.quality(_BUREAU_SCORED, score='p1')})"
 
 THRESHOLD_METRICS = sql.query(

@@ -18,7 +18,7 @@ FEATURES = "(VALUES {}) AS features(feature, bit, categorical)".format(
 )
 
 LABEL = f"CASE WHEN {TARGET} IN (0, 1) THEN {TARGET} END"
-SPLIT_NAME = """if(('0x' || md5('12345:' || id)[:8])::BIGINT / 4294967296 < 0.7, 'train', 'valid')"""
+SPLIT_NAME = "if(('0x' || md5('12345:' || id)[:8])::BIGINT / 4294967296 < 0.7, 'train', 'valid')"
 LOG_LOSS = "-ln(greatest(if(label = 1, p1, 1 - p1), 1e-15))"
 RATES = """tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
     2 * tp / nullif(2 * tp + fp + fn, 0) AS f1"""
@@ -41,7 +41,8 @@ SETTLED = f"""
 BUREAU = """
     SELECT id, bureau_p, scored_at::DATE AS scored_day FROM bureau_scores
     WHERE bureau_p BETWEEN 0 AND 1
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC NULLS LAST, bureau_p DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY scored_at DESC NULLS LAST, bureau_p DESC) = 1
 """
 
 INTEGER_TEXT = "[+-]?[0-9]+"
@@ -83,7 +84,8 @@ def facts(records: str, features: Sequence[str] = tuple(PREDICTOR)) -> str:
     return " UNION ALL ".join(
         f"""SELECT rid, '{name}' AS feature,
             {f"if(isfinite({name}::DOUBLE), {name}, NULL)" if name in NUMBERS else "NULL"}::DOUBLE
-            AS num_value, {name if name in CODES else "NULL"}::VARCHAR AS cat_value FROM {records}"""
+            AS num_value, {name if name in CODES else "NULL"}::VARCHAR AS cat_value
+        FROM {records}"""
         for name in features
     )
 
@@ -221,7 +223,8 @@ def swept(records: str, points: str, *models: str) -> str:
         allowed=f"""FROM ({_objections(f"FROM {points}", "point", "gbm")}) JOIN masks USING (point)
             WHERE against = 0""",
         within_reach=f"""SELECT rid, leaf_id, replaced
-            FROM ({_objections(facts(records), "rid", "gbm")}), (SELECT DISTINCT replaced FROM masks)
+            FROM ({_objections(facts(records), "rid", "gbm")}),
+                (SELECT DISTINCT replaced FROM masks)
             WHERE (against | replaced) = replaced""",
     )
     margins = " UNION ALL ".join(f"({glm if model == 'glm' else gbm})" for model in models)
@@ -251,7 +254,8 @@ def contributions(records: str, model: str = "gbm") -> str:
                 SELECT leaf_id, against, subset, bit_count(subset)::INT AS size,
                     product(if((subset & seat) > 0, ((against & bit) = 0)::INT, share)) AS worth
                 FROM (SELECT *, unnest(range(1 << d)) AS subset FROM players)
-                JOIN (SELECT DISTINCT leaf_id, against FROM standing) USING (leaf_id) GROUP BY ALL""",
+                JOIN (SELECT DISTINCT leaf_id, against FROM standing) USING (leaf_id)
+                GROUP BY ALL""",
             per_leaf="""
                 SELECT leaf_id, against, feature, sum(worth / factorial(d) * CASE
                     WHEN (subset & seat) > 0 THEN factorial(size - 1) * factorial(d - size)
@@ -259,7 +263,8 @@ def contributions(records: str, model: str = "gbm") -> str:
                 FROM games JOIN players USING (leaf_id) GROUP BY ALL""",
         )
     return f"""SELECT rid, feature, coalesce(value, 0) AS contribution
-        FROM (SELECT rid, feature FROM {records}, {FEATURES}) LEFT JOIN ({found}) USING (rid, feature)"""
+        FROM (SELECT rid, feature FROM {records}, {FEATURES})
+        LEFT JOIN ({found}) USING (rid, feature)"""
 
 
 def ranked(parts: str, size: str = "contribution") -> str:
@@ -291,7 +296,8 @@ def quality(rows: str, by: str = "", score: str = "margin") -> str:
 def cuts(rows: str) -> str:
     """Confusion counts at each ``model``'s distinct margins, with ``is_best``."""
     return f"""
-        SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, margin DESC) = 1 AS is_best
+        SELECT *,
+            row_number() OVER (PARTITION BY model ORDER BY f1 DESC, margin DESC) = 1 AS is_best
         FROM (
             SELECT model, margin, row_number() OVER higher AS cut_no, p1 AS threshold,
                 (sum(sum(label)) OVER higher)::BIGINT AS tp,

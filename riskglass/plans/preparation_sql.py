@@ -14,18 +14,21 @@ READ_CSV = sql.query(
         ELSE 'string' END AS inferred_type,
         count(fields) AS n_rows, count(fields) - count(field) AS n_null
     FROM cells GROUP BY file_name, column_no, column_name""",
-    headings="""SELECT file_name, unnest(names) AS column_name, generate_subscripts(names, 1) column_no
+    headings="""SELECT file_name, unnest(names) AS column_name,
+            generate_subscripts(names, 1) AS column_no
         FROM (SELECT *, split(lower(line_text), ',') AS names FROM credit_csv WHERE line_no = 1)""",
     cells=f"""SELECT *, fields[column_no] AS field,
         regexp_full_match(field, '{sql.INTEGER_TEXT}') AS is_integer
         FROM headings LEFT JOIN ({sql.CSV_FIELDS}) USING (file_name)""",
 )
 
-ENCODE_CATEGORICALS = "SELECT id, {}, {} AS label FROM credit_test, (SELECT {} FROM credit_train)".format(
+ENCODE_CATEGORICALS = """
+    SELECT id, {}, {} AS label FROM credit_test, (SELECT {} FROM credit_train)""".format(
     ", ".join(
         f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS {name}"
         if name in sql.NUMBERS
-        else f"coalesce(list_position({name}_levels, {name}) - 1, len({name}_levels), 0)::INT {name}"
+        else f"""coalesce(list_position({name}_levels, {name}) - 1, len({name}_levels), 0)::INT
+            AS {name}"""
         for name in sql.PREDICTOR
     ),
     sql.LABEL,

@@ -67,5 +67,6 @@ def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's requests have drifted from the training data, per predictor."""
     book = CreditBook(spark, data_dir)
-    dated = book.requests.withColumn("month", month_of("requested_at")).dropna(subset="requested_at")
+    timed = book.requests.dropna(subset="requested_at")
+    dated = timed.withColumn("month", month_of("requested_at"))
     return profile.drift(dated, book.past_accounts, PREDICTORS, period="month")

@@ -84,7 +84,8 @@ PREDICTOR_CORRELATIONS = sql.query(
     train=sql.keyed(sql.TRAIN),
     placed=f"""SELECT *, rank() OVER (PARTITION BY feature ORDER BY x)
             + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS place
-        FROM (SELECT *, coalesce(num_value, cat_value::DOUBLE) x FROM ({sql.facts("train", _ORDERED)}))
+        FROM (SELECT *, coalesce(num_value, cat_value::DOUBLE) AS x
+            FROM ({sql.facts("train", _ORDERED)}))
         WHERE x IS NOT NULL""",
     measured="""SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
             nullif(corr(a.x, b.x), 'nan') AS pearson,

@@ -8,7 +8,8 @@ STREAM_SCORE_REQUESTS = sql.query(
     f"""SELECT request_id, id, p1, if(p1 >= 0.5, 'decline', 'approve') AS decision,
         (count(*) FILTER (num_value IS NULL AND cat_value IS NULL))::INT AS n_missing,
         epoch_us(received_at) - epoch_us(requested_at) > 3600000000 AS is_late
-    FROM ({sql.scored("requests", "gbm")}) JOIN ({sql.facts("requests")}) USING (rid) GROUP BY ALL""",
+    FROM ({sql.scored("requests", "gbm")}) JOIN ({sql.facts("requests")}) USING (rid)
+    GROUP BY ALL""",
     requests=sql.keyed(sql.REQUESTS),
 )
 
@@ -33,13 +34,15 @@ STREAM_DAILY_SEGMENTS = sql.query(
     f"""SELECT requested_at::DATE AS request_day, node_id AS leaf_id, count(*) AS n,
         count(*) FILTER (p1 >= 0.5) AS declined, avg(p1) AS mean_p1,
         sqrt(avg((p1 - prediction) ^ 2)) AS rmse
-    FROM ({sql.scored("timed", "gbm")}) JOIN ({sql.leaves_reached("timed", "surrogate")}) USING (rid)
+    FROM ({sql.scored("timed", "gbm")})
+    JOIN ({sql.leaves_reached("timed", "surrogate")}) USING (rid)
     GROUP BY ALL""",
     timed=_TIMED,
 )
 
 STREAM_OUTCOME_METRICS = sql.query(
-    f"""SELECT strftime(requested_at, '%Y-%m') AS month, count(*) AS n, sum(label)::BIGINT positives,
+    f"""SELECT strftime(requested_at, '%Y-%m') AS month, count(*) AS n,
+        count(*) FILTER (label = 1) AS positives,
         count(*) FILTER (p1 >= 0.5 AND label = 1) tp, count(*) FILTER (p1 >= 0.5 AND label = 0) fp,
         avg((p1 - label) ^ 2) AS mse, avg({sql.LOG_LOSS}) AS logloss
     FROM ({sql.scored("settled", "gbm")}) WHERE requested_at IS NOT NULL GROUP BY ALL""",

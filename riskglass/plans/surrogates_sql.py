@@ -9,8 +9,10 @@ def _plain(number: str) -> str:
 
 # Everything but ``rule``, which can be worded in many ways and is checked by running it.
 SEGMENTS_WITHOUT_RULES = sql.query(
-    f"""SELECT n.node_id, n.parent_id, n.depth, if(n.split_feature IS NULL, 'leaf', 'split') node_type,
-        name || if(count(*) OVER (PARTITION BY parent_id, name) > 1, if(is_left, ' (L)', ' (R)'), '')
+    f"""SELECT n.node_id, n.parent_id, n.depth,
+        if(n.split_feature IS NULL, 'leaf', 'split') AS node_type,
+        name || if(count(*) OVER (PARTITION BY parent_id, name) > 1,
+            if(is_left, ' (L)', ' (R)'), '')
             AS node_label,
         CASE WHEN p.threshold IS NOT NULL
             THEN if(is_left, '< ', '>= ') || {_plain("p.threshold")} || if(takes_na, ' ,NA', ' ')
@@ -32,7 +34,8 @@ SEGMENTS_WITHOUT_RULES = sql.query(
 
 SURROGATE_PATHS = sql.query(
     f"""SELECT id, node_id AS leaf_id, path, default_steps, prediction, p1, p1 - prediction residual
-    FROM ({sql.leaves_reached("test", "surrogate")}) JOIN ({sql.scored("test", "gbm")}) USING (rid)""",
+    FROM ({sql.leaves_reached("test", "surrogate")})
+    JOIN ({sql.scored("test", "gbm")}) USING (rid)""",
     test=sql.keyed(sql.TEST),
 )
 

@@ -34,7 +34,7 @@ def build_session(
 
 
 def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
+    """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each action gets its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -54,7 +54,8 @@ def parse_lines(
     shape = ",".join(_field_pattern(data_type) for data_type in layout.values())
     typed, checks = [], []
     for place, (name, data_type) in enumerate(layout.items()):
-        typed.append(F.expr(f"try_cast(nullif(get(fields, {place}), '') AS {data_type})").alias(name))
+        field = f"nullif(get(fields, {place}), '')"
+        typed.append(F.expr(f"try_cast({field} AS {data_type})").alias(name))
         checks.append(f"int({sql.identifier(name)} IS NOT NULL)")
     # A number of the right shape is lost in the cast only if it is out of range.
     complete = [f"{' + '.join(checks)} = size(array_remove(fields, ''))"]

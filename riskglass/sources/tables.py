@@ -2,7 +2,7 @@
 
 Each write goes to a new Parquet folder ``version=N``, and counts once its manifest is there. A
 write that was stopped half-way has no manifest and is ignored. Nothing is overwritten or removed,
-so earlier decisions remain on record; ``Table.superseded`` lists what a retention policy may expire.
+so earlier decisions stay on record; ``Table.superseded`` lists what a retention policy may expire.
 A table has one writer at a time.
 """
 

@@ -64,7 +64,8 @@ class Design:
         for i, (p, levels) in enumerate(self._levels.items()):
             known = sql.array(map(p.value_of, levels), p.data_type)
             # Levels without a term share the last code, which the encoder leaves out.
-            code = f"pmod(zeroifnull(array_position({known}, {p.column_sql})) - 1, {len(levels) + 1})"
+            position = f"zeroifnull(array_position({known}, {p.column_sql}))"
+            code = f"pmod({position} - 1, {len(levels) + 1})"
             size = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
             codes.append(F.expr(code).alias(f"code_{i}", metadata=size))
         coded = self._rows.select("label", *numbers, *codes)
@@ -114,7 +115,8 @@ def ridge_path(
     for step, (penalty, fitted) in enumerate(zip(penalties, solutions), start=1):
         objective = fitted.summary.objectiveHistory[-1]
         coefficients = [fitted.intercept, *fitted.coefficients.toArray()]
-        path += [(step, term, penalty, value, objective) for term, value in zip(terms, coefficients)]
+        for term, coefficient in zip(terms, coefficients):
+            path.append((step, term, penalty, coefficient, objective))
     return local_table(spark, path, schema)
 
 

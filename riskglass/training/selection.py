@@ -46,7 +46,7 @@ def search_depth(
     aucs = {int(row.model): row.auc for row in binary_metrics(scored, ["model"]).collect()}
     best = min(depths, key=lambda depth: fits[depth].best_loss or 0.0)
     summary = [
-        (depth, fit.n_fit, fit.n_valid, fit.best_size, fit.best_loss, aucs.get(depth), depth == best)
-        for depth, fit in fits.items()
+        (d, fit.n_fit, fit.n_valid, fit.best_size, fit.best_loss, aucs.get(d), d == best)
+        for d, fit in fits.items()
     ]
     return local_table(rows.sparkSession, summary, SEARCH_SCHEMA)

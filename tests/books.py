@@ -40,7 +40,8 @@ LAYOUTS = {
     "credit_train": f"id bigint, {_RECORD}, {TARGET} int",
     "credit_test": f"id bigint, {_RECORD}, {TARGET} int",
     "credit_csv": "file_name string, line_no bigint, folder string, line_text string",
-    "score_requests": f"request_id bigint, id bigint, requested_at time, received_at time, {_RECORD}",
+    "score_requests": f"""request_id bigint, id bigint, requested_at time, received_at time,
+        {_RECORD}""",
     "request_outcomes": "request_id bigint, reported_at time, defaulted int",
     "bureau_scores": "id bigint, scored_at time, bureau_p double",
     "explain_tickets": "ticket_id bigint, id bigint, feature string",

@@ -119,7 +119,8 @@ def test_copies_of_one_row_are_sampled_like_separate_rows(small):
     copies = small.training_rows.limit(1).selectExpr("*", "explode(sequence(1, 500))").drop("col")
     rows = small.training_rows.union(copies)
     model = fit_boosted(rows, PREDICTORS, replace(QUICK, max_trees=12, max_depth=1, holdout=None))
-    assert [tree.cover for tree in model.trees] == pytest.approx([0.9 * rows.count()] * 12, rel=0.03)
+    covers = [tree.cover for tree in model.trees]
+    assert covers == pytest.approx([0.9 * rows.count()] * 12, rel=0.03)
 
 
 def test_one_class_gives_lone_leaves_and_no_rows_an_error(odd):

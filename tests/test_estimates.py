@@ -70,7 +70,8 @@ def test_sampled_dependence_covers_every_level(spark, odd, odd_dir):
     codes = [name for name, predictor in PREDICTOR.items() if predictor.categorical]
     assert set(points) == {(name, request[name]) for name in codes for request in requests}
     for row, (name, value) in zip(found, points):
-        exact = brute_force.sigmoid([brute_force.margin(model, r | {name: value}) for r in requests])
+        changed = [request | {name: value} for request in requests]
+        exact = brute_force.sigmoid([brute_force.margin(model, request) for request in changed])
         assert row.mean_response == pytest.approx(exact.mean(), abs=0.01)
         assert 1 <= row.n_used <= len(requests)
 
@@ -113,19 +114,22 @@ def exact_blend_contributions(book: CreditBook, record: dict) -> tuple[np.ndarra
     """The blend for all 65,536 subsets of the predictors, and the Shapley values from them."""
     subsets, columns = np.arange(2**16), {}
     for bit, field in enumerate(book.accounts.select(*PREDICTOR).limit(0).toArrow().schema):
-        columns[field.name] = pa.array([None, record[field.name]], field.type).take(subsets >> bit & 1)
+        either = pa.array([None, record[field.name]], field.type)
+        columns[field.name] = either.take(subsets >> bit & 1)
     margins = [model.sweep_kernel([{}])(pa.record_batch(columns)) for model in book.models.values()]
     blend = brute_force.sigmoid(margins).mean(axis=0).ravel()
     weights = np.array([1 / (16 * math.comb(15, size)) for size in range(16)])
     values = []
     for bit in range(16):
         without = subsets[subsets >> bit & 1 == 0]
-        values.append(weights[np.bitwise_count(without)] @ (blend[without | 1 << bit] - blend[without]))
+        gains = blend[without | 1 << bit] - blend[without]
+        values.append(weights[np.bitwise_count(without)] @ gains)
     return blend, np.array(values)
 
 
 def test_sampled_shapley_values_are_near_exact_ones(spark, small, small_dir):
-    found = {(r.id, r.feature): r for r in attribution.shapley_any_model(spark, small_dir).collect()}
+    estimated = attribution.shapley_any_model(spark, small_dir).collect()
+    found = {(row.id, row.feature): row for row in estimated}
     asked = rows_of(small.accounts.join(small.table("explain_tickets"), "id", "left_semi"))
     assert len(found) == 16 * len(asked)
     errors = []
@@ -163,7 +167,8 @@ def test_bootstrap_needs_both_classes(odd):
 
 
 @pytest.mark.parametrize(
-    "query", [evaluation.auc_bootstrap, attribution.permutation_importance, partial_dependence_approx]
+    "query",
+    [evaluation.auc_bootstrap, attribution.permutation_importance, partial_dependence_approx],
 )
 def test_a_rerun_gives_the_same_rows(spark, small_dir, request, query):
     first = sorted(query(spark, small_dir).collect())

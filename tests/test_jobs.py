@@ -1,7 +1,6 @@
 """Multi-step jobs: what they deliver, and how they behave when stopped and run again."""
 
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -81,7 +80,9 @@ def test_workflow_from_files_to_explained_models(spark, medium, tmp_path, output
     assert found[found.model == "glm"].top_reason.isna().all()
 
 
-@pytest.mark.parametrize("query", [fitting.gbm_train_score_publish, fitting.glm_train_score_publish])
+@pytest.mark.parametrize(
+    "query", [fitting.gbm_train_score_publish, fitting.glm_train_score_publish]
+)
 def test_published_predictions_ignore_test_labels(spark, odd_dir, tmp_path, query):
     tables = books.odd_tables()
     tables["credit_test"] = [row | {books.TARGET: 1} for row in tables["credit_test"]]
@@ -112,7 +113,10 @@ def test_publishing_a_model_again_replaces_only_its_rows(spark, odd, output):
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(scoring.scores_upsert, SCORES_UPSERT), (attribution.contributions_backfill, CONTRIBUTIONS_BACKFILL)],
+    [
+        (scoring.scores_upsert, SCORES_UPSERT),
+        (attribution.contributions_backfill, CONTRIBUTIONS_BACKFILL),
+    ],
     ids=["upsert", "backfill"],
 )
 def test_a_restart_redoes_only_the_unfinished_month(
@@ -137,7 +141,8 @@ def test_months_may_grow_and_come_in_any_order(spark, odd, odd_dir, output):
 
 
 def test_every_ticket_is_answered_or_listed_with_its_cause(spark, odd, odd_dir, output):
-    answered = {row.ticket_id for row in curves.ice_on_request(spark, odd_dir, output.path).collect()}
+    answers = curves.ice_on_request(spark, odd_dir, output.path).collect()
+    answered = {row.ticket_id for row in answers}
     listed = Table(output / "unanswered_tickets").read().collect()
     tickets = sorted([*answered, *(row.ticket_id for row in listed)])
     assert tickets == list(range(odd.table("explain_tickets").count()))
@@ -173,4 +178,4 @@ def test_command_line_lists_and_runs_queries(spark, odd_dir, output, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(cli.catalogue())
     cli.main(["run", "turn_down_notices", "--data", odd_dir, "--output", output.path])
     assert "n_reasons" in capsys.readouterr().out
-    assert sorted(path.name for path in Path(output.path).iterdir()) == ["notices", "turn_down_notices"]
+    assert output.names() == ["notices", "turn_down_notices"]

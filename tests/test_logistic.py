@@ -55,7 +55,9 @@ def test_unpenalised_fit_approaches_the_lowest_loss(spark, book):
     assert loss <= minimise(rows, 1e-12)[1] + 0.005
 
     firsts = {
-        f"{p.name}.{min({row[p.name] for row in rows} - {None})}" for p in PREDICTORS if p.categorical
+        f"{p.name}.{min({row[p.name] for row in rows} - {None})}"
+        for p in PREDICTORS
+        if p.categorical
     }
     assert {term.term for term in model.terms} == set(standardised_terms(rows)) - firsts
     for term in model.terms:
@@ -64,7 +66,8 @@ def test_unpenalised_fit_approaches_the_lowest_loss(spark, book):
 
 
 def test_ridge_path_reaches_each_minimum(spark, book):
-    path, rows = fitting.glm_ridge_path(spark, book.folder.path).collect(), rows_of(book.training_rows)
+    path = fitting.glm_ridge_path(spark, book.folder.path).collect()
+    rows = rows_of(book.training_rows)
     for step, penalty in enumerate((0.1, 0.01, 0.001), start=1):
         coefficients, lowest = minimise(rows, penalty)
         own = [row for row in path if (row.step, row.penalty) == (step, penalty)]

@@ -103,7 +103,7 @@ def test_contributions_within_rounding_noise_rank_by_name(spark):
 
 
 def test_sigmoid_is_safe_at_extremes_and_row_sums_keep_nulls(spark):
-    rows = spark.createDataFrame([(-1e300, 1e300, 0.0, None)], "a double, b double, c double, d int")
+    rows = spark.sql("SELECT -1e300 AS a, 1e300 AS b, 0D AS c, int(NULL) AS d")
     found = rows.select(*map(columns.sigmoid, "abc"), columns.row_sum("abc"), columns.row_sum("cd"))
     assert tuple(found.first()) == (0.0, 1.0, 0.5, 0.0, None)
 

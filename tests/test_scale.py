@@ -45,7 +45,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     rows = spark.range(900).selectExpr("id AS n", "if(id < 600, 1, nullif(id % 7, 0)) AS key")
     lookup = spark.range(5).selectExpr("id AS key", "10 * id AS value")
-    found = joins.salted_join(rows, lookup, "key").withColumn("task", F.spark_partition_id()).collect()
+    joined = joins.salted_join(rows, lookup, "key")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.n for row in found) == list(range(900))
     assert all(row.value == (10 * row.key if row.key in range(5) else None) for row in found)
     assert len({row.task for row in found if row.key == 1}) > 4
@@ -70,7 +71,11 @@ def test_exact_quantiles_on_crowded_tied_and_extreme_values(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [preparation.encode_categoricals, profiling.low_support_records, profiling.predictor_correlations],
+    [
+        preparation.encode_categoricals,
+        profiling.low_support_records,
+        profiling.predictor_correlations,
+    ],
 )
 def test_lookups_too_large_to_broadcast(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 360)

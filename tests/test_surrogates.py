@@ -37,7 +37,8 @@ def least_error_of_one_split(rows: list[dict], predictors) -> float:
 
 def assert_rules_select_their_records(book: CreditBook, nodes: list) -> None:
     counts = ", ".join(f"count(*) FILTER (WHERE {n.rule}) AS n{i}" for i, n in enumerate(nodes))
-    in_spark = book.spark.sql(f"SELECT {counts} FROM parquet.`{book.folder.path}/credit_test.parquet`")
+    book.accounts.createOrReplaceTempView("credit_test")
+    in_spark = book.spark.sql(f"SELECT {counts} FROM credit_test")
     [in_duckdb] = run_sql(f"SELECT {counts} FROM credit_test", book.folder.path).to_pylist()
     assert list(in_spark.first()) == list(in_duckdb.values()) == [node.n for node in nodes]
 
@@ -49,7 +50,8 @@ def book(request) -> CreditBook:
 
 def test_stored_segments(spark, book):
     found = surrogates.surrogate_segments(spark, book.folder.path)
-    assert_same_rows(found.drop("rule").toArrow(), run_sql(SEGMENTS_WITHOUT_RULES, book.folder.path))
+    expected = run_sql(SEGMENTS_WITHOUT_RULES, book.folder.path)
+    assert_same_rows(found.drop("rule").toArrow(), expected)
     assert_rules_select_their_records(book, found.collect())
 
 
