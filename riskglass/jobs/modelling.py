@@ -14,7 +14,7 @@ from riskglass.models.rules import Rules
 from riskglass.models.trees import TreeModel
 from riskglass.operators import records
 from riskglass.operators.curves import curve_report
-from riskglass.operators.flowchart import flowchart
+from riskglass.operators.flowchart import diagram, flowchart
 from riskglass.operators.grids import Grid
 from riskglass.operators.importance import model_importance
 from riskglass.operators.metrics import binary_metrics
@@ -22,9 +22,11 @@ from riskglass.operators.reasons import largest
 from riskglass.operators.scoring import score, score_each, with_prediction
 from riskglass.operators.shapley import contribution_table, explain
 from riskglass.predictors import Predictor, require_predictors
+from riskglass.session import map_concurrently
 from riskglass.sources.book import PREDICTOR, TARGET, account_predictors
 from riskglass.sources.csv import read_lines
 from riskglass.sources.folders import Folder
+from riskglass.sources.small import local_table
 from riskglass.sources.tables import write_tables
 from riskglass.training.boosting import fit_boosted
 from riskglass.training.logistic import fit_logistic
@@ -62,7 +64,9 @@ def train_and_publish(
     predictors = account_predictors(past)
     require_predictors(current, predictors)
     past, test = records.with_split(past), current.withColumn("split_name", F.lit("test"))
-    models = {kind: TRAINERS[kind](records.labelled(past, TARGET), predictors) for kind in kinds}
+    rows = records.labelled(past, TARGET)
+    fitted = map_concurrently(output.spark, lambda kind: TRAINERS[kind](rows, predictors), kinds)
+    models = dict(zip(kinds, fitted))
 
     everyone = records.union_all([past, test])
     unseen = records.labelled(everyone, TARGET).where(F.col("split_name") != "train")
@@ -80,7 +84,11 @@ def train_and_publish(
 
 
 def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> dict[str, DataFrame]:
-    """Write ``importance``, ``surrogate_nodes`` and every account's checked ``contributions``."""
+    """Explain the model as a whole and account by account.
+
+    Writes ``importance``, ``surrogate_nodes``, ``surrogate_diagram`` (Graphviz text) and every
+    account's ``contributions``, checked against its prediction.
+    """
     surrogate = fit_surrogates(score(accounts, model), model.predictors).tree()
     extras = {
         "label": records.label_of(TARGET),
@@ -91,6 +99,7 @@ def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> di
     tables = {
         "importance": model_importance(output.spark, model),
         "surrogate_nodes": flowchart(output.spark, surrogate),
+        "surrogate_diagram": local_table(output.spark, [(diagram(surrogate),)], "dot string"),
         "contributions": contribution_table(explained, model, keep=["id", *extras]),
     }
     return write_tables(output, tables)

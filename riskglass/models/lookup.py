@@ -9,8 +9,9 @@ bytes. Table sizes depend on the model alone.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,25 +48,29 @@ class Bundle(NamedTuple):
             table[np.all([self.takes(step) for step in path], axis=0)] = leaf.prediction
         return table
 
-    def shapley_values(self, features: Sequence[str]) -> np.ndarray:
+    def shapley_values(self, groups: Mapping[tuple[str, ...], int]) -> np.ndarray:
         """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), per byte.
 
-        A leaf counts with one factor per predictor on its path: ``passes`` (0 or 1) if the
-        predictor is known, and the training ``share`` if not. The Shapley sum over subsets equals
-        an integral over the chance that each other predictor is known (Owen, 1972).
+        ``groups`` gives a column to each predictor or, for interaction indices, each sorted pair. A
+        leaf counts with one factor per predictor on its path: ``passes`` (0 or 1) if the predictor
+        is known, and the training ``share`` if not. The Shapley sum over subsets equals an integral
+        over the chance that each other predictor is known (Owen, 1972).
         """
-        table = np.zeros((len(BYTES), len(features)))
+        table = np.zeros((len(BYTES), len(groups)))
         for leaf, path in self.leaves:
-            asked = [features.index(step.split.question.feature) for step in path]
-            columns = sorted(set(asked))
-            passes = np.ones((len(BYTES), len(columns)))
-            share = np.ones(len(columns))
-            for step, column in zip(path, asked):
-                passes[:, columns.index(column)] *= self.takes(step)
-                share[columns.index(column)] *= step.cover_share
-            factors = share + POINTS[:, None, None] * (passes - share)
-            others = WEIGHTS[:, None, None] * factors.prod(axis=2, keepdims=True) / factors
-            table[:, columns] += leaf.prediction * (passes - share) * others.sum(axis=0)
+            asked = sorted({step.split.question.feature for step in path})
+            passes, share = np.ones((len(BYTES), len(asked))), np.ones(len(asked))
+            for step in path:
+                place = asked.index(step.split.question.feature)
+                passes[:, place] *= self.takes(step)
+                share[place] *= step.cover_share
+            members = list(itertools.combinations(range(len(asked)), len(next(iter(groups)))))
+            if members:
+                factors = share + POINTS[:, None, None] * (passes - share)
+                weighted = WEIGHTS[:, None, None] * factors.prod(axis=2, keepdims=True)
+                swapped = ((passes - share) / factors)[:, :, members].prod(axis=3)
+                columns = [groups[tuple(asked[place] for place in group)] for group in members]
+                table[:, columns] += leaf.prediction * (weighted * swapped).sum(axis=0)
         return table
 
 
@@ -89,7 +94,25 @@ class Lookup:
         return self._summing(self._predictions)
 
     def contributions(self, features: Sequence[str]) -> Kernel:
-        return self._summing(np.array([b.shapley_values(features) for b in self._bundles]))
+        columns = {(feature,): place for place, feature in enumerate(features)}
+        return self._summing(np.array([bundle.shapley_values(columns) for bundle in self._bundles]))
+
+    def interactions(self, pairs: Sequence[tuple[str, str]]) -> Kernel:
+        """A bundle involves few of the many pairs, so its table keeps only those."""
+        answers, columns = self._answers, {pair: place for place, pair in enumerate(pairs)}
+        tables = []
+        for bundle in self._bundles:
+            by_pair = bundle.shapley_values(columns).T
+            used = np.flatnonzero(by_pair.any(axis=1))
+            tables.append((used, by_pair[used]))
+
+        def kernel(batch: pa.RecordBatch) -> np.ndarray:
+            total = np.zeros((len(columns), len(batch)))
+            for (used, table), code in zip(tables, _codes(answers, len(tables), batch)):
+                total[used] += table.take(code, axis=1)
+            return total.T
+
+        return kernel
 
     def staged_margins(self) -> Kernel:
         """The margin after each tree."""

@@ -79,6 +79,14 @@ class TreeModel(Model):
         kernel = self._lookup.contributions(self.features)
         return array_column(kernel, self.features, "contributions")
 
+    @property
+    def pairs(self) -> list[tuple[str, str]]:
+        return list(itertools.combinations(sorted(self.features), 2))
+
+    def interactions(self) -> Column:
+        """For each of ``pairs``, what the two predictors add together beyond their own effects."""
+        return array_column(self._lookup.interactions(self.pairs), self.features, "interactions")
+
     def sweep_kernel(self, settings: Sequence[Setting]) -> Kernel:
         return self._lookup.sweep(settings)
 

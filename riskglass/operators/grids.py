@@ -61,6 +61,15 @@ class Grid:
             values[p] = [p.value_of(level) for level in own]
         return cls.given(records.sparkSession, {p: values[p] for p in predictors})
 
+    @property
+    def is_small(self) -> bool:
+        return len(self.listed) == len(self.predictors)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The points, to be joined to records: broadcast if they are few, shuffled otherwise."""
+        return F.broadcast(self.points) if self.is_small else self.points
+
     def values(self, feature: str) -> Sequence[Value]:
         """One predictor's values in grid order, for work that holds a whole curve in each row."""
         if feature not in self.listed:
@@ -90,12 +99,12 @@ class Grid:
             places.append(f"WHEN {sql.literal(name)} THEN {len(settings)} + {place}")
             settings += [{name: value} for value in values]
         setting = F.expr(f"int(CASE feature {' '.join(places)} END)")
-        return settings, self.points.withColumn("setting", setting)
+        return settings, self.join_side.withColumn("setting", setting)
 
 
 def what_if_copies(records: DataFrame, grid: Grid) -> DataFrame:
     """A copy of each record for each grid point, with that point's value put in."""
-    if len(grid.listed) == len(grid.predictors):
+    if grid.is_small:
         sizes = {feature: len(values) for feature, values in grid.listed.items()}
     else:
         sizes = dict(grid.points.groupBy("feature").count().collect())
@@ -104,7 +113,7 @@ def what_if_copies(records: DataFrame, grid: Grid) -> DataFrame:
         records.selectExpr("*", curves)
         .where("_size > 0")
         .selectExpr("*", "explode(sequence(0, _size - 1)) AS grid_pos")
-        .join(grid.points, ["feature", "grid_pos"])
+        .join(grid.join_side, ["feature", "grid_pos"])
     )
     return at_point(copies, grid.predictors).select(*records.columns, *POINT_COLUMNS)
 

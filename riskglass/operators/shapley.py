@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskglass.functions import sql
 from riskglass.functions.columns import NOISE, row_sum, share_where, sigmoid
 from riskglass.models.base import Model, array_column, probabilities
+from riskglass.models.trees import TreeModel
 from riskglass.operators.grids import Grid, point_histogram
 from riskglass.operators.records import SEED
 from riskglass.operators.scoring import per_model
@@ -106,6 +107,18 @@ def contribution_summary(records: DataFrame, model: Model) -> DataFrame:
     return named.join(summary, "place", "left").drop("place")
 
 
+def interaction_summary(records: DataFrame, model: TreeModel) -> DataFrame:
+    """Each pair of predictors' mean and largest absolute Shapley interaction index, in log-odds."""
+    summary = (
+        records.select(F.posexplode(model.interactions()).alias("place", "value"))
+        .groupBy("place")
+        .agg(F.avg(F.abs("value")).alias("mean_abs"), F.max(F.abs("value")).alias("max_abs"))
+    )
+    pairs = [(place, *pair) for place, pair in enumerate(model.pairs)]
+    schema = "place int, feature_a string, feature_b string"
+    return local_table(records.sparkSession, pairs, schema).join(summary, "place").drop("place")
+
+
 def dependence(records: DataFrame, model: Model) -> DataFrame:
     """The spread of each predictor's contributions among the records at each of its grid points.
 

@@ -66,6 +66,12 @@ def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.dependence(book.spread_accounts, book.gbm)
 
 
+def shapley_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of predictors act together in the boosted model, and how strongly."""
+    book = CreditBook(spark, data_dir)
+    return shapley.interaction_summary(book.spread_accounts, book.gbm)
+
+
 def shapley_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled Shapley values of a blend of both models, for the accounts that tickets ask about."""
     book = CreditBook(spark, data_dir)

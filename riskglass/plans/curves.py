@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions.columns import is_declined
-from riskglass.operators import curve_checks, curves, what_if
+from riskglass.operators import curve_checks, curves, local_effects, what_if
 from riskglass.operators.grids import Grid, what_if_copies
 from riskglass.operators.profile import support_histogram
 from riskglass.operators.quantiles import deciles
@@ -64,6 +64,13 @@ def partial_dependence_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface.withColumnsRenamed({"first_pos": "pay_0_pos", "second_pos": "limit_pos"})
 
 
+def accumulated_local_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' curves over the numeric predictors, in a form that correlation cannot bend."""
+    book = CreditBook(spark, data_dir)
+    grid = Grid.of(book.accounts, numeric(PREDICTORS))
+    return local_effects.accumulated_local_effects(book.spread_accounts, book.models, grid)
+
+
 def pay_0_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk by latest payment status: the average, the first account, and the training support."""
     book = CreditBook(spark, data_dir)

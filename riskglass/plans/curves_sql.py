@@ -43,6 +43,25 @@ PARTIAL_DEPENDENCE_TWO_WAY = sql.query(
         FROM ({sql.swept("test", "points", "gbm")}) JOIN pairs ON pairs.rid = point GROUP BY ALL""",
 )
 
+ACCUMULATED_LOCAL_EFFECTS = sql.query(
+    """SELECT * REPLACE (effect - coalesce(sum(n * (effect - local_effect / 2)) OVER curve
+        / nullif(sum(n) OVER curve, 0), 0) AS effect)
+    FROM summed WINDOW curve AS (PARTITION BY model, feature)""",
+    test=_TEST,
+    points=sql.grid("test", sql.NUMBERS),
+    moves=f"""SELECT *, lag(num_value) OVER curve AS low, p1 - lag(p1) OVER curve AS change,
+            lead(grid_pos) OVER curve IS NULL AS is_last
+        FROM {_BOTH_SWEPT} WINDOW curve AS (PARTITION BY model, rid, feature ORDER BY grid_pos)""",
+    summed=f"""SELECT model, feature, grid_pos, num_value, count(own_change) AS n,
+            avg(own_change) AS local_effect, coalesce(sum(avg(own_change))
+                OVER (PARTITION BY model, feature ORDER BY grid_pos), 0) AS effect
+        FROM (
+            SELECT m.*, if(v.num_value >= low AND (v.num_value < m.num_value OR is_last),
+                change, NULL) AS own_change
+            FROM moves m JOIN ({sql.facts("test")}) v USING (rid, feature)
+        ) GROUP BY model, feature, grid_pos, num_value""",
+)
+
 PAY_0_CURVE_REPORT = sql.query(
     f"""SELECT *, (SELECT count(*) FROM credit_train t WHERE t.pay_0 IS NOT DISTINCT FROM c.pay_0)
         AS train_rows

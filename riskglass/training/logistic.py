@@ -14,6 +14,7 @@ from riskglass.models.logistic import INTERCEPT, MAX_TERMS, LogisticModel, Term
 from riskglass.operators.levels import level_counts
 from riskglass.predictors import Predictor, categorical, numeric
 from riskglass.session import map_concurrently
+from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import collect_small, local_table
 
 MAX_ITERATIONS = 1000
@@ -74,7 +75,8 @@ class Design:
             encoder = OneHotEncoder(inputCols=inputs, outputCols=[f"{c}_terms" for c in inputs])
             coded = encoder.fit(coded).transform(coded).drop(*inputs)
         assembler = VectorAssembler(inputCols=coded.columns[1:], outputCol="features")
-        return assembler.transform(coded).select("label", "features")
+        # Without the checkpoint, every step of the solver would ship this whole plan to the tasks.
+        return checkpoint(assembler.transform(coded).select("label", "features"))
 
 
 def fit_logistic(

@@ -15,7 +15,8 @@ from riskglass.models.lookup import MAX_DEPTH, Lookup
 from riskglass.models.nodes import Leaf, Question, Split
 from riskglass.models.trees import TreeModel
 from riskglass.operators.reasons import largest, ranked
-from riskglass.operators.shapley import contribution_table, explain
+from riskglass.operators.shapley import contribution_table, explain, interaction_summary
+from riskglass.plans import attribution
 from riskglass.predictors import UnusableTable, names, require_predictors, select_predictors
 from riskglass.sources.book import PREDICTOR, PREDICTORS
 from riskglass.sources.small import TooLarge
@@ -43,6 +44,32 @@ def test_lookup_tables_agree_with_enumerating_subsets(seed, depth):
         assert list(staged) == list(np.cumsum([brute_force.tree_value(t, record) for t in trees]))
 
 
+def test_interactions_are_the_change_that_knowing_one_predictor_makes_to_another(odd):
+    chance, features = random.Random(8), names(FIVE)
+    model = TreeModel([books.random_tree(chance, depth, FIVE) for depth in (0, 1, 5)], FIVE)
+
+    def index(record: dict, a: str, b: str) -> float:
+        def gain_from_a(known: frozenset) -> float:
+            return sum(
+                brute_force.tree_value(tree, record, known | {a})
+                - brute_force.tree_value(tree, record, known)
+                for tree in model.trees
+            )
+
+        return brute_force.shapley(gain_from_a, [name for name in features if name != a])[b]
+
+    records, found = rows_of(odd.accounts), interaction_summary(odd.accounts, model).collect()
+    assert len(found) == 10 and max(row.mean_abs for row in found) > 0.01
+    for a, b, mean_abs, max_abs in found:
+        sizes = np.abs([index(record, a, b) for record in records])
+        assert (mean_abs, max_abs) == pytest.approx((sizes.mean(), sizes.max()), abs=1e-12)
+
+
+def test_recent_payment_statuses_interact_most(spark, small_dir):
+    found = attribution.shapley_interactions(spark, small_dir).orderBy(F.desc("mean_abs")).collect()
+    assert len(found) == 120 and "pay_0" in found[0][:2]
+
+
 @pytest.mark.parametrize("name", ["gbm", "glm"])
 def test_sweeping_equals_scoring_changed_copies(odd, name):
     model, chance = odd.model(name), random.Random(3)
@@ -94,12 +121,12 @@ def test_contributions_that_do_not_add_up_fail_the_job(odd):
 
 def test_contributions_within_rounding_noise_rank_by_name(spark):
     values, features = F.lit([0.5 + 5e-13, 0.5, -1.0, 0.5 - 1e-9, 1e-13]), list("zbmac")
-    order, top = (
-        spark.range(1)
-        .select(ranked(values, features, 1e-12)["feature"], largest(values, features)["feature"])
-        .first()
+    found = spark.range(1).select(
+        ranked(values, features, 1e-12)["feature"],
+        ranked(values, features, 1e-12, signed=False)["feature"],
+        largest(values, features)["feature"],
     )
-    assert (order, top) == (["b", "z", "a"], "b")
+    assert tuple(found.first()) == (list("bza"), list("mbza"), "b")
 
 
 def test_sigmoid_is_safe_at_extremes_and_row_sums_keep_nulls(spark):

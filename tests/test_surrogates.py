@@ -94,6 +94,20 @@ def test_threshold_edges_and_twin_leaves(spark):
     ]
 
 
+def test_diagram_draws_every_node_and_escapes_labels():
+    question = Question("branch", False, None, ('Old "Mill"',), ("Café",))
+    assert flowchart.diagram(TreeModel([Split(0, 2.0, 1.0, question, LEAF, LEAF)], PREDICTORS)) == (
+        "digraph surrogate {\n"
+        "  rankdir=LR;\n"
+        '  T [label="branch", shape=diamond];\n'
+        '  TL [label="prediction: 0.25 (L)", shape=oval];\n'
+        '  T -> TL [label="Old \\"Mill\\""];\n'
+        '  TR [label="prediction: 0.25 (R)", shape=oval];\n'
+        '  T -> TR [label="Café, NA"];\n'
+        "}\n"
+    )
+
+
 def test_a_lone_leaf_holds_everyone(odd):
     tree, scored = TreeModel([LEAF], PREDICTORS), score(odd.accounts, odd.gbm)
     [node] = flowchart.segments(scored, tree).collect()
