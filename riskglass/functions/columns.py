@@ -33,10 +33,14 @@ def is_declined(p1: Column | str = "p1", cutoff: float = CUTOFF) -> Column:
     return _column(p1) >= cutoff
 
 
+def surprise(probability: Column) -> Column:
+    """Minus the log of a probability, kept finite."""
+    return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))
+
+
 def log_loss(p1: Column | str = "p1", label: Column | str = "label") -> Column:
-    """Minus the log of the probability given to the true class, kept finite."""
-    given = F.when(_column(label) == 1, _column(p1)).otherwise(1 - _column(p1))
-    return -F.log(F.greatest(given, F.lit(LEAST_PROBABILITY)))
+    """The surprise at the true class."""
+    return surprise(F.when(_column(label) == 1, _column(p1)).otherwise(1 - _column(p1)))
 
 
 def squared(value: Column | str) -> Column:

@@ -18,8 +18,7 @@ MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, computed once, and marked for broadcast only if it measures small."""
-    table = checkpoint(table)
+    """A stored or checkpointed table, marked for broadcast only if it measures small."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 

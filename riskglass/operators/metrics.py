@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import log_loss, sigmoid, squared
+from riskglass.functions.columns import log_loss, sigmoid, squared, surprise
 from riskglass.models.trees import TreeModel
 from riskglass.operators.ordered import running_totals
 from riskglass.sources.folders import checkpoint
@@ -47,7 +47,7 @@ def quality(cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.zeroifnull(F.sum(positives)).alias("positives"),
         auc.alias("auc"),
         (2 * auc - 1).alias("gini"),
-        mean(log_loss(p1, F.lit(1)), log_loss(p1, F.lit(0))).alias("logloss"),
+        mean(surprise(p1), surprise(1 - p1)).alias("logloss"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         mean(p1, p1).alias("mean_p1"),

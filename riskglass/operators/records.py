@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +64,9 @@ def append_rows(frames: Mapping[str, DataFrame], name_column: str = "source") ->
 def once_each(deliveries: DataFrame) -> DataFrame:
     """One row per request, in a table or a stream. Rows that share a ``request_id`` are copies."""
     if deliveries.isStreaming:
-        return deliveries.dropDuplicates(["request_id"])
+        # A stream's dropDuplicates would send every copy of a request to the same task.
+        thinned = deliveries.mapInArrow(_first_copies, deliveries.schema)
+        return thinned.dropDuplicates(["request_id"])
     # On wide rows this takes half the time of dropDuplicates. Spark applies the filter in every
     # task before the shuffle too, so a request with very many copies stays spread.
     copy_no = F.row_number().over(Window.partitionBy("request_id").orderBy("request_id"))
@@ -90,7 +94,10 @@ def latest_bureau_scores(scores: DataFrame) -> DataFrame:
 
 def first_records(records: DataFrame, count: int = 1) -> DataFrame:
     """The records with the lowest ids. The other columns decide among repeated ids."""
-    return records.orderBy("id", *records.drop("id").columns).limit(count)
+    # Knowing the last id first lets the scan of the other columns skip nearly all row groups.
+    last_id = records.select("id").orderBy("id").limit(count).agg(F.max("id")).first()[0]
+    candidates = records.where(F.col("id") <= last_id)
+    return candidates.orderBy("id", *records.drop("id").columns).limit(count)
 
 
 def select_records(records: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -104,7 +111,13 @@ def select_records(records: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in few pieces. Large tables stay put."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -119,15 +119,16 @@ def interaction_summary(records: DataFrame, model: TreeModel) -> DataFrame:
     return local_table(records.sparkSession, pairs, schema).join(summary, "place").drop("place")
 
 
-def dependence(records: DataFrame, model: Model) -> DataFrame:
+def dependence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
     """The spread of each predictor's contributions among the records at each of its grid points.
 
     A number belongs to the last point not above it. Missing numbers form the point -1.
     """
-    contribution = F.get("contributions", "place")
+    places = sql.array((model.features.index(p.name) for p in grid.predictors), "int")
+    contribution = F.expr(f"contributions[{places}[place]]")
     return point_histogram(
         explain(records, model),
-        Grid.of(records, model.predictors),
+        grid,
         F.avg(contribution).alias("mean_contribution"),
         F.min(contribution).alias("min_contribution"),
         F.max(contribution).alias("max_contribution"),

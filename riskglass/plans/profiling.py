@@ -61,7 +61,7 @@ def low_support_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly ordered predictors move together, which can make average curves mislead."""
     ordered = [*numeric(PREDICTORS), *(PREDICTOR[status] for status in PAYMENT_STATUSES)]
-    return profile.correlations(spread(CreditBook(spark, data_dir).past_accounts, "id"), ordered)
+    return profile.correlations(spread(CreditBook(spark, data_dir).past_accounts), ordered)
 
 
 def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:

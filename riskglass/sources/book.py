@@ -92,7 +92,7 @@ class CreditBook:
     @cached_property
     def spread_accounts(self) -> DataFrame:
         """Current accounts, for work that costs far more per row than reading it."""
-        return records.spread(self.accounts, "id")
+        return records.spread(self.accounts)
 
     @cached_property
     def labelled_accounts(self) -> DataFrame:
@@ -137,7 +137,9 @@ class CreditBook:
     @property
     def expected_signs(self) -> dict[str, int]:
         """1 where risk should never fall as the value rises, -1 where it should never rise."""
-        return {spec.feature: spec.expected_sign for spec in self.specs if spec.expected_sign}
+        ordered = [predictor.name for predictor in PREDICTORS if predictor.data_type != "string"]
+        signs = {spec.feature: spec.expected_sign for spec in self.specs}
+        return {name: signs[name] for name in ordered if signs.get(name)}
 
     @property
     def reason_texts(self) -> dict[str, str]:

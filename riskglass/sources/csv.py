@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.operators.joins import broadcast_if_small
+from riskglass.sources.folders import checkpoint
 
 # Possessive quantifiers keep matching linear and flat on very long lines.
 INTEGER = r"[+-]?+[0-9]++"
@@ -72,7 +73,7 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
     it has as many fields as that header.
     """
     first_line = F.min_by("line_text", position).alias("line_text")
-    headers = broadcast_if_small(lines.groupBy("file_name").agg(first_line))
+    headers = checkpoint(lines.groupBy("file_name").agg(first_line))
     columns = _with_fields(headers).select(
         "file_name",
         F.size("fields").alias("width"),
@@ -81,7 +82,7 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
     usable = (
         lines.where(F.col("line_text") != "")
         .where(F.col("line_text").rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"))
-        .join(headers, ["file_name", "line_text"], "left_anti")
+        .join(broadcast_if_small(headers), ["file_name", "line_text"], "left_anti")
     )
     field = F.col("field")
     whole = field.try_cast("bigint")

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Small row groups bound what a task holds at once when single rows are large blocks.
+ROW_GROUP_BYTES = 16 * 2**20
 
 _setup_lock = threading.Lock()
 
@@ -103,7 +105,8 @@ class WorkingTable:
     def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), cache: bool = False):
         spark = rows.sparkSession
         self._folder = output_folder(spark)
-        rows.write.partitionBy(*partition_by).parquet(self._folder.path)
+        writer = rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(self._folder.path)
         files, location = self._folder.locate()
         files.deleteOnExit(location)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -154,6 +154,5 @@ def _read(base: Folder, schema: StructType, paths: Sequence[str]) -> DataFrame:
 
 
 def _newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    values = F.struct(*[column for column in columns if column not in keys])
-    newest = rows.groupBy(*keys).agg(F.max_by(values, VERSION).alias("newest"))
-    return newest.select(*keys, "newest.*").select(*columns)
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*columns)

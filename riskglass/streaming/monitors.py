@@ -81,10 +81,12 @@ def monthly_dependence(
 ) -> StreamJob:
     """Keep each month's partial dependence curve of one predictor over the given values."""
     curve, keys = model.responses([{feature: value} for value in values]), ["month", feature]
+    swept = deliveries.dropna(subset="requested_at").select(
+        "request_id", month_of("requested_at").alias("month"), curve.alias("curve")
+    )
     responses = (
-        once_each(deliveries.dropna(subset="requested_at"))
-        .withColumn("month", month_of("requested_at"))
-        .select("month", F.posexplode(curve).alias("place", "response"))
+        once_each(swept)
+        .select("month", F.posexplode_outer("curve").alias("place", "response"))
         .withColumn(feature, F.get(F.lit(values), "place"))
     )
     curves = average_curves(responses, keys).select(*keys, "n", "mean_response", "stddev_response")
