@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from riskglass.operators.reasons import largest
 from riskglass.operators.scoring import score, score_each, with_prediction
 from riskglass.operators.shapley import contribution_table, explain
 from riskglass.predictors import Predictor, require_predictors
-from riskglass.session import map_concurrently
+from riskglass.session import concurrently
 from riskglass.sources.book import PREDICTOR, TARGET, account_predictors
 from riskglass.sources.csv import read_lines
 from riskglass.sources.folders import Folder
@@ -65,8 +66,8 @@ def train_and_publish(
     require_predictors(current, predictors)
     past, test = records.with_split(past), current.withColumn("split_name", F.lit("test"))
     rows = records.labelled(past, TARGET)
-    fitted = map_concurrently(output.spark, lambda kind: TRAINERS[kind](rows, predictors), kinds)
-    models = dict(zip(kinds, fitted))
+    fits = [partial(TRAINERS[kind], rows, predictors) for kind in kinds]
+    models = dict(zip(kinds, concurrently(output.spark, fits)))
 
     everyone = records.union_all([past, test])
     unseen = records.labelled(everyone, TARGET).where(F.col("split_name") != "train")

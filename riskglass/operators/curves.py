@@ -20,6 +20,7 @@ from riskglass.models.base import Model, Setting, probabilities
 from riskglass.operators.grids import POINT_COLUMNS, Grid, what_if_copies
 from riskglass.operators.records import SEED, first_records
 from riskglass.operators.scoring import per_model
+from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import local_table
 
 RESPONSE_COLUMNS = ("mean_response", "stddev_response", "n")
@@ -118,7 +119,7 @@ def average_curves(curves: DataFrame, by: Sequence[Column | str] = POINT_COLUMNS
 
 def curve_report(records: DataFrame, models: Mapping[str, Model], grid: Grid) -> DataFrame:
     """Partial dependence with the first record's own curve beside it, as ``ice_response``."""
-    own = ice_curves(first_records(records), models, grid)
+    own = ice_curves(checkpoint(first_records(records)), models, grid)
     key = ["model", "feature", "grid_pos"]
     return partial_dependence(records, models, grid).join(
         own.select(*key, F.col("response").alias("ice_response")), key

@@ -5,8 +5,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
@@ -15,6 +16,7 @@ from riskglass.operators.histograms import edges_passed, histograms, with_codes
 from riskglass.operators.levels import level_counts, ordered_levels
 from riskglass.operators.quantiles import deciles
 from riskglass.predictors import Predictor, Value, categorical, numeric
+from riskglass.session import concurrently
 from riskglass.sources.small import TooLarge, collect_if_small, local_table
 
 # Up to this many levels are fetched and broadcast. More stay in a distributed table.
@@ -24,8 +26,11 @@ POINT_COLUMNS = ("feature", "grid_pos", "num_value", "cat_value")
 
 @dataclass(frozen=True)
 class Grid:
-    """``points`` has a row of ``POINT_COLUMNS`` for each value, and ``listed`` holds the values
-    themselves for the predictors that have few enough."""
+    """The values of some predictors, in sweeping order.
+
+    ``points`` has a row of ``POINT_COLUMNS`` for each value. ``listed`` holds the values
+    themselves, for the predictors that have few enough.
+    """
 
     predictors: tuple[Predictor, ...]
     points: DataFrame
@@ -46,11 +51,16 @@ class Grid:
     @classmethod
     def of(cls, records: DataFrame, predictors: Sequence[Predictor]) -> Grid:
         """The records' domain: levels in level order, null included, or distinct deciles."""
-        found = deciles(records, numeric(predictors))
+
+        def few_levels() -> list[Row] | None:
+            if not categorical(predictors):
+                return []
+            return collect_if_small(level_counts(records, predictors), MAX_LISTED_LEVELS)
+
+        found, levels = concurrently(
+            records.sparkSession, [partial(deciles, records, numeric(predictors)), few_levels]
+        )
         values = {p: sorted(set(found[p.name])) for p in numeric(predictors)}
-        levels = []
-        if categorical(predictors):
-            levels = collect_if_small(level_counts(records, predictors), MAX_LISTED_LEVELS)
         if levels is None:
             numbers = cls.given(records.sparkSession, values)
             many = ordered_levels(records, predictors).drop("n")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
-from riskglass.sources.folders import WorkingTable, checkpoint
+from riskglass.sources.folders import WorkingTable
 
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
@@ -38,9 +38,9 @@ def salted_join(
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1})
 
-    salted = with_salts(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), F.col("_salts")).alias("_salt")
-    )
+    # The partition number tells exact copies apart, and is the same when a task is retried.
+    spreader = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = with_salts(rows).select(*rows.columns, F.pmod(spreader, "_salts").alias("_salt"))
     copied = with_salts(lookup).select(
         *lookup.columns, F.expr("explode(sequence(0L, _salts - 1)) AS _salt")
     )

@@ -25,6 +25,7 @@ def running_totals(
     key that holds much of the table.
     """
     sliced = _sliced(rows, [*by, *order]).withColumn("_key", F.struct(*by, SLICE))
+    # A group has at most one seam row per slice. The constant stands in for an empty ``by``.
     group = Window.partitionBy(F.struct(F.lit(0), *[f"_key.{column}" for column in by]))
     earlier = group.orderBy(f"_key.{SLICE}").rowsBetween(Window.unboundedPreceding, -1)
     seams = (

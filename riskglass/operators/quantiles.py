@@ -13,6 +13,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.predictors import Predictor
+from riskglass.session import concurrently
+from riskglass.sources.folders import WorkingTable
 from riskglass.sources.small import local_table
 
 DECILES = tuple(Fraction(decile, 10) for decile in range(11))
@@ -111,17 +114,17 @@ def deciles(
         return {}
     values = numbers_of(records, predictors)
     if distinct:
-        values = values.distinct().persist()
-    try:
+        with WorkingTable(values.distinct()) as stored:
+            found = exact_quantiles(stored.rows, DECILES)
+    else:
         found = exact_quantiles(values, DECILES)
-    finally:
-        values.unpersist()
     return {predictor.name: found.get(place, []) for place, predictor in enumerate(predictors)}
 
 
 def decile_table(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
     """Eleven rows per predictor, with the exact deciles of all values and of the distinct ones."""
-    of_all, of_distinct = deciles(records, predictors), deciles(records, predictors, distinct=True)
+    both_ways = [partial(deciles, records, predictors, distinct) for distinct in (False, True)]
+    of_all, of_distinct = concurrently(records.sparkSession, both_ways)
     rows = [
         (name, *row)
         for name in of_all

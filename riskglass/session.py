@@ -33,9 +33,9 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each action gets its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

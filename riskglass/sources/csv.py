@@ -1,10 +1,10 @@
 """Strict CSV reading, line by line.
 
-Spark's CSV reader repairs stray quotes and accepts text such as ``NaN`` or ``1d`` as numbers. For
-credit records a damaged line must be set aside instead, so files are read as text and checked
-against the format: commas separate fields, double quotes may enclose a whole field and are doubled
-inside it, nothing is trimmed, and an empty field is null. No line depends on another, so a file of
-any size is split across tasks.
+Spark's CSV parser repairs stray quotes and accepts text such as ``NaN`` or ``1d`` as numbers. For
+credit records a damaged line must be set aside instead, so each line is checked before parsing:
+commas separate fields, double quotes may enclose a whole field and are doubled inside it, nothing
+is trimmed, and an empty field is null. No line depends on another, so a file of any size is split
+across tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,14 @@ FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
+PARSER_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "_rejected",
+}
+# Spark's parser takes this non-character for a line break, so a line that has it counts as damaged.
+PARSER_LINE_END = "\uffff"
+
 # An extract that Spark wrote is a folder of such files, and goes by the folder's name.
 PART_FILE = r"/part-[0-9]{5,}-[0-9a-f]{8}-[^/]*$"
 
@@ -49,21 +57,23 @@ def parse_lines(
     """Type the data lines by a layout of column names and types, and flag them ``well_formed``.
 
     The header is the layout's names in upper case. It is skipped wherever it occurs, as are empty
-    lines. The typed columns mean nothing on a line that is not well-formed.
+    lines. The typed columns mean nothing unless the line is well-formed.
     """
     header = ",".join(layout).upper()
     shape = ",".join(_field_pattern(data_type) for data_type in layout.values())
-    typed, checks = [], []
-    for place, (name, data_type) in enumerate(layout.items()):
-        field = f"nullif(get(fields, {place}), '')"
-        typed.append(F.expr(f"try_cast({field} AS {data_type})").alias(name))
-        checks.append(f"int({sql.identifier(name)} IS NOT NULL)")
-    # A number of the right shape is lost in the cast only if it is out of range.
-    complete = [f"{' + '.join(checks)} = size(array_remove(fields, ''))"]
-    complete += [f"{sql.identifier(name)} IS NOT NULL" for name in required]
-    well_formed = F.col("line_text").rlike(rf"\A{shape}\z") & F.expr(" AND ".join(complete))
-    data = _with_fields(lines.where(~F.col("line_text").isin("", header)))
-    return data.select("*", *typed).withColumn("well_formed", well_formed).drop("fields")
+    schema = ", ".join(f"{sql.identifier(name)} {kind}" for name, kind in layout.items())
+    line = F.col("line_text")
+    parsable = line.rlike(rf"\A{shape}\z") & ~line.contains(PARSER_LINE_END)
+    # Of the lines that have the right shape, Spark's parser rejects those with a number too large.
+    record = F.when(parsable, F.from_csv(line, f"{schema}, _rejected string", PARSER_OPTIONS))
+    checks = ["_record IS NOT NULL", "_record._rejected IS NULL"]
+    checks += [f"_record.{sql.identifier(name)} IS NOT NULL" for name in required]
+    return (
+        lines.where(~line.isin("", header))
+        .withColumn("_record", _computed_once(record))
+        .selectExpr("*", "_record.*", f"{' AND '.join(checks)} AS well_formed")
+        .drop("_record", "_rejected")
+    )
 
 
 def infer_column_types(lines: DataFrame, position: str = "position") -> DataFrame:
@@ -143,5 +153,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
     fields = F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-    # Coming out of a generator, the split is not repeated in each filter that uses a field.
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+    return lines.withColumn("fields", _computed_once(fields))
+
+
+def _computed_once(value: Column) -> Column:
+    """Coming out of a generator, a value is not computed again in each filter that uses it."""
+    return F.explode(F.array(value))

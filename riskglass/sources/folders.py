@@ -80,9 +80,11 @@ def shared_folder(spark: SparkSession) -> Folder:
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             path = tempfile.mkdtemp(prefix="riskglass-")
             atexit.register(shutil.rmtree, path, ignore_errors=True)
-        if not context.getCheckpointDir():
+        folder = Folder(spark, path)
+        files, location = folder.locate()
+        if not f"{context.getCheckpointDir()}/".startswith(f"{files.makeQualified(location)}/"):
             context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return folder
 
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:

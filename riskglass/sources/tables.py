@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskglass.session import map_concurrently
+from riskglass.session import concurrently
 from riskglass.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
@@ -141,7 +142,7 @@ def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str, D
     def write(name: str) -> DataFrame:
         return Table(folder / name).write(tables[name]).read()
 
-    return dict(zip(tables, map_concurrently(folder.spark, write, tables)))
+    return dict(zip(tables, concurrently(folder.spark, [partial(write, name) for name in tables])))
 
 
 def _partition_values(folder: Folder, column: str) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -13,7 +14,7 @@ from riskglass.functions import sql
 from riskglass.models.logistic import INTERCEPT, MAX_TERMS, LogisticModel, Term
 from riskglass.operators.levels import level_counts
 from riskglass.predictors import Predictor, categorical, numeric
-from riskglass.session import map_concurrently
+from riskglass.session import concurrently
 from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import collect_small, local_table
 
@@ -111,7 +112,7 @@ def ridge_path(
     if not design.has_both_classes:
         return local_table(spark, [], schema)
     vectors = design.vectors()
-    solutions = map_concurrently(spark, lambda penalty: _solve(vectors, penalty, 1e-9), penalties)
+    solutions = concurrently(spark, [partial(_solve, vectors, each, 1e-9) for each in penalties])
     terms = [INTERCEPT, *(term.term for term in design.terms)]
     path = []
     for step, (penalty, fitted) in enumerate(zip(penalties, solutions), start=1):

@@ -1,5 +1,6 @@
 """Multi-step jobs: what they deliver, and how they behave when stopped and run again."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from riskglass import cli
 from riskglass.jobs import publishing, review
 from riskglass.jobs.loading import load_extracts
 from riskglass.jobs.modelling import run_workflow
-from riskglass.plans import attribution, curves, evaluation, fitting, scoring
+from riskglass.plans import attribution, curves, evaluation, fitting, preparation, scoring
 from riskglass.plans.attribution_sql import CONTRIBUTIONS_BACKFILL
 from riskglass.plans.preparation_sql import READ_CSV
 from riskglass.plans.scoring_sql import SCORES_UPSERT
@@ -20,7 +21,7 @@ from riskglass.sources.tables import Table
 from riskglass.training.boosting import Recipe
 from tests import books, brute_force
 from tests.brute_force import rows_of
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, statement_of
 
 
 @pytest.fixture
@@ -53,6 +54,28 @@ def test_every_line_is_loaded_or_quarantined_on_every_run(spark, odd, tmp_path,
         assert Counter(row.file_name for row in damaged) == {"b +1%.csv": 12, "c.csv": 1}
 
 
+def test_randomly_damaged_lines_are_judged_as_in_sql(spark, tmp_path):
+    # The lines are made up, and corrupted on purpose.
+    chance, lines = random.Random(9), []
+    pieces = ['"', '""', ",", " ", "\\", "-", "+", ".", "e", "9" * 9, "#", "\t", "\0", "é", "٣", ""]
+    for id in range(4000):
+        branch = "".join(chance.choices(pieces, k=chance.randrange(4)))
+        account = {"id": id, books.TARGET: 1, **books.random_record(chance), "branch": branch}
+        line = books.csv_line(account)
+        place = chance.randrange(len(line) + 1)
+        lines.append(line[:place] + chance.choice(pieces) + line[place + chance.randrange(2) :])
+    rows = [
+        {"file_name": f"{no // 20}.csv", "line_no": line_no, "folder": "train", "line_text": text}
+        for no in range(0, len(lines), 20)
+        for line_no, text in enumerate([books.HEADER, *lines[no : no + 20]], start=1)
+    ]
+    data_dir = books.write_book(tmp_path, {"credit_csv": rows})
+    for query in preparation.load_credit_files, preparation.read_csv:
+        expected = run_sql(statement_of(query), data_dir)
+        assert len(expected) > 500
+        assert_same_rows(query(spark, data_dir).toArrow(), expected)
+
+
 def test_types_are_inferred_from_real_files_too(spark, odd, odd_dir, tmp_path):
     inbox = books.write_csv_files(tmp_path, rows_of(odd.table("credit_csv")))
     found = infer_column_types(read_lines(spark, inbox))

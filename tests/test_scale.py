@@ -52,6 +52,14 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, monkeypatch):
     assert len({row.task for row in found if row.key == 1}) > 4
 
 
+def test_exact_copies_of_a_hot_key_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    copies = spark.range(0, 900, numPartitions=30).selectExpr("int(id >= 0) AS key")
+    joined = joins.salted_join(copies, spark.range(5).selectExpr("int(id) AS key"), "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) <= 300
+
+
 def test_exact_quantiles_on_crowded_tied_and_extreme_values(spark):
     chance = np.random.default_rng(2)
     series = [
