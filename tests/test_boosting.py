@@ -130,6 +130,14 @@ def test_one_class_gives_lone_leaves_and_no_rows_an_error(odd):
         fit_boosted(odd.training_rows.limit(0), PREDICTORS, QUICK)
 
 
+@pytest.mark.parametrize(
+    "setting", [{"max_trees": 0}, {"max_depth": 9}, {"row_rate": 1.1}, {"patience": 0}]
+)
+def test_senseless_recipes_are_refused_before_any_work(setting):
+    with pytest.raises(ValueError):
+        Recipe(**setting)
+
+
 def test_signed_predictors_move_one_way_even_on_noise(odd):
     recipe = replace(QUICK, max_trees=10, max_depth=4, signs=books.SIGNS)
     model = fit_boosted_on_all(odd.training_rows, PREDICTORS, recipe)
@@ -191,6 +199,10 @@ def test_added_trees_lower_the_loss(spark, small, small_dir, output):
     assert trees[:-10] == small.gbm.trees
 
 
+def test_without_outcomes_the_model_stays_as_it_is(odd, output):
+    assert continue_training(odd.settled_requests.limit(0), odd.gbm, QUICK, output) is odd.gbm
+
+
 def test_stopped_training_goes_on_from_the_last_tree(odd, output, monkeypatch):
     rows, add_trees, calls = odd.settled_requests, Booster.add_trees, []
     unbroken = continue_training(rows, odd.gbm, QUICK, output / "unbroken")
