@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskglass.jobs.modelling import run_workflow
+from riskglass.jobs.review import review_models
+from riskglass.jobs.saving import load_model
+from riskglass.models.base import Model
 from riskglass.plans import (
     attribution,
     curves,
@@ -21,7 +24,7 @@ from riskglass.plans import (
     surrogates,
 )
 from riskglass.session import build_session
-from riskglass.sources.book import CreditBook
+from riskglass.sources.book import PREDICTORS, CreditBook
 from riskglass.sources.csv import stream_lines
 from riskglass.sources.folders import Folder
 from riskglass.sources.tables import Table
@@ -72,12 +75,27 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_workflow(args.train, args.test, Folder(spark, args.output))
 
 
+def _models(book: CreditBook, wanted: Sequence[str]) -> dict[str, Model]:
+    """The book's models by name, and saved ones given as name=folder."""
+    return {
+        name: load_model(Table(Folder(book.spark, path)), PREDICTORS) if path else book.model(name)
+        for name, _, path in (entry.partition("=") for entry in wanted)
+    }
+
+
 def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return evaluation.model_review_report(spark, args.data, args.output, args.models, args.table)
+    book = CreditBook(spark, args.data)
+    return review_models(
+        book.records(args.table),
+        book.past_accounts,
+        _models(book, args.models),
+        book.expected_signs,
+        Folder(spark, args.output),
+    )
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    models = CreditBook(spark, args.data).models
+    models = _models(CreditBook(spark, args.data), args.models)
     job = decisions.score_files(stream_lines(spark, args.inbox), models, Folder(spark, args.output))
     job.start(args.every).awaitTermination()
     return decisions.scored_lines(job.read())
@@ -105,11 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     workflow.add_argument("--train", required=True, help="folder of CSV files to learn from")
     workflow.add_argument("--test", required=True, help="folder of CSV files to score and explain")
 
-    review = command("review", _review, "review stored models on a table of accounts")
-    review.add_argument("--models", nargs="+", default=["gbm", "glm"])
-    review.add_argument("--table", default="credit_test")
+    review = command("review", _review, "review models on a table of accounts")
+    review.add_argument("--table", default="credit_test", help="the book's table to review on")
 
     watch = command("watch", _watch, "score CSV files as they land in a folder")
     watch.add_argument("--inbox", required=True, help="folder to watch")
     watch.add_argument("--every", help='keep running, with a batch at this interval ("1 minute")')
+
+    for each in review, watch:
+        purpose = "names of the book's models, or name=folder for a model that a job saved"
+        each.add_argument("--models", nargs="+", default=["gbm", "glm"], help=purpose)
     return parser

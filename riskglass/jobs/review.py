@@ -1,27 +1,24 @@
-"""Reviews of a model: how it behaves on a new table, and how stable its explanations are."""
+"""A model review: everything a risk team checks before trusting a model on a new table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import is_declined, share_where
+from riskglass.functions.columns import is_declined
 from riskglass.models.base import Model
 from riskglass.operators import curve_checks, curves, profile
 from riskglass.operators.grids import Grid
-from riskglass.operators.importance import gain_importance, shapley_importance
+from riskglass.operators.importance import shapley_importance
 from riskglass.operators.metrics import binary_metrics
-from riskglass.operators.reasons import reason_codes, reasons
-from riskglass.operators.records import append_rows, union_all
-from riskglass.operators.scoring import per_model, score, score_each
-from riskglass.predictors import Predictor
+from riskglass.operators.reasons import reason_codes
+from riskglass.operators.records import append_rows, label_of, labelled, union_all
+from riskglass.operators.scoring import score
+from riskglass.sources.book import TARGET
 from riskglass.sources.folders import Folder, checkpoint
 from riskglass.sources.tables import write_tables
-from riskglass.training.boosting import Recipe, fit_together, with_validation_fold
-from riskglass.training.surrogate import fit_surrogates
 
 # The headline figures of each table of a review, per predictor where the table has a feature.
 HEADLINES = {
@@ -46,14 +43,15 @@ def review_models(
     models: Mapping[str, Model],
     signs: Mapping[str, int],
     output: Folder,
+    target: str = TARGET,
 ) -> DataFrame:
     """Review models of the same predictors on new records, and return the headline figures.
 
-    Both tables have a ``label``, null where unknown. Each model gets a folder with the tables named
-    in ``HEADLINES``: checks against the training domain, quality, importance, partial dependence
-    with the training support of each point, breaches of the expected signs, and the reasons for
-    every decline.
+    Each model gets a folder with the tables named in ``HEADLINES``: checks against the training
+    domain, quality on the labelled records, importance, partial dependence with the training
+    support of each point, breaches of the expected signs, and the reasons for every decline.
     """
+    training = training.withColumn("label", label_of(target))
     predictors = next(iter(models.values())).predictors
     checks = checkpoint(profile.check_domain({"reviewed": records}, training, predictors))
     grid = Grid.of(records, predictors)
@@ -65,7 +63,7 @@ def review_models(
         average = curves.partial_dependence(records, {name: model}, grid)
         tables = {
             "input_checks": checks.drop("source"),
-            "metrics": binary_metrics(score(records.dropna(subset="label"), model)),
+            "metrics": binary_metrics(score(labelled(records, target), model)),
             "importance": shapley_importance(records, model),
             "curves": average.join(support, ["feature", "grid_pos"]),
             "monotonicity": curve_checks.monotonicity(records, {name: model}, grid, signs),
@@ -76,47 +74,6 @@ def review_models(
     return append_rows(findings, "model")
 
 
-def explanation_stability(
-    rows: DataFrame,
-    accounts: DataFrame,
-    predictors: Sequence[Predictor],
-    resamples: int = 4,
-    recipe: Recipe | None = None,
-) -> DataFrame:
-    """Refit on bootstrap samples of labelled, split rows, and compare with the plain fit.
-
-    One row per ``resample``: how well its importance ranks agree with the plain model's, how many
-    of the surrogate's splits it repeats, and how often accounts keep their decision and reasons.
-    """
-    spark, recipe = rows.sparkSession, recipe or Recipe()
-    recipes = [replace(recipe, resample_seed=number or None) for number in range(resamples + 1)]
-    fits = fit_together(with_validation_fold(rows), predictors, recipes)
-    models = {str(number): fit.model() for number, fit in enumerate(fits)}
-    plain, is_plain = models["0"], F.col("model") == "0"
-
-    nodes = append_rows({name: model.to_table(spark) for name, model in models.items()}, "model")
-    ranks = gain_importance(nodes, plain.features, ["model"])
-    ranking = (
-        ranks.join(ranks.where(is_plain).selectExpr("feature", "rank AS usual"), "feature")
-        .groupBy("model")
-        .agg(
-            F.corr("rank", "usual").alias("rank_correlation"),
-            F.expr("max(abs(rank - usual))").alias("max_rank_shift"),
-            F.count_if(F.greatest("rank", "usual") <= 3).alias("top_three_kept"),
-        )
-    )
-    sizes = nodes.groupBy("model").agg(F.max("tree_no").alias("trees"))
-    surrogates = fit_surrogates(score_each(accounts, models), predictors, by=["model"]).nodes
-    refits = {name: model for name, model in models.items() if model is not plain}
-    compared = (
-        sizes.join(ranking, "model")
-        .join(_rule_agreement(surrogates, surrogates.where(is_plain)), "model", "left")
-        .join(_decision_agreement(accounts, refits, plain), "model", "left")
-        .where(~is_plain)
-    )
-    return compared.selectExpr("int(model) AS resample", "* EXCEPT (model)")
-
-
 def _headlines(section: str, table: DataFrame) -> DataFrame:
     measures = HEADLINES[section]
     feature = F.col("feature") if "feature" in table.columns else F.lit(None).cast("string")
@@ -125,43 +82,3 @@ def _headlines(section: str, table: DataFrame) -> DataFrame:
         .agg(*[F.expr(f"double({measure}) AS {name}") for name, measure in measures.items()])
         .unpivot(["section", "feature"], list(measures), "measure", "value")
     )
-
-
-def _rule_agreement(nodes: DataFrame, usual_nodes: DataFrame) -> DataFrame:
-    """The shares of the usual tree's splits whose predictor, and whose whole question, recur."""
-    question = F.struct("split_feature", "threshold", "left_levels", "right_levels")
-    usual = usual_nodes.dropna(subset="split_feature").select("path", question.alias("usual"))
-    usual_splits = usual.count()
-    same_feature = F.col("split_feature") == F.col("usual.split_feature")
-    return (
-        nodes.join(usual, "path")
-        .groupBy("model")
-        .agg(
-            (F.count_if(same_feature) / usual_splits).alias("same_split_predictor"),
-            (F.count_if(question == F.col("usual")) / usual_splits).alias("same_split_rule"),
-        )
-    )
-
-
-def _decision_agreement(
-    accounts: DataFrame, refits: Mapping[str, Model], plain: Model
-) -> DataFrame:
-    """Compare decisions on all accounts, and reasons on those that the plain model declines."""
-
-    def verdict(model: Model) -> Column:
-        return F.struct(model.p1().alias("p1"), reasons(model)["feature"].alias("reasons"))
-
-    declined = is_declined("usual.p1")
-    same_main = F.get("refit.reasons", 0).eqNullSafe(F.get("usual.reasons", 0))
-    shared = F.size(F.array_intersect("refit.reasons", "usual.reasons"))
-    kept = F.try_divide(shared, F.size("usual.reasons"))
-    return (
-        per_model(accounts.withColumn("usual", verdict(plain)), refits, "refit", verdict)
-        .groupBy("model")
-        .agg(
-            F.avg(F.abs(F.col("refit.p1") - F.col("usual.p1"))).alias("mean_p1_change"),
-            share_where(is_declined("refit.p1") == declined).alias("same_decision"),
-            share_where(F.when(declined, same_main)).alias("same_main_reason"),
-            F.avg(F.when(declined, kept)).alias("reasons_kept"),
-        )
-    )

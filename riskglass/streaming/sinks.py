@@ -77,7 +77,10 @@ def upserting(rows: DataFrame, output: Folder, *upserts: Upsert) -> StreamJob:
         # Reading the batch to its end commits the stream's state, and must happen on a replay too.
         batch = checkpoint(batch)
         for upsert in upserts:
-            if batch_id > upsert.table.progress().get("batch", -1):
+            taken_in = upsert.table.progress().get("batch", -1)
+            if batch_id < taken_in:
+                raise RuntimeError(f"{upsert.table.folder.path} is ahead of the checkpoint")
+            if batch_id > taken_in:
                 upsert.table.upsert(upsert.changes(batch), upsert.keys, {"batch": batch_id})
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)

@@ -10,6 +10,7 @@ from riskglass import cli
 from riskglass.jobs import publishing, review
 from riskglass.jobs.loading import load_extracts
 from riskglass.jobs.modelling import run_workflow
+from riskglass.jobs.stability import compare_refits
 from riskglass.plans import attribution, curves, evaluation, fitting, preparation, scoring
 from riskglass.plans.attribution_sql import CONTRIBUTIONS_BACKFILL
 from riskglass.plans.preparation_sql import READ_CSV
@@ -185,7 +186,7 @@ def test_review_writes_every_section_and_reports_the_same_figures(spark, small,
 
 
 def test_explanations_of_refitted_models_differ_but_resemble(small):
-    found = review.explanation_stability(
+    found = compare_refits(
         small.training_rows, small.accounts, PREDICTORS, resamples=2, recipe=Recipe(max_trees=8)
     ).collect()
     assert sorted(row.resample for row in found) == [1, 2]
@@ -202,3 +203,17 @@ def test_command_line_lists_and_runs_queries(spark, odd_dir, output, capsys):
     cli.main(["run", "turn_down_notices", "--data", odd_dir, "--output", output.path])
     assert "n_reasons" in capsys.readouterr().out
     assert output.names() == ["notices", "turn_down_notices"]
+
+
+def test_command_line_scores_files_with_saved_models(spark, odd, odd_dir, tmp_path, output, capsys):
+    inbox = books.write_csv_files(tmp_path / "in", rows_of(odd.table("credit_csv")))
+    saved = [
+        f"{name}={Table(output / name).write(model.to_table(spark)).folder.path}"
+        for name, model in odd.models.items()
+    ]
+    printed = []
+    for folder, models in ("stored", odd.models), ("saved", saved):
+        places = ["--data", odd_dir, "--inbox", inbox, "--output", (output / folder).path]
+        cli.main(["watch", *places, "--show", "1000", "--models", *models])
+        printed.append(sorted(capsys.readouterr().out.splitlines()))
+    assert printed[0] == printed[1] and len(printed[0]) > 300
