@@ -13,6 +13,8 @@ CUTOFF = 0.5
 LEAST_PROBABILITY = 1e-15
 # Differences this small are rounding noise: they make no reason, reversal or order.
 NOISE = 1e-12
+# All the months that have a four-digit year.
+MAX_MONTHS = 12 * 10_000
 
 
 def _column(value: Column | str) -> Column:

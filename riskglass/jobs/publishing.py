@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import month_of
+from riskglass.functions.columns import MAX_MONTHS, month_of
 from riskglass.models.base import Model
 from riskglass.operators.records import once_each
 from riskglass.operators.scoring import score, score_side_by_side, with_prediction
@@ -16,8 +16,6 @@ from riskglass.sources.folders import Folder, WorkingTable, checkpoint
 from riskglass.sources.small import collect_small
 from riskglass.sources.tables import DividedTable, Table
 
-MAX_MONTHS = 12 * 10_000
-
 
 def publish_scores(
     requests: DataFrame, models: Mapping[str, Model], output: Folder, view: str = "published_scores"

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.models.base import Model
-from riskglass.operators.grids import Grid, at_point
+from riskglass.operators.grids import Grid
 from riskglass.operators.histograms import edges_passed, with_codes
-from riskglass.operators.scoring import score_each
+from riskglass.operators.scoring import per_model
 from riskglass.predictors import names, numeric
 from riskglass.sources.small import local_table
 
@@ -29,20 +29,23 @@ def accumulated_local_effects(
     ``n`` counts the records in the step that ends at the point, and ``local_effect`` is their mean
     change of p1 along it. ``effect`` adds up the steps, and averages to 0 over the records.
     """
-    predictors = numeric(grid.predictors)
-    steps = {p.name: edges_passed(p, grid.values(p.name)[1:-1]) + " + 1" for p in predictors}
-    ends = (
-        with_codes(records, predictors, steps)
-        .selectExpr("*", "posexplode_outer(_codes) AS (place, step)")
-        .selectExpr("*", f"{sql.array(names(predictors), 'string')}[place] AS feature")
-        .selectExpr("*", "stack(2, step - 1, -1, step, 1) AS (grid_pos, side)")
-        .join(grid.join_side, ["feature", "grid_pos"])
-    )
-    n = F.count_if(F.col("side") == 1)
+    predictors, spans = numeric(grid.predictors), grid.spans()
+    settings, _ = grid.settings(models.values())
+    # A record's step goes by the position of its upper point. A lone point makes no step.
+    steps = {
+        p.name: f"{edges_passed(p, grid.values(p.name)[1:-1])} + 1" if spans[p.name][1:] else "NULL"
+        for p in predictors
+    }
+    upper = f"{sql.array((spans[p.name].start for p in predictors), 'int')}[place] + grid_pos"
+    coded = with_codes(records, predictors, steps)
     local = (
-        score_each(at_point(ends, predictors), models)
-        .groupBy("model", "feature", F.col("step").alias("grid_pos"))
-        .agg(n.alias("n"), F.try_divide(F.expr("sum(side * p1)"), n).alias("local_effect"))
+        per_model(coded, models, "p1", lambda model: model.responses(settings))
+        .selectExpr("model", "p1", "posexplode(CAST(_codes AS array<int>)) AS (place, grid_pos)")
+        .dropna(subset="grid_pos")
+        .groupBy("model", "place", "grid_pos")
+        .agg(F.count("*").alias("n"), F.expr(f"avg(p1[{upper}] - p1[{upper} - 1]) AS local_effect"))
+        .withColumn("feature", F.get(F.lit(names(predictors)), "place"))
+        .drop("place")
     )
     points = [
         (model, p.name, grid_pos, float(value))

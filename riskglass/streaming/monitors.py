@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import is_declined, log_loss, month_of, squared
+from riskglass.functions.columns import MAX_MONTHS, is_declined, log_loss, month_of, squared
 from riskglass.models.base import Model
 from riskglass.models.rules import Rules
 from riskglass.models.trees import TreeModel
@@ -14,6 +14,7 @@ from riskglass.operators.records import decided_reports, once_each, union_all
 from riskglass.operators.scoring import score
 from riskglass.predictors import Value
 from riskglass.sources.folders import Folder, checkpoint
+from riskglass.sources.small import collect_small
 from riskglass.sources.tables import Table
 from riskglass.streaming.sinks import StreamJob, Upsert, upserting
 
@@ -105,9 +106,10 @@ def outcome_metrics(
 
     def revised_months(batch: DataFrame) -> DataFrame:
         declined, defaulted = is_declined(), F.col("label") == 1
+        months = collect_small(batch.select("month").distinct(), MAX_MONTHS, "months")
         return (
             matched.read()
-            .join(batch.select("month").distinct(), "month", "left_semi")
+            .where(F.col("month").isin([row.month for row in months]))
             .groupBy("month")
             .agg(
                 F.count("*").alias("n"),

@@ -14,7 +14,7 @@ from riskglass.models.logistic import LogisticModel
 from riskglass.models.lookup import MAX_DEPTH, Lookup
 from riskglass.models.nodes import Leaf, Question, Split
 from riskglass.models.trees import TreeModel
-from riskglass.operators.reasons import largest, ranked
+from riskglass.operators.reasons import largest, reasons
 from riskglass.operators.shapley import contribution_table, explain, interaction_summary
 from riskglass.plans import attribution
 from riskglass.predictors import UnusableTable, names, require_predictors, select_predictors
@@ -122,8 +122,8 @@ def test_contributions_that_do_not_add_up_fail_the_job(odd):
 def test_contributions_within_rounding_noise_rank_by_name(spark):
     values, features = F.lit([0.5 + 5e-13, 0.5, -1.0, 0.5 - 1e-9, 1e-13]), list("zbmac")
     found = spark.range(1).select(
-        ranked(values, features, 1e-12)["feature"],
-        ranked(values, features, 1e-12, signed=False)["feature"],
+        reasons(values, features, count=9)["feature"],
+        reasons(values, features, count=9, signed=False)["feature"],
         largest(values, features)["feature"],
     )
     assert tuple(found.first()) == (list("bza"), list("mbza"), "b")
