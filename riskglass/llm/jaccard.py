@@ -6,13 +6,16 @@ bound: at similarity t, a row of n entries must share at least t * n of them wit
 
 1. Equal rows are merged, so copies cost no more than their original.
 2. One block of columns is counted. A row with too many entries that are its alone is finished.
-3. The other rows are cut into tiles of bounded size, with likely partners side by side.
-4. Two tiles are multiplied only if they meet in a column among their rows' rarest, and hold rows
-   of comparable size. Any linked pair does both.
+3. The other rows lose the columns that are theirs alone. Those that are then equal, such as pages
+   that differ in a timestamp, are twins, and one stands in for all.
+4. Rows are cut into tiles of bounded size, with likely partners side by side. A row takes part in
+   the product with a tile only if it meets that tile in one of its rarest columns, among rows of
+   comparable size. Both rows of any linked pair do.
 5. Each product leaves as one row per document, never as pairs, and the components are merged.
 
-No link is lost. A group of near copies is spread over as many tasks as it needs, though counting
-all its links takes time in proportion to their number. Shingles are compared by 64-bit hashes.
+No link is lost. Near copies that all differ in other places are spread over as many tasks as they
+need, though counting their links takes time in proportion to the number of links. Shingles are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -92,21 +95,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members, sets, contenders = _screen(docs, similarity, scratch)
         wanted = attach(texts(docs), contenders, "inner").dropDuplicates(["node"])
         whole = scratch.keep(_incidence(wanted.select("node", "copies", "text"), similarity))
-        tiles = _tiles(_shared_entries(whole, similarity, scratch), similarity, scratch)
-        products = scratch.keep(_multiply(tiles, _meeting_tiles(tiles, similarity, scratch), similarity))
-        roots = connected_components(products.where("parent < node"), scratch)
-        links = products.groupBy("node").agg(F.sum("links").alias("links"))
-        placed = scratch.keep(
-            sets.join(roots, "node", "left")
-            .join(links, "node", "left")
-            .selectExpr(
-                "signature",
-                "first_id",
-                "coalesce(root, node) AS root",
-                "zeroifnull(links) + copies - 1 AS n_links",
-            )
-            .where("n_links > 0")
-        )
+        rows, twins = _merge_twins(_shared_entries(whole, similarity, scratch), similarity, scratch)
+        blocks = _blocks(_tiles(rows, similarity, scratch), similarity, scratch)
+        placed = _place(sets, twins, scratch.keep(_multiply(blocks, similarity)), scratch)
         names = scratch.keep(placed.groupBy("root").agg(F.min("first_id").alias("component_id")))
         found = members.join(placed.join(names, "root"), "signature", "left").selectExpr(
             *KEY,
@@ -199,7 +190,36 @@ def _shared_entries(rows: DataFrame, similarity: Similarity, scratch: Scratch) -
             prefix["shingle"].alias("prefix"),
             F.array_min(prefix["leader"]).alias("cluster"),
         )
+        .withColumn("likeness", F.struct(F.xxhash64("shingles"), F.xxhash64("size", "shingles")))
+    )
+
+
+def _merge_twins(
+    rows: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """One row for each set of twins, and each twin's ``stand_in`` and its ``twin_links``.
+
+    Twins have the same links to all other rows, and are either all linked with each other or none.
+    """
+    above, below = similarity.ratio
+    shared = F.size("shingles").cast("long")
+    merged = scratch.keep(
+        rows.groupBy("likeness", "size")
+        .agg(
+            F.min("node").alias("node"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("twins"),
+            *[F.first(name).alias(name) for name in ("shingles", "prefix", "cluster")],
+        )
+        .withColumn("mutual", below * shared >= above * (2 * F.col("size") - shared))
+    )
+    several = merged.where("twins > 1").selectExpr(
+        "likeness", "node AS stand_in", "copies AS together", "mutual"
+    )
+    twins = rows.join(several, "likeness").selectExpr(
+        "node", "stand_in", "if(mutual, together - copies, 0) AS twin_links"
     )
+    return merged, twins
 
 
 def _tiles(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -210,28 +230,28 @@ def _tiles(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFra
     return scratch.keep(rows.join(parts, "cluster").withColumn("tile", tile).drop("parts"))
 
 
-def _meeting_tiles(tiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The blocks ``left`` by ``right`` of the product's upper triangle that can hold a link."""
+def _blocks(tiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each row once for every block, of tiles ``left`` by ``right``, where it can have a link."""
+    rarest = tiles.select("node", "tile", "size", F.explode("prefix").alias("shingle"))
     reach = scratch.keep(
-        tiles.select("tile", "size", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle", "tile")
-        .agg(
+        rarest.groupBy("shingle", F.col("tile").alias("other")).agg(
             F.count("*").alias("holders"),
-            F.max("size").alias("offers"),
-            similarity.least_overlap(F.min("size")).alias("needs"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
         )
     )
-    return (
-        reach.alias("a")
-        .join(reach.alias("b"), "shingle")
-        .where("a.tile < b.tile OR a.tile = b.tile AND a.holders > 1")
-        .where("a.offers >= b.needs AND b.offers >= a.needs")
-        .select(F.col("a.tile").alias("left"), F.col("b.tile").alias("right"))
+    meetings = (
+        rarest.join(reach, "shingle")
+        .where("tile != other OR holders > 1")
+        .where(F.col("largest") >= similarity.least_overlap("size"))
+        .where(F.col("size") >= similarity.least_overlap("smallest"))
+        .selectExpr("node", "least(tile, other) AS left", "greatest(tile, other) AS right")
         .distinct()
     )
+    return tiles.select("node", "tile", "size", "copies", "shingles").join(meetings, "node")
 
 
-def _multiply(tiles: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def _multiply(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """For each block's linked rows: their ``links`` in it, and the smallest node they reach."""
     above, below = similarity.ratio
 
@@ -250,10 +270,28 @@ def _multiply(tiles: DataFrame, blocks: DataFrame, similarity: Similarity) -> Da
         found = {"node": node, "parent": node[first_reachable(linked)], "links": links}
         return pa.table(found).filter(links > 0)
 
-    factors = F.explode(F.array_distinct(F.array("left", "right")))
-    return (
-        blocks.withColumn("tile", factors)
-        .join(tiles.select("tile", "node", "size", "copies", "shingles"), "tile")
-        .groupBy("left", "right")
-        .applyInArrow(multiply, "node bigint, parent bigint, links bigint")
+    schema = "node bigint, parent bigint, links bigint"
+    return blocks.groupBy("left", "right").applyInArrow(multiply, schema)
+
+
+def _place(sets: DataFrame, twins: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
+    """``n_links`` and the component's ``root`` for every set that has links."""
+    roots = connected_components(products.where("parent < node"), scratch)
+    outward = scratch.keep(
+        products.groupBy("node")
+        .agg(F.sum("links").alias("links"))
+        .join(roots, "node", "left")
+        .selectExpr("node AS stand_in", "links", "coalesce(root, node) AS root")
+    )
+    return scratch.keep(
+        sets.join(twins, "node", "left")
+        .withColumn("stand_in", F.coalesce("stand_in", "node"))
+        .join(outward, "stand_in", "left")
+        .selectExpr(
+            "signature",
+            "first_id",
+            "coalesce(root, if(twin_links > 0, stand_in, node)) AS root",
+            "zeroifnull(links) + zeroifnull(twin_links) + copies - 1 AS n_links",
+        )
+        .where("n_links > 0")
     )

@@ -51,8 +51,14 @@ def awkward_rows() -> list[tuple]:
     short = [(600, "Ab cd"), (601, "aB\tCD\n"), (602, "ab cd ef"), (603, "Éa"), (604, "éa")]
     odd_ids = [(-5, article), (None, article), (None, "alone"), (7, "twice"), (7, "twice"), (7, "no")]
     lengthy = [(700, long), (701, replaced(long, [9, 20_000])), (702, "so " * 5000), (703, "so " * 6)]
-    kinds = near_copies, drifting, with_footer, at_threshold, short, odd_ids, lengthy, WITHOUT_WORDS
-    return [row for kind in kinds for row in kind]
+    # Twins that link with each other, that link only through their base, and that do not link.
+    twins = [(850, prose(("base", 3), 20))] + [
+        (800 + 10 * own + n, f"{prose(('base', own), 20)} {prose((own, n), own)}")
+        for own in (1, 3, 4)
+        for n in (0, 0, 1, 2)
+    ]
+    kinds = near_copies, drifting, with_footer, at_threshold, short, odd_ids, lengthy, twins
+    return [row for kind in kinds for row in kind] + WITHOUT_WORDS
 
 
 @pytest.mark.parametrize(
