@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.sources.folders import WorkingTable
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, not 64, unless the session has a size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4MB")
 
 
 def store(rows: DataFrame) -> WorkingTable:
     """Write the rows, and free the shuffle files behind them, which nothing will read again."""
+    prefer_small_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")

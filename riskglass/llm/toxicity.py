@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskglass.llm.documents import compute_once, or_empty, pack, texts, unpack
 from riskglass.llm.hashing import distinct, text_chunks
 from riskglass.llm.linear import fit_sparse_logistic, sigmoid
-from riskglass.llm.scratch import Scratch, bounded_sample
+from riskglass.llm.scratch import Scratch, bounded_sample, prefer_small_batches
 
 GRAM_LENGTHS = (4, 5, 6)
 HASH_BITS = 22
@@ -112,6 +112,7 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batch: pa.Array) -> pa.Array:
         return pa.array(model.scores(batch))
 
+    prefer_small_batches(docs.sparkSession)
     return compute_once(pack(docs), score=score(or_empty("row.text")))
 
 
