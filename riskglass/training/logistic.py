@@ -83,10 +83,14 @@ class Design:
 def fit_logistic(
     rows: DataFrame, predictors: Sequence[Predictor], penalty: float = 0.0
 ) -> LogisticModel:
-    """Fit to labelled rows. The coefficients are on the predictors' own scale."""
-    design = Design(rows, predictors, drop_first=True)
+    """Fit to labelled rows. The coefficients are on the predictors' own scale, and 0 without rows.
+
+    Each predictor's first level is the baseline, unless a penalty draws all levels together.
+    """
+    design = Design(rows, predictors, drop_first=not penalty)
+    constant = Term(INTERCEPT, INTERCEPT, INTERCEPT, None, 0.0, 1.0)
     if not design.n:
-        raise ValueError("there are no labelled rows to fit")
+        return LogisticModel([constant, *design.terms], predictors)
     fitted = _solve(design.vectors(), penalty, tolerance=1e-7)
     coefficients = (fitted.coefficients.toArray() * design.scales).tolist()
     terms = [term._replace(coefficient=value) for term, value in zip(design.terms, coefficients)]
@@ -94,8 +98,7 @@ def fit_logistic(
     if not design.has_both_classes:
         intercept = min(max(intercept, -INTERCEPT_LIMIT), INTERCEPT_LIMIT)
     intercept -= sum(term.coefficient * term.term_mean for term in terms if term.kind == "numeric")
-    constant = Term(INTERCEPT, INTERCEPT, INTERCEPT, None, intercept, 1.0)
-    return LogisticModel([constant, *terms], predictors)
+    return LogisticModel([constant._replace(coefficient=intercept), *terms], predictors)
 
 
 def ridge_path(

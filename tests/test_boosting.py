@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from riskglass.jobs.saving import continue_training
 from riskglass.models.nodes import Leaf, Split, splits, walk
 from riskglass.models.trees import TreeModel
+from riskglass.operators.curves import partial_dependence
+from riskglass.operators.grids import Grid
 from riskglass.operators.importance import model_importance
+from riskglass.operators.metrics import binary_metrics
+from riskglass.operators.records import with_split
+from riskglass.operators.scoring import score
 from riskglass.plans import fitting
-from riskglass.sources.book import PREDICTORS
+from riskglass.sources.book import PREDICTOR, PREDICTORS
 from riskglass.sources.folders import shared_folder
 from riskglass.sources.tables import Table
 from riskglass.training.boosting import (
@@ -69,6 +74,13 @@ def test_recent_payments_lead_the_ranking(spark, trained):
     assert ranks["pay_0"] == 1 and max(ranks["pay_2"], ranks["pay_3"]) <= 5
 
 
+def test_curves_of_common_statuses_are_near_the_stored_ones(medium, trained):
+    grid = Grid.given(medium.spark, {PREDICTOR["pay_0"]: [-2, -1, 0, 1, 2]})
+    curves = partial_dependence(medium.accounts, {"new": trained, "stored": medium.gbm}, grid)
+    gaps = curves.groupBy("grid_pos").agg(F.expr("max(mean_response) - min(mean_response)"))
+    assert max(gap for _, gap in gaps.collect()) < 0.1
+
+
 def test_first_tree_holds_newton_steps_and_true_gains(odd):
     recipe = replace(QUICK, max_trees=1, row_rate=1.0, column_rate=1.0)
     [tree] = fit_boosted(odd.training_rows, PREDICTORS, recipe).trees
@@ -123,11 +135,30 @@ def test_copies_of_one_row_are_sampled_like_separate_rows(small):
     assert covers == pytest.approx([0.9 * rows.count()] * 12, rel=0.03)
 
 
-def test_one_class_gives_lone_leaves_and_no_rows_an_error(odd):
+def test_one_class_gives_lone_leaves(odd):
     model = fit_boosted(odd.training_rows.withColumn("label", F.lit(0)), PREDICTORS, QUICK)
     assert all(isinstance(tree, Leaf) and -20 < tree.prediction < 0 for tree in model.trees)
-    with pytest.raises(ValueError, match="no labelled rows"):
-        fit_boosted(odd.training_rows.limit(0), PREDICTORS, QUICK)
+
+
+@pytest.mark.parametrize("branches", [250, 1000, 20_000])
+def test_every_branch_is_told_apart(spark, many_partitions, monkeypatch, branches):
+    monkeypatch.setattr("riskglass.training.blocks.FAN_IN_BYTES", 2**21)
+    accounts = spark.range(20 * branches).selectExpr(
+        "id",
+        "double(id) AS limit_bal",
+        f"'office ' || id % {branches} AS branch",
+        "int(pmod(xxhash64(branch), 2)) AS label",
+    )
+    rows = with_split(accounts)
+    model = fit_boosted(rows, [PREDICTOR["limit_bal"], PREDICTOR["branch"]], QUICK)
+    held_out = score(rows.where("split_name = 'valid'"), model)
+    assert binary_metrics(held_out).first().auc > 0.9999
+
+
+def test_the_recipe_sets_how_finely_numbers_are_split(small):
+    recipe = replace(QUICK, ordered_bins=3)
+    model = fit_boosted(small.training_rows, [PREDICTOR["bill_amt1"]], recipe)
+    assert 1 <= len({question.threshold for question in model.questions}) <= 3
 
 
 @pytest.mark.parametrize(
@@ -178,7 +209,9 @@ def test_depth_search_marks_the_lowest_loss(spark, small, small_dir):
     found = fitting.gbm_depth_search(spark, small_dir).collect()
     assert [row.max_depth for row in found] == [2, 4, 6]
     assert [row for row in found if row.is_best] == [min(found, key=lambda row: row.valid_logloss)]
+    stored = brute_force.log_losses(*margins_and_labels(small.validation_rows, small.gbm)).mean()
     for row in found:
+        assert 0.9 <= row.valid_logloss / stored <= 1.25
         assert row.n_valid == small.validation_rows.count()
         assert row.n_fit + row.n_valid == small.training_rows.count()
         assert 1 <= row.trees <= 30 and row.valid_auc > 0.75
