@@ -6,17 +6,17 @@ import itertools
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.functions.columns import NOISE, squared
 from riskglass.models.base import Model
-from riskglass.operators.curves import mean_responses
+from riskglass.operators.curves import mean_responses, scorer_curves
 from riskglass.operators.grids import POINT_COLUMNS, Grid
 from riskglass.operators.quantiles import exact_quantiles
 from riskglass.operators.scoring import per_model
-from riskglass.sources.folders import checkpoint
+from riskglass.sources.folders import WorkingTable, checkpoint
 from riskglass.sources.small import local_table
 
 
@@ -26,18 +26,25 @@ def divergence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
     ``mean_gap`` is its mean distance, and ``divergence`` the standard deviation of that distance,
     which is 0 for a parallel curve.
     """
+    stops = grid.stops([model])
+    ends = itertools.accumulate(map(len, stops.values()))
     curves = sql.rows(
-        {"feature": sql.literal(feature), "start": str(span.start), "size": str(len(span))}
-        for feature, span in grid.spans().items()
+        {
+            "feature": sql.literal(feature),
+            "start": str(end - len(own)),
+            "shares": sql.array(_shares([stop.points for stop in own]), "double"),
+        }
+        for (feature, own), end in zip(stops.items(), ends)
     )
-    settings, _ = grid.settings([model])
+    settings = [stop.setting for own in stops.values() for stop in own]
     means = mean_responses(records, {"model": model}, settings).select("setting", "mean_response")
     average = F.expr(sql.array((mean for _, mean in sorted(means.collect())), "double"))
     gaps = F.zip_with(model.responses(settings), average, lambda p1, mean: p1 - mean)
-    size = F.col("size")
+    size = F.size("shares")
 
     def mean_of(values: str, term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value)) / size
+        weighted = F.zip_with(values, "shares", lambda value, share: term(value) * share)
+        return F.aggregate(weighted, F.lit(0.0), lambda total, value: total + value)
 
     departures = F.zip_with("gaps", F.array_repeat("mean_gap", size), lambda a, b: F.abs(a - b))
     return (
@@ -64,23 +71,24 @@ def monotonicity(
 
     Predictors without a sign, and the points for missing values, are left out.
     """
-    settings, expected, steps = [], [], []
-    for name in (predictor.name for predictor in grid.predictors if signs.get(predictor.name)):
-        points = [(pos, value) for pos, value in enumerate(grid.values(name)) if value is not None]
-        for no, ((_, low), (grid_pos, high)) in enumerate(itertools.pairwise(points), start=1):
-            steps.append((len(settings) + no, name, grid_pos, float(low), float(high)))
-        settings += [{name: value} for _, value in points]
-        expected += [signs[name]] * len(points)
-    schema = "upper int, feature string, grid_pos int, from_value double, to_value double"
-    described = local_table(records.sparkSession, steps, schema)
-    uppers = sql.array((upper for upper, *_ in steps), "int")
-    sign = F.get(F.expr(sql.array(expected, "int")), "upper")
+    settings, points = grid.settings(models.values())
+    value = "coalesce(num_value, try_cast(cat_value AS double)) AS to_value"
+    signed = points.where(F.col("feature").isin([name for name in signs if signs[name]]))
+    ends = signed.selectExpr("feature", "grid_pos", value, "setting AS upper").dropna()
+    starts = ends.withColumn("grid_pos", F.col("grid_pos") + 1)
+    place = ["feature", "grid_pos"]
+    steps = starts.toDF(*place, "from_value", "lower").join(ends, place)
+    # Only unknown levels share a setting, so there are at most two such moves per setting.
+    moves = sorted(steps.select("lower", "upper", "feature").distinct().collect())
+    used = {no: at for at, no in enumerate(sorted({no for move in moves for no in move[:2]}))}
+    lowers, uppers = (sql.array((used[move[end]] for move in moves), "int") for end in (0, 1))
+    sign = F.get(F.expr(sql.array((signs[move.feature] for move in moves), "int")), "move")
     reversal = F.col("change") * sign < -NOISE
     measured = (
-        per_model(records, models, "p1", lambda model: model.responses(settings))
-        .selectExpr("model", "p1", f"explode({uppers}) AS upper")
-        .selectExpr("model", "upper", "p1[upper] - p1[upper - 1] AS change")
-        .groupBy("model", "upper")
+        per_model(records, models, "p1", lambda m: m.responses([settings[no] for no in used]))
+        .selectExpr("model", "p1", f"posexplode({uppers}) AS (move, at)")
+        .selectExpr("model", "move", f"p1[at] - p1[{lowers}[move]] AS change")
+        .groupBy("model", "move")
         .agg(
             F.count("*").alias("n"),
             F.count_if(reversal).alias("reversals"),
@@ -89,7 +97,49 @@ def monotonicity(
         )
         .withColumn("pdp_reversed", F.col("mean_change") * sign < -NOISE)
     )
-    return described.join(measured, "upper").selectExpr("model", "* EXCEPT (model, upper)")
+    numbered = [(no, *move[:2]) for no, move in enumerate(moves)]
+    named = local_table(records.sparkSession, numbered, "move int, lower int, upper int")
+    return steps.join(named.join(measured, "move"), ["lower", "upper"]).select(
+        "model", *place, "from_value", "to_value", *measured.columns[2:]
+    )
+
+
+def audit_curves(
+    records: DataFrame,
+    scorer: Callable[[DataFrame], DataFrame],
+    grid: Grid,
+    signs: Mapping[str, int],
+) -> DataFrame:
+    """Divergence and reversals of each record's curves, for any function that adds ``p1``.
+
+    One row per record and predictor with a sign; the points for missing values are left out.
+    ``hidden_reversals`` are those at steps where the average curve goes the expected way.
+    """
+    named, expected = F.expr(sql.array(signs, "string")), F.expr(sql.array(signs.values(), "int"))
+    sign, point = F.map_from_arrays(named, expected)[F.col("feature")], ["feature", "grid_pos"]
+    curves = WorkingTable(
+        scorer_curves(records, scorer, grid)
+        .where(sign != 0)
+        .dropna("all", subset=["num_value", "cat_value"])
+        .select("id", *point, "response")
+    ).rows
+    average = checkpoint(curves.groupBy(*point).agg(F.avg("response").alias("mean")))
+    along = Window.partitionBy("id", "feature").orderBy("grid_pos")
+    falls = {f"{c}_fall": (F.lag(c).over(along) - F.col(c)) * sign for c in ("response", "mean")}
+    gap, reversal = F.col("response") - F.col("mean"), F.col("response_fall") > NOISE
+    hidden = reversal & (F.col("mean_fall") <= NOISE)
+    return (
+        grid.fan_out(curves, average, point)
+        .withColumns(falls)
+        .groupBy("id", "feature")
+        .agg(
+            F.avg(gap).alias("mean_gap"),
+            F.stddev_pop(gap).alias("divergence"),
+            F.count_if(reversal).cast("int").alias("reversals"),
+            F.count_if(hidden).cast("int").alias("hidden_reversals"),
+            F.max(F.when(reversal, F.col("response_fall")).otherwise(0.0)).alias("worst_reversal"),
+        )
+    )
 
 
 def ice_bands(
@@ -113,3 +163,8 @@ def ice_bands(
     means = rises.groupBy(F.col("series").alias("setting")).agg(F.avg("value").alias("mean_rise"))
     banded = means.join(bands, "setting").join(points, "setting")
     return banded.select(*POINT_COLUMNS, "mean_rise", *band_columns)
+
+
+def _shares(counts: Sequence[int]) -> list[float]:
+    total = sum(counts)
+    return [count / total for count in counts]

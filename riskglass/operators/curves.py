@@ -67,7 +67,8 @@ def partial_dependence(records: DataFrame, models: Mapping[str, Model], grid: Gr
     """Each model's mean prediction with one predictor set to each of its grid points."""
     settings, points = grid.settings(models.values())
     responses = mean_responses(records, models, settings)
-    return responses.join(points, "setting").select("model", *POINT_COLUMNS, *RESPONSE_COLUMNS)
+    curves = grid.fan_out(responses, points, ["setting"])
+    return curves.select("model", *POINT_COLUMNS, *RESPONSE_COLUMNS)
 
 
 def sufficient_sample(
@@ -89,12 +90,11 @@ def ice_curves(
 ) -> DataFrame:
     """Each record's ``response`` per model and grid point. Works on streams too."""
     settings, points = grid.settings(models.values())
-    return (
-        per_model(records, models, "curve", lambda model: model.responses(settings))
-        .select("model", *keep, F.posexplode_outer("curve").alias("setting", "response"))
-        .join(points, "setting")
-        .select("model", *keep, *POINT_COLUMNS, "response")
+    swept = per_model(records, models, "curve", lambda model: model.responses(settings)).select(
+        "model", *keep, F.posexplode_outer("curve").alias("setting", "response")
     )
+    curves = grid.fan_out(swept, points, ["setting"])
+    return curves.select("model", *keep, *POINT_COLUMNS, "response")
 
 
 def scorer_curves(
@@ -131,33 +131,31 @@ def two_way_dependence(records: DataFrame, model: Model, grid: Grid) -> DataFram
 
     ``interaction`` is the part of the mean margin that the two single curves do not add up to.
     """
-    first, second = grid.predictors
-    pairs = [
-        (first_pos, second_pos, a, b)
-        for first_pos, a in enumerate(grid.values(first.name))
-        for second_pos, b in enumerate(grid.values(second.name))
-    ]
-    value_columns = (
-        f"{p.column_sql} {p.data_type if p.categorical else 'double'}" for p in grid.predictors
-    )
-    points = local_table(
+    pairs = list(itertools.product(*grid.stops([model]).values()))
+    described = local_table(
         records.sparkSession,
-        [(setting, *pair) for setting, pair in enumerate(pairs)],
-        f"setting int, first_pos int, second_pos int, {', '.join(value_columns)}",
+        [(no, a.number, b.number, a.points * b.points) for no, (a, b) in enumerate(pairs)],
+        "setting int, first int, second int, weight bigint",
     )
-    settings = [{first.name: a, second.name: b} for *_, a, b in pairs]
-    surface = points.join(mean_responses(records, {"model": model}, settings), "setting")
+    settings = [{**a.setting, **b.setting} for a, b in pairs]
+    surface = described.join(mean_responses(records, {"model": model}, settings), "setting")
 
     def average_over(*same: str) -> Column:
-        return F.avg("mean_margin").over(Window.partitionBy("model", *same))
-
-    additive = average_over("first_pos") + average_over("second_pos") - average_over()
-    return surface.repartition("model").select(
-        *points.columns[1:],
-        "mean_response",
-        "mean_margin",
-        (F.col("mean_margin") - additive).alias("interaction"),
-    )
+        group, weight = Window.partitionBy("model", *same), F.col("weight")
+        return F.sum(weight * F.col("mean_margin")).over(group) / F.sum(weight).over(group)
+
+    additive = average_over("first") + average_over("second") - average_over()
+    interaction = F.col("mean_margin") - additive
+    surface = surface.repartition("model").withColumn("interaction", interaction)
+    _, points = grid.settings([model])
+    for side, p in zip(("first", "second"), grid.predictors, strict=True):
+        value = f"CAST(cat_value AS {p.data_type})" if p.categorical else "num_value"
+        axis = points.where(F.col("feature") == p.name).selectExpr(
+            f"setting AS {side}", f"grid_pos AS {side}_pos", f"{value} AS {p.column_sql}"
+        )
+        surface = grid.fan_out(surface, axis, [side])
+    places = "first_pos", "second_pos", *(p.column_sql for p in grid.predictors)
+    return surface.select(*places, "mean_response", "mean_margin", "interaction")
 
 
 class _Moments:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,27 @@ from pyspark.sql import functions as F
 from riskglass.functions import sql
 from riskglass.models.base import Model, Setting
 from riskglass.operators.histograms import edges_passed, histograms, with_codes
+from riskglass.operators.joins import measures_small
 from riskglass.operators.levels import level_counts, ordered_levels
 from riskglass.operators.quantiles import deciles
 from riskglass.predictors import Predictor, Value, categorical, numeric
 from riskglass.session import concurrently
-from riskglass.sources.small import TooLarge, collect_if_small, local_table
+from riskglass.sources.folders import checkpoint
+from riskglass.sources.small import collect_if_small, local_table
 
-# Up to this many levels are fetched and broadcast. More stay in a distributed table.
+# A predictor with more levels keeps them in a distributed table. That changes no result.
 MAX_LISTED_LEVELS = 1000
 POINT_COLUMNS = ("feature", "grid_pos", "num_value", "cat_value")
 
 
+class Stop(NamedTuple):
+    """A setting of a sweep, with its number and how many of the grid's points it stands for."""
+
+    number: int
+    setting: Setting
+    points: int
+
+
 @dataclass(frozen=True)
 class Grid:
     """The values of some predictors, in sweeping order.
@@ -61,37 +72,53 @@ class Grid:
             records.sparkSession, [partial(deciles, records, numeric(predictors)), few_levels]
         )
         values = {p: sorted(set(found[p.name])) for p in numeric(predictors)}
+        wide = []
         if levels is None:
-            numbers = cls.given(records.sparkSession, values)
-            many = ordered_levels(records, predictors).drop("n")
-            points = numbers.points.unionByName(many, allowMissingColumns=True)
-            return cls(tuple(predictors), points, numbers.listed)
+            every = checkpoint(ordered_levels(records, predictors).drop("n"))
+            beyond = every.where(F.col("grid_pos") == MAX_LISTED_LEVELS)
+            wide = [row.feature for row in beyond.collect()]
+            levels = every.where(~F.col("feature").isin(wide)).collect()
         for p in categorical(predictors):
             own = p.in_level_order(row.cat_value for row in levels if row.feature == p.name)
             values[p] = [p.value_of(level) for level in own]
-        return cls.given(records.sparkSession, {p: values[p] for p in predictors})
+        narrow = {p: values[p] for p in predictors if p.name not in wide}
+        grid = cls.given(records.sparkSession, narrow)
+        if not wide:
+            return grid
+        points = grid.points.unionByName(every.where(F.col("feature").isin(wide)), True)
+        return cls(tuple(predictors), points, grid.listed)
 
     @property
-    def is_small(self) -> bool:
+    def is_listed(self) -> bool:
         return len(self.listed) == len(self.predictors)
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The points, to be joined to records: broadcast if they are few, shuffled otherwise."""
-        return F.broadcast(self.points) if self.is_small else self.points
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.is_listed or measures_small(self.points)
 
     def values(self, feature: str) -> Sequence[Value]:
-        """One predictor's values in grid order, for work that holds a whole curve in each row."""
-        if feature not in self.listed:
-            raise TooLarge(f"more than {MAX_LISTED_LEVELS:,} levels in a grid with {feature}")
+        """The values of a numeric or otherwise listed predictor, in grid order."""
         return self.listed[feature]
 
     def spans(self) -> dict[str, range]:
-        """The numbers of each predictor's settings, if every point has one of its own."""
+        """In a listed grid, as any of numbers is, the numbers of each predictor's settings."""
         sizes = {p.name: len(self.values(p.name)) for p in self.predictors}
         ends = itertools.accumulate(sizes.values())
         return {name: range(end - size, end) for (name, size), end in zip(sizes.items(), ends)}
 
+    def fan_out(self, rows: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join rows to a table of this grid's points, although few keys hold all the rows.
+
+        The points are broadcast if they measure small. Otherwise the rows are dealt into lanes, and
+        each lane gets a copy of the points.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(points), list(on))
+        lanes = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
+        copied = points.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+        return dealt.join(copied, [*on, "_lane"]).drop("_lane")
+
     def settings(self, models: Collection[Model]) -> tuple[list[Setting], DataFrame]:
         """What to sweep the models over, and the points with the number of their ``setting``.
 
@@ -99,32 +126,48 @@ class Grid:
         own: all others score exactly like a missing value.
         """
         settings: list[Setting] = []
-        places = []
+        places, known = [], []
         for predictor in self.predictors:
-            name, values, place = predictor.name, self.listed.get(predictor.name), "grid_pos"
+            name, values, first = predictor.name, self.listed.get(predictor.name), len(settings)
+            place = f"{first} + grid_pos"
             if values is None:
-                known = sorted({level for model in models for level in model.levels(name)})
-                values = [None, *map(predictor.value_of, known)]
-                place = f"zeroifnull(array_position({sql.array(known, 'string')}, cat_value))"
-            places.append(f"WHEN {sql.literal(name)} THEN {len(settings)} + {place}")
+                levels = sorted({level for model in models for level in model.levels(name)})
+                known += [(name, level, no) for no, level in enumerate(levels, start=first + 1)]
+                values = [None, *map(predictor.value_of, levels)]
+                place = f"coalesce(setting, {first})"
+            places.append(f"WHEN {sql.literal(name)} THEN {place}")
             settings += [{name: value} for value in values]
-        setting = F.expr(f"int(CASE feature {' '.join(places)} END)")
-        return settings, self.join_side.withColumn("setting", setting)
+        points = self.points
+        if not self.is_listed:
+            schema = "feature string, cat_value string, setting int"
+            numbered = local_table(points.sparkSession, known, schema)
+            points = points.join(numbered, ["feature", "cat_value"], "left")
+        setting = f"CASE feature {' '.join(places)} END" if places else "NULL"
+        return settings, points.selectExpr(*POINT_COLUMNS, f"int({setting}) AS setting")
+
+    def stops(self, models: Collection[Model]) -> dict[str, list[Stop]]:
+        """Per predictor, those of ``settings`` that a point has. The models bound their number."""
+        settings, points = self.settings(models)
+        counts = dict.fromkeys(range(len(settings)), 1)
+        if not self.is_listed:
+            counts = dict(sorted(points.groupBy("setting").count().collect()))
+        used = [Stop(number, settings[number], count) for number, count in counts.items()]
+        return {p.name: [stop for stop in used if p.name in stop.setting] for p in self.predictors}
 
 
 def what_if_copies(records: DataFrame, grid: Grid) -> DataFrame:
     """A copy of each record for each grid point, with that point's value put in."""
-    if grid.is_small:
+    if grid.is_listed:
         sizes = {feature: len(values) for feature, values in grid.listed.items()}
     else:
         sizes = dict(grid.points.groupBy("feature").count().collect())
     curves = sql.rows({"feature": sql.literal(f), "_size": str(n)} for f, n in sizes.items())
-    copies = (
+    places = (
         records.selectExpr("*", curves)
         .where("_size > 0")
         .selectExpr("*", "explode(sequence(0, _size - 1)) AS grid_pos")
-        .join(grid.join_side, ["feature", "grid_pos"])
     )
+    copies = grid.fan_out(places, grid.points, ["feature", "grid_pos"])
     return at_point(copies, grid.predictors).select(*records.columns, *POINT_COLUMNS)
 
 

@@ -17,10 +17,15 @@ ROWS_PER_SALT = 250_000
 MAX_HOT_KEYS = 10_000
 
 
+def measures_small(table: DataFrame) -> bool:
+    """Whether a stored or checkpointed table may be broadcast."""
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored or checkpointed table, marked for broadcast only if it measures small."""
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if measures_small(table) else table
 
 
 def salted_join(

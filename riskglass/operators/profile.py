@@ -5,16 +5,16 @@ from __future__ import annotations
 import itertools
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskglass.functions import sql
-from riskglass.functions.columns import varies
 from riskglass.operators.grids import POINT_COLUMNS, Grid, point_histogram
 from riskglass.operators.histograms import edges_passed, histograms, with_codes
 from riskglass.operators.joins import look_up
 from riskglass.operators.levels import level_counts
+from riskglass.operators.moments import pairwise_correlations
 from riskglass.operators.ordered import running_totals
 from riskglass.operators.quantiles import deciles, numbers_of
 from riskglass.operators.records import append_rows
@@ -161,6 +161,35 @@ def with_support(
     )
 
 
+def column_summary(table: DataFrame) -> DataFrame:
+    """Each column's type, its numbers of non-null and of distinct values, and a number's mean."""
+    cells = sql.rows(
+        {
+            "place": str(place),
+            "text": sql.identifier(name) if kind == "string" else "string(NULL)",
+            "whole": f"bigint({sql.identifier(name) if kind.endswith('int') else 'NULL'})",
+            "number": f"double({'NULL' if kind == 'string' else sql.identifier(name)})",
+        }
+        for place, (name, kind) in enumerate(table.dtypes)
+    )
+    measured = (
+        table.selectExpr(cells)
+        .dropna("all", subset=["text", "number"])
+        .groupBy("place", "text", "whole", "number")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum("count").alias("n"),
+            F.count("*").alias("n_distinct"),
+            F.expr("sum(number * count) / sum(count) AS mean_value"),
+        )
+    )
+    columns = [(place, *column) for place, column in enumerate(table.dtypes)]
+    schema = "place int, column_name string, data_type string"
+    named = local_table(table.sparkSession, columns, schema)
+    return named.join(measured, "place", "left").drop("place").fillna(0, ["n", "n_distinct"])
+
+
 def correlations(records: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
     """Pearson and rank correlation of each pair of predictors, over rows that have both.
 
@@ -175,28 +204,21 @@ def correlations(records: DataFrame, predictors: Sequence[Predictor]) -> DataFra
     numbers = records.selectExpr(*[f"{p.number_sql} AS {p.column_sql}" for p in predictors])
     ranked = look_up(numbers, ranks, names(predictors), "_rank_")
     ordered = sorted(names(predictors))
-    pairs = itertools.combinations(range(len(ordered)), 2)
-    paired = (
-        ranked.select(
-            F.array(*ordered).alias("numbers"),
-            F.array(*[f"_rank_{name}" for name in ordered]).alias("ranks"),
+    pairs = list(itertools.combinations(ordered, 2))
+    of_ranks = [(f"_rank_{a}", f"_rank_{b}") for a, b in pairs]
+    is_plain = F.col("pair") < len(pairs)
+    measured = (
+        pairwise_correlations(ranked, pairs + of_ranks)
+        .groupBy((F.col("pair") % len(pairs)).alias("pair"))
+        .agg(
+            F.max("n").alias("n"),
+            F.max(F.when(is_plain, F.col("correlation"))).alias("pearson"),
+            F.max(F.when(~is_plain, F.col("correlation"))).alias("rank_correlation"),
         )
-        .selectExpr("*", sql.rows({"a": str(a), "b": str(b)} for a, b in pairs))
-        .selectExpr("a", "b", "numbers[a] x", "numbers[b] y", "ranks[a] rank_x", "ranks[b] rank_y")
-        .dropna(subset=["x", "y"])
-    )
-    measured = paired.groupBy("a", "b").agg(
-        F.count("*").alias("n"),
-        _correlation("x", "y").alias("pearson"),
-        _correlation("rank_x", "rank_y").alias("rank_correlation"),
     )
     named = local_table(
         records.sparkSession,
-        [(*a, *b) for a, b in itertools.combinations(enumerate(ordered), 2)],
-        "a int, feature_a string, b int, feature_b string",
+        [(no, *pair) for no, pair in enumerate(pairs)],
+        "pair bigint, feature_a string, feature_b string",
     )
-    return named.join(measured, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
-
-
-def _correlation(x: str, y: str) -> Column:
-    return F.when(varies(x) & varies(y), F.corr(x, y))
+    return named.join(measured, "pair", "left").drop("pair").fillna({"n": 0})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -18,11 +19,13 @@ from riskglass.models.trees import TreeModel
 from riskglass.operators.grids import Grid, point_histogram
 from riskglass.operators.records import SEED
 from riskglass.operators.scoring import per_model
+from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import local_table
 
 ADDITIVITY_TOLERANCE = 1e-9
 PREFIX = "contrib_"
 SWEEP_WIDTH = 200
+EVALUATIONS_PER_TASK = 2**28
 
 
 def explain(records: DataFrame, model: Model) -> DataFrame:
@@ -163,7 +166,9 @@ def blend_contributions(
     )
     ends = "element_at(sums, -1) AS blend_p", "element_at(sums, -2) AS base_p"
     # The work per record dwarfs a shuffle, so the records are first spread evenly.
-    tasks = records.sparkSession.sparkContext.defaultParallelism
+    records = checkpoint(records.select("id", *features))
+    needed = math.ceil(records.count() * len(settings) / EVALUATIONS_PER_TASK)
+    tasks = max(needed, records.sparkSession.sparkContext.defaultParallelism)
     return (
         records.repartition(tasks, "id")
         .withColumn("sums", array_column(estimate, features, "sampled_contributions"))

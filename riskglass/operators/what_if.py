@@ -129,7 +129,7 @@ def match_tickets(
 def answer_tickets(matched: DataFrame, model: Model, grid: Grid) -> DataFrame:
     """The asked record's curve over the asked predictor, for every ticket that can be answered."""
     asked = score(matched.where(F.col("cause").isNull()), model).withColumnRenamed("p1", "own_p1")
-    return at_point(asked.join(grid.join_side, "feature"), grid.predictors).select(
+    return at_point(grid.fan_out(asked, grid.points, ["feature"]), grid.predictors).select(
         *("ticket_id", "grid_pos", "id", "feature", "num_value", "cat_value"),
         model.p1().alias("response"),
         "own_p1",

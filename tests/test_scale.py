@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskglass.operators import curves, joins
+from riskglass.jobs.review import review_models
+from riskglass.operators import curves, joins, shapley
 from riskglass.operators.grids import Grid
 from riskglass.operators.ordered import SLICE, overlapping_slices, running_totals
 from riskglass.operators.quantiles import DECILES, exact_quantiles
 from riskglass.operators.scoring import score
+from riskglass.operators.what_if import answer_tickets, match_tickets
 from riskglass.plans import attribution, preparation, profiling, scoring
-from riskglass.plans.curves import ice_curves, ice_frame, ice_on_request, partial_dependence
+from riskglass.plans import curves as sweeps
 from riskglass.sources.book import PREDICTOR
 from riskglass.sources.small import local_table
+from riskglass.sources.tables import Table
 from tests.comparison import assert_same_rows, plan_of, run_sql, statement_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -95,13 +98,45 @@ def test_lookups_too_large_to_broadcast(spark, odd_dir, monkeypatch, query):
 
 @pytest.mark.parametrize(
     "query",
-    [partial_dependence, ice_curves, ice_frame, ice_on_request, attribution.shapley_dependence],
+    [
+        sweeps.partial_dependence,
+        sweeps.partial_dependence_two_way,
+        sweeps.ice_curves,
+        sweeps.ice_frame,
+        sweeps.ice_on_request,
+        sweeps.pdp_ice_divergence,
+        sweeps.monotonicity_check,
+        attribution.shapley_dependence,
+    ],
 )
-def test_grids_with_too_many_levels_to_fetch(spark, odd_dir, monkeypatch, query):
+def test_grids_too_large_to_fetch_or_broadcast(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr("riskglass.operators.grids.MAX_LISTED_LEVELS", 3)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(statement_of(query), odd_dir))
 
 
+def test_five_thousand_branches_are_reviewed_and_swept_in_many_tasks(odd, output, monkeypatch):
+    accounts = odd.accounts.where("id < 47").selectExpr(
+        "explode(sequence(100 * id, 100 * id + 99)) AS id", "* EXCEPT (id, branch)"
+    )
+    accounts = accounts.withColumn("branch", F.col("id").cast("string"))
+    review_models(accounts, odd.past_accounts, {"gbm": odd.gbm}, odd.expected_signs, output)
+    assert Table(output / "gbm/curves").read().where("feature = 'branch'").count() == 5000
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    grid = Grid.of(accounts, [PREDICTOR["pay_0"], PREDICTOR["branch"]])
+    tickets = odd.spark.range(40).selectExpr("id AS ticket_id", "7L AS id", "'branch' AS feature")
+    answers = answer_tickets(match_tickets(tickets, accounts, odd.gbm.predictors), odd.gbm, grid)
+    sizes = [row["count"] for row in answers.groupBy(F.spark_partition_id()).count().collect()]
+    assert list(grid.listed) == ["pay_0"] and sum(sizes) == 40 * 5000 > 2 * max(sizes)
+
+
+def test_sampled_contributions_take_more_tasks_for_more_work(odd, monkeypatch):
+    monkeypatch.setattr(shapley, "EVALUATIONS_PER_TASK", 16)
+    found = shapley.blend_contributions(odd.accounts, [odd.glm], orders=2)
+    assert found.rdd.getNumPartitions() > odd.accounts.count()
+
+
 def test_any_scorer_gets_the_same_curves_as_a_model(odd):
     grid = Grid.of(odd.accounts, [PREDICTOR["branch"], PREDICTOR["age"]])
     by_copies = curves.scorer_curves(odd.accounts, lambda rows: score(rows, odd.gbm), grid)
