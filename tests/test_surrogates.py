@@ -125,6 +125,15 @@ def test_depth_sweep_starts_with_the_best_split_and_never_falls(spark, odd, odd_
         assert upper.r2 <= lower.r2 <= 1 and upper.leaves <= lower.leaves <= 2**lower.max_depth
 
 
+@pytest.mark.parametrize("step", [0.1, 1e-9])
+def test_crowded_numbers_are_split_exactly(spark, many_partitions, step):
+    accounts = spark.range(400).selectExpr(
+        f"81980 + id * {step}D AS limit_bal", "if(id < 173, 0.3D, 0.2D) AS p1"
+    )
+    [row] = depth_sweep(accounts, PREDICTORS[:1], max_depth=1).collect()
+    assert (row.leaves, row.r2) == (2, 1.0)
+
+
 def test_a_constant_score_is_not_split(odd):
     found = depth_sweep(odd.accounts.withColumn("p1", F.lit(0.1)), PREDICTORS, max_depth=2)
     assert found.select("leaves", "rmse", "r2").distinct().collect() == [(1, 0.0, None)]
