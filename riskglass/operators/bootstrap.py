@@ -1,31 +1,38 @@
 """Bootstrap intervals for the AUC of two models and for their difference.
 
-Drawing n records with replacement is a multinomial draw over any partition of the records. So they
-are counted once by class and by their risk band under each model, and the resamples are drawn from
-those counts, at a cost that does not grow with n. Bands blur the AUC itself a little but hardly its
-variation, so each resample's deviation is added to the exact value.
+Each resample gives every record a Poisson weight from a hash, so both models see the same draw and
+a repeated task sees it again. Records are sorted once by each model's exact margin. A task counts
+the ordered pairs of its slice under all resamples, and one row per slice and resample is merged.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskglass.models.base import Model
-from riskglass.operators.metrics import cut_table, quality, risk_band
 from riskglass.operators.records import SEED
-from riskglass.sources.folders import checkpoint
 from riskglass.sources.small import local_table
 
-BANDS = 200
 DIFFERENCE = "difference"
-ESTIMATE_SCHEMA = "measure string, n bigint, estimate double"
-INTERVAL_SCHEMA = f"{ESTIMATE_SCHEMA}, std_error double, low double, high double"
+# A draw is one of 2 ** DRAW_BITS equally likely quantiles of its distribution.
+DRAW_BITS = 12
+# From so many equal records on, their summed weight is drawn from the normal distribution.
+MANY_COPIES = 32
+# A task weighs so many pairs of record and resample at a time.
+WEIGHTS_AT_ONCE = 2**17
+SLICE_SCHEMA = (
+    "model int, slice int, resample int, positives double, negatives double, pairs double"
+)
 
 
 def auc_intervals(
@@ -36,64 +43,102 @@ def auc_intervals(
     seed: int = SEED,
 ) -> DataFrame:
     """The exact AUC of two models on labelled records, and their difference, with intervals."""
-    spark = records.sparkSession
-    first, second = models
-    measures = [first, second, DIFFERENCE]
-    margins = checkpoint(records.select("label", *[m.margin().alias(n) for n, m in models.items()]))
-    stacked = margins.unpivot("label", [first, second], "model", "margin")
-    cuts = cut_table(stacked.withColumn("p1", F.lit(None).cast("double")), ["model"])
-    exact = {row.model: row for row in quality(cuts, ["model"]).collect()}
-    n = exact[first].n if exact else 0
-    if not exact or exact[first].auc is None:
-        return local_table(spark, [(name, n, *[None] * 4) for name in measures], INTERVAL_SCHEMA)
-
-    cells = _count_bands(margins, cuts, [first, second])
-    estimates = np.array([exact[first].auc, exact[second].auc])
-    correction = estimates - _banded_aucs(cells, cells[:, -1])
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                drawn = np.random.default_rng([seed, number]).multinomial(n, cells[:, -1] / n)
-                a, b = _banded_aucs(cells, drawn) + correction
-                yield pa.record_batch({"measure": measures, "value": [a, b, a - b]})
-
-    tail = (1 - confidence) / 2
+    first, second = models.values()
+    cells = (
+        records.select("label", first.margin().alias("a"), second.margin().alias("b"))
+        .groupBy("label", "a", "b")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("key", F.xxhash64(F.lit(seed), "label", "a", "b"))
+    )
+    # Half of each non-defaulter stands on either side of the defaulters that it ties with.
+    order = ["model", "margin", "side", "key"]
+    lined_up = (
+        cells.selectExpr("*", "posexplode(array(a, b)) AS (model, margin)")
+        .selectExpr("*", "explode(if(label = 1, array(0), array(-1, 1))) AS side")
+        .select(*order, "copies")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
+    slices = lined_up.mapInArrow(lambda batches: _count_pairs(batches, resamples), SLICE_SCHEMA)
+    is_drawn, tail = F.col("resample") > 0, (1 - confidence) / 2
+    drawn = F.when(is_drawn, F.col("value"))
     spread = (
-        spark.range(resamples)
-        .mapInArrow(resample, "measure string, value double")
-        .dropna()
-        .groupBy("measure")
+        _measures(slices)
+        .groupBy("place")
         .agg(
-            F.round(F.stddev_samp("value"), 12).alias("std_error"),
-            F.percentile("value", tail).alias("low"),
-            F.percentile("value", 1 - tail).alias("high"),
+            F.max(F.when(~is_drawn, F.col("n"))).cast("long").alias("n"),
+            F.max(F.when(~is_drawn, F.col("value"))).alias("estimate"),
+            F.round(F.stddev_samp(drawn), 12).alias("std_error"),
+            F.percentile(drawn, tail).alias("low"),
+            F.percentile(drawn, 1 - tail).alias("high"),
         )
     )
-    values = [*estimates, estimates[0] - estimates[1]]
-    rows = [(measure, n, value) for measure, value in zip(measures, values)]
-    return local_table(spark, rows, ESTIMATE_SCHEMA).join(spread, "measure")
-
-
-def _count_bands(margins: DataFrame, cuts: DataFrame, models: list[str]) -> np.ndarray:
-    """Sorted rows of label, first band, second band and count: at most 2 * BANDS ** 2."""
-    starts = cuts.groupBy("model", risk_band(BANDS)).agg(F.min("score").alias("start")).collect()
-    edges = [
-        [-np.inf, *sorted(row.start for row in starts if row.model == model), np.inf]
-        for model in models
-    ]
-    bands = ["first_band", "second_band"]
-    banded = Bucketizer(splitsArray=edges, inputCols=models, outputCols=bands).transform(margins)
-    counts = banded.groupBy("label", *bands).count().toArrow()
-    return np.unique(np.column_stack(counts.columns).astype(np.int64), axis=0)
-
-
-def _banded_aucs(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Both models' AUC with these counts in the cells; NaN if a class is absent."""
-    aucs = []
-    for band in cells[:, 1], cells[:, 2]:
-        positives = np.bincount(band, counts * cells[:, 0])
-        negatives = np.bincount(band, counts) - positives
-        pairs = positives.sum() * negatives.sum()
-        aucs.append(positives @ (negatives.cumsum() - negatives / 2) / pairs if pairs else np.nan)
-    return np.array(aucs)
+    measures = enumerate([*models, DIFFERENCE])
+    named = local_table(records.sparkSession, measures, "place int, measure string")
+    return named.join(spread, "place", "left").drop("place").fillna({"n": 0})
+
+
+def _measures(slices: DataFrame) -> DataFrame:
+    """Each resample's size, and as ``value`` both AUCs and their difference."""
+    so_far = Window.partitionBy("resample", "model").orderBy("slice")
+    below = F.sum("negatives").over(so_far) - F.col("negatives")
+    auc = F.expr("try_divide(sum(pairs + positives * below), sum(positives) * sum(negatives))")
+    a, b = (F.max(F.when(F.col("model") == no, F.col("auc"))) for no in (0, 1))
+    return (
+        slices.repartition("resample")
+        .withColumn("below", below)
+        .groupBy("resample", "model")
+        .agg(F.expr("sum(positives + negatives) AS n"), auc.alias("auc"))
+        .groupBy("resample")
+        .agg(F.max("n").alias("n"), F.array(a, b, a - b).alias("values"))
+        .selectExpr("resample", "n", "posexplode(values) AS (place, value)")
+    )
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+    """A sorted slice's weight of each class, and of the pairs whose defaulter comes later."""
+    weights_of, step = _Weights(resamples), max(1, WEIGHTS_AT_ONCE // resamples)
+    sums = defaultdict(lambda: np.zeros((3, resamples + 1)))
+    for batch in batches:
+        for model in batch["model"].unique():
+            own = batch.filter(pc.equal(batch["model"], model))
+            keys, copies, sides = (own[name].to_numpy() for name in ("key", "copies", "side"))
+            positives, negatives, pairs = sums[model.as_py()]
+            for part in (slice(start, start + step) for start in range(0, len(own), step)):
+                weights, defaulted = weights_of(keys[part], copies[part]), sides[part] == 0
+                theirs = weights[defaulted]
+                weights[defaulted] = 0
+                halves = weights.cumsum(axis=0)
+                pairs += (theirs * (negatives + halves[defaulted] / 2)).sum(axis=0)
+                positives += theirs.sum(axis=0)
+                negatives += halves[-1] / 2
+    numbers = np.arange(resamples + 1, dtype=np.int32)
+    for model, own in sums.items():
+        place = [np.full_like(numbers, no) for no in (model, TaskContext.get().partitionId())]
+        yield pa.record_batch([*place, numbers, *own], SLICE_SCHEMA.split()[::2])
+
+
+class _Weights:
+    """How often groups of equal records are drawn in each resample. Number 0 is the table itself."""
+
+    def __init__(self, resamples: int):
+        shares = (np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS
+        chances = [
+            [math.exp(-mean) * (mean**k / math.factorial(k)) for k in range(3 * MANY_COPIES)]
+            for mean in range(MANY_COPIES)
+        ]
+        self._poisson = np.array([np.cumsum(own).searchsorted(shares) for own in chances], float)
+        self._normal = np.array([NormalDist().inv_cdf(share) for share in shares])
+        self._salts = np.arange(resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def __call__(self, keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        # The mixing steps of SplitMix64.
+        x = keys.view(np.uint64)[:, None] + self._salts
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        draws, many = (x >> np.uint64(64 - DRAW_BITS)).view(np.int64), copies >= MANY_COPIES
+        weights = self._poisson.take(draws + (np.where(many, 0, copies) << DRAW_BITS)[:, None])
+        sizes = copies[many, None]
+        weights[many] = np.rint(sizes + np.sqrt(sizes) * self._normal[draws[many]])
+        weights[:, 0] = copies
+        return weights

@@ -1,6 +1,8 @@
 """Approximate and sampled results, against exact ones."""
 
 import math
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +163,28 @@ def test_bootstrap_matches_resampling_the_records(spark, small, small_dir):
         assert [row.low, row.high] == pytest.approx(interval, abs=values.std() / 2)
 
 
+@pytest.mark.parametrize("n, decimals, noise", [(40_000, 9, 0.002), (3000, 0, 0.3)])
+def test_bootstrap_of_nearly_equal_or_coarse_models(spark, many_partitions, n, decimals, noise):
+    chance = np.random.default_rng(1)
+    labels = (chance.random(n) < 0.25).astype(int)
+    plain = chance.normal(size=n) + labels
+    margins = np.round([plain, plain + noise * chance.normal(size=n)], decimals)
+    ranks = [np.unique(own, return_inverse=True)[1] for own in margins]
+
+    def auc(rank: np.ndarray, times: np.ndarray) -> float:
+        bad, good = np.bincount(rank, times * labels), np.bincount(rank, times * (1 - labels))
+        return bad @ (good.cumsum() - good / 2) / bad.sum() / good.sum()
+
+    draws = (np.bincount(chance.integers(n, size=n), minlength=n) for _ in range(600))
+    values = np.array([auc(ranks[0], times) - auc(ranks[1], times) for times in draws])
+    records = spark.createDataFrame(pa.table({"label": labels, "x": margins[0], "y": margins[1]}))
+    models = {name: SimpleNamespace(margin=partial(F.col, name)) for name in "xy"}
+    row = auc_intervals(records, models).where("measure = 'difference'").first()
+    assert row.std_error == pytest.approx(values.std(), rel=0.15)
+    interval = np.quantile(values, [0.025, 0.975])
+    assert [row.low, row.high] == pytest.approx(interval, abs=values.std() / 2)
+
+
 def test_bootstrap_needs_both_classes(odd):
     found = auc_intervals(odd.labelled_accounts.where("label = 1"), odd.models).collect()
     assert [row[2:] for row in found] == [(None,) * 4] * 3 and found[0].n > 0
