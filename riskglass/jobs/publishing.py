@@ -7,20 +7,20 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import MAX_MONTHS, month_of
+from riskglass.functions.columns import MAX_MONTHS, is_declined, month_of
 from riskglass.models.base import Model
-from riskglass.operators.records import once_each
+from riskglass.operators.records import append_rows, once_each
 from riskglass.operators.scoring import score, score_side_by_side, with_prediction
 from riskglass.operators.shapley import PREFIX, contribution_table, explain
 from riskglass.sources.folders import Folder, WorkingTable, checkpoint
 from riskglass.sources.small import collect_small
-from riskglass.sources.tables import DividedTable, Table
+from riskglass.sources.tables import DividedTable, Table, register
 
 
 def publish_scores(
     requests: DataFrame, models: Mapping[str, Model], output: Folder, view: str = "published_scores"
 ) -> DataFrame:
-    """Publish the requests' scores, divided by model and day, and name the table for SQL.
+    """Publish the requests' scores, divided by model and day, and name the table in the catalog.
 
     Publishing a model again replaces its rows in one step, and leaves other models' rows alone.
     """
@@ -35,9 +35,29 @@ def publish_scores(
         own = with_prediction(scores.withColumnRenamed(f"{name}_p1", "p1"))
         own = own.select("request_id", "id", "received_day", "predict", "p0", "p1")
         table.part(name).write(own, partition_by=["received_day"])
-    published = table.read()
-    published.select("model", *published.drop("model").columns).createOrReplaceTempView(view)
-    return output.spark.table(view)
+    register(table, view)
+    return output.spark.table(view).selectExpr("model", "* EXCEPT (model)")
+
+
+def release_scores(requests: DataFrame, model: Model, table: Table, name: str) -> None:
+    """Make one model's scores all that the table holds, for readers by name and by folder."""
+    day = F.to_date("received_at").alias("received_day")
+    register(table.write(score(requests, model).select("request_id", "id", day, "p1")), name)
+
+
+def daily_report(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Released scores by day, as a job finds them that has nothing but SQL and a Parquet reader."""
+    ways = {"name": spark.sql(f"SELECT * FROM {name}"), "folder": spark.read.parquet(path)}
+    return (
+        append_rows(ways, "access")
+        .groupBy("access", "received_day")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("request_id").alias("n_requests"),
+            F.count_if(is_declined()).alias("declined"),
+            F.avg("p1").alias("mean_p1"),
+        )
+    )
 
 
 def maintain_scores(
@@ -49,16 +69,15 @@ def maintain_scores(
     the months merged, so a restart goes on with the rest and with any month that has grown.
     """
     if not table.exists():
-        table.write(
-            score(accounts, model).selectExpr(
-                "id",
-                "'register' AS source",
-                "bigint(NULL) AS request_id",
-                "CAST(NULL AS timestamp_ntz) AS requested_at",
-                "p1",
-                "true AS in_register",
-            )
+        registered = score(accounts, model).selectExpr(
+            "id",
+            "'register' AS source",
+            "bigint(NULL) AS request_id",
+            "CAST(NULL AS timestamp_ntz) AS requested_at",
+            "p1",
+            "true AS in_register",
         )
+        table.upsert(registered, ["id"], {})
 
     def latest_per_account(pending: DataFrame) -> DataFrame:
         latest = F.max(F.struct("requested_at", "request_id", "p1")).alias("latest")
@@ -72,7 +91,7 @@ def maintain_scores(
     timed = deliveries.dropna(subset=["id", "requested_at"])
     for month, size, arrivals in _pending_months(timed, merged.get, latest_per_account):
         changes = (
-            arrivals.join(table.read(), "id", "left")
+            arrivals.join(table.look_up(arrivals), "id", "left")
             .where(is_newer)
             .selectExpr(
                 "id",

@@ -57,14 +57,23 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. It appears whole or not at all."""
         files, draft = (self / f"{name}.draft").locate()
-        _, location = (self / name).locate()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if files.exists(location) or not files.rename(draft, location):
-            raise OSError(f"cannot add {name} to {self.path}")
+        (self / f"{name}.draft").move_to(self / name)
+
+    def move_to(self, target: Folder) -> None:
+        """Give this path another name, which must be free. Nothing is ever replaced."""
+        files, location = target.locate()
+        files.mkdirs(location.getParent())
+        if files.exists(location) or not files.rename(self.locate()[1], location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def size(self) -> int:
+        files, location = self.locate()
+        return files.getContentSummary(location).getLength()
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -1,27 +1,33 @@
 """Output tables that stay readable while they are replaced.
 
-Each write goes to a new Parquet folder ``version=N``, and counts once its manifest is there. A
-write that was stopped half-way has no manifest and is ignored. Nothing is overwritten or removed,
-so earlier decisions stay on record; ``Table.superseded`` lists what a retention policy may expire.
-A table has one writer at a time.
+Each write is made in a hidden draft, and becomes the Parquet folder ``version=N`` once it is whole.
+Versions that it replaces are kept on record under ``_superseded``, where readers do not look, so a
+plain Parquet read of a written table gives each row once. A table that takes upserts has layers,
+which only ``Table.read`` resolves. Nothing is overwritten or removed, and a table has one writer at
+a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskglass.functions import sql
 from riskglass.session import concurrently
 from riskglass.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
+SUPERSEDED = "_superseded"
 VERSION = "version"
-# Upserts write only the changed rows. After this many, the table is written whole again.
+# Rows of a keyed table are stored by a hash bucket of their key, so that lookups skip the others.
+BUCKET, BUCKETS = "key_bucket", 4096
+# Upserts write only the changed rows. After this many, the newest layers are merged.
 MAX_LAYERS = 10
 
 
@@ -40,14 +46,17 @@ class Table:
         return manifest["progress"] if manifest else {}
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no complete table in {self.folder.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        rows = _read(self.folder, schema, self._paths(manifest["layers"]))
-        if len(manifest["layers"]) > 1:
-            return _newest(rows, manifest["keys"], schema.names)
-        return rows.select(*schema.names)
+        manifest = self._required_manifest()
+        return _current(self._stored(manifest, manifest["layers"]), manifest)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key is in ``wanted``. Only their buckets are read."""
+        manifest = self._required_manifest()
+        keys, rows = manifest["keys"], self._stored(manifest, manifest["layers"])
+        touched = [str(row[0]) for row in wanted.select(_bucket(keys)).distinct().collect()]
+        if len(touched) < BUCKETS // 2:
+            rows = rows.where(f"{BUCKET} IN ({', '.join(touched) or 'NULL'})")
+        return _current(rows.join(wanted.select(*keys).distinct(), keys, "left_semi"), manifest)
 
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Mapping | None = None
@@ -58,18 +67,23 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Mapping) -> Table:
         """Insert the rows, one per key, replacing stored rows that have the same key."""
         manifest = self._manifest()
+        if manifest and manifest["keys"] != list(keys):
+            raise ValueError(f"{self.folder.path} is not keyed by {', '.join(keys)}")
         layers = manifest["layers"] if manifest else []
         if len(layers) >= MAX_LAYERS:
-            stored = self.read().withColumn(VERSION, F.lit(0))
-            both = stored.unionByName(rows.withColumn(VERSION, F.lit(1)))
-            rows, layers = _newest(both, keys, rows.columns), []
+            # A layer is rewritten only once those above it have outgrown it.
+            sizes = [self._version(number).size() for number in layers]
+            outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
+            first = next(outgrown, len(layers) - 1)
+            stored = self._stored(manifest, layers[first:]).drop(BUCKET)
+            both = stored.unionByName(rows.withColumn(VERSION, F.lit(layers[-1] + 1)))
+            rows, layers = _newest(both, keys).select(*rows.columns), layers[:first]
         return self._commit(rows, (), progress, keys=list(keys), beneath=layers)
 
     def superseded(self) -> list[str]:
-        """Folders of older or abandoned versions, which readers no longer need."""
-        manifest = self._manifest()
-        live = manifest["layers"] if manifest else [0]
-        return self._paths([n for n in self._versions() if n < max(live) and n not in live])
+        """Folders of older versions, which readers no longer need."""
+        archive = Table(self.folder / SUPERSEDED)
+        return archive._paths(archive._versions())
 
     def _commit(
         self,
@@ -79,18 +93,31 @@ class Table:
         keys: list[str],
         beneath: list[int],
     ) -> Table:
-        number = max(self._versions(), default=0) + 1
-        target = self._version(number)
-        rows.write.partitionBy(*partition_by).parquet(target.path)
+        earlier = self._versions()
+        number = max(earlier, default=0) + 1
         manifest = {
             "schema": rows.schema.jsonValue(),
             "keys": keys,
             "layers": [*beneath, number],
             "progress": dict(progress or {}),
         }
-        target.write_text(MANIFEST, json.dumps(manifest))
+        if keys:
+            rows = rows.withColumn(BUCKET, _bucket(keys))
+            rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        draft.write_text(MANIFEST, json.dumps(manifest))
+        draft.move_to(self._version(number))
+        for replaced in set(earlier) - set(beneath):
+            self._version(replaced).move_to(Table(self.folder / SUPERSEDED)._version(replaced))
         return self
 
+    def _stored(self, manifest: dict, layers: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if manifest["keys"]:
+            schema.add(BUCKET, "integer")
+        return _read(self.folder, schema, self._paths(layers))
+
     def _version(self, number: int) -> Folder:
         return self.folder / f"{VERSION}={number}"
 
@@ -107,6 +134,11 @@ class Table:
                 return json.loads(text)
         return None
 
+    def _required_manifest(self) -> dict:
+        if manifest := self._manifest():
+            return manifest
+        raise FileNotFoundError(f"no complete table in {self.folder.path}")
+
 
 class DividedTable:
     """A table divided by one text column, whose parts are replaced independently."""
@@ -145,6 +177,17 @@ def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str, D
     return dict(zip(tables, concurrently(folder.spark, [partial(write, name) for name in tables])))
 
 
+def register(table: Table | DividedTable, name: str) -> None:
+    """Name a written table in the catalog, so that any session's SQL reads what is current."""
+    rows = table.read()
+    if rows.inputFiles():
+        source, value = f"FROM parquet.{sql.identifier(table.folder.path)}", sql.identifier
+    else:
+        source, value = "WHERE false", lambda _: "NULL"
+    columns = [f"CAST({value(c)} AS {kind}) AS {sql.identifier(c)}" for c, kind in rows.dtypes]
+    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} {source}")
+
+
 def _partition_values(folder: Folder, column: str) -> list[str]:
     prefix = f"{column}="
     return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
@@ -154,6 +197,15 @@ def _read(base: Folder, schema: StructType, paths: Sequence[str]) -> DataFrame:
     return base.spark.read.schema(schema).option("basePath", base.path).parquet(*paths)
 
 
-def _newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def _current(stored: DataFrame, manifest: dict) -> DataFrame:
+    rows = _newest(stored, manifest["keys"]) if len(manifest["layers"]) > 1 else stored
+    return rows.select(*map(sql.identifier, StructType.fromJson(manifest["schema"]).names))
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*columns)
+    return rows.withColumn("_age", age).where(F.col("_age") == 1)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskglass.functions.columns import MAX_MONTHS, is_declined, log_loss, month_of, squared
+from riskglass.functions.columns import is_declined, log_loss, month_of, squared
 from riskglass.models.base import Model
 from riskglass.models.rules import Rules
 from riskglass.models.trees import TreeModel
@@ -13,8 +15,7 @@ from riskglass.operators.curves import average_curves
 from riskglass.operators.records import decided_reports, once_each, union_all
 from riskglass.operators.scoring import score
 from riskglass.predictors import Value
-from riskglass.sources.folders import Folder, checkpoint
-from riskglass.sources.small import collect_small
+from riskglass.sources.folders import Folder
 from riskglass.sources.tables import Table
 from riskglass.streaming.sinks import StreamJob, Upsert, upserting
 
@@ -30,9 +31,8 @@ def latest_scores(deliveries: DataFrame, model: Model, output: Folder) -> Stream
     def changed_accounts(batch: DataFrame) -> DataFrame:
         entries = batch.selectExpr("id", "request", "1L AS requests", "request.p1 AS max_p1")
         if table.exists():
-            known = table.read().join(batch.select("id").distinct(), "id", "left_semi")
             earlier = "stack(2, last, requests, previous, 0L) AS (request, requests)"
-            entries = checkpoint(entries.unionByName(known.selectExpr("id", "max_p1", earlier)))
+            entries = entries.unionByName(table.look_up(batch).selectExpr("id", "max_p1", earlier))
         age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("request")))
         second = F.when(F.col("age") == 2, F.col("request"))
         newest = (
@@ -100,26 +100,32 @@ def outcome_metrics(
     """Match requests with their outcomes, whichever comes first, and keep monthly quality current.
 
     Both streams feed one aggregation by request, which absorbs copies and keeps only the report
-    that counts. The months of the requests that changed are then measured again.
+    that counts. Months are kept as sums, to which a changed request adds its new share less its
+    old one, so a batch costs the same however long the history is.
     """
-    matched = Table(output / "matched")
+    matched, months = Table(output / "matched"), Table(output / "months")
+    declined, defaulted = is_declined(), F.col("label") == 1
+    shares = {
+        "n": F.lit(1),
+        "positives": defaulted.cast("int"),
+        "tp": (declined & defaulted).cast("int"),
+        "fp": (declined & ~defaulted).cast("int"),
+        "squared_error": squared(F.col("p1") - F.col("label")),
+        "loss": log_loss(),
+    }
+
+    def shares_of(requests: DataFrame, sign: int) -> DataFrame:
+        return requests.select("month", *[(sign * own).alias(name) for name, own in shares.items()])
 
     def revised_months(batch: DataFrame) -> DataFrame:
-        declined, defaulted = is_declined(), F.col("label") == 1
-        months = collect_small(batch.select("month").distinct(), MAX_MONTHS, "months")
-        return (
-            matched.read()
-            .where(F.col("month").isin([row.month for row in months]))
-            .groupBy("month")
-            .agg(
-                F.count("*").alias("n"),
-                F.count_if(defaulted).alias("positives"),
-                F.count_if(declined & defaulted).alias("tp"),
-                F.count_if(declined & ~defaulted).alias("fp"),
-                F.avg(squared(F.col("p1") - F.col("label"))).alias("mse"),
-                F.avg(log_loss()).alias("logloss"),
-            )
-        )
+        parts = [shares_of(batch, 1)]
+        if matched.exists():
+            parts += [shares_of(matched.look_up(batch), -1), months.look_up(batch)]
+        return union_all(parts).groupBy("month").agg(*[F.sum(name).alias(name) for name in shares])
+
+    def quality() -> DataFrame:
+        means = "squared_error / n AS mse", "loss / n AS logloss"
+        return months.read().selectExpr("* EXCEPT (squared_error, loss)", *means)
 
     decisions = score(deliveries.dropna(subset="requested_at"), model).select(
         "request_id", month_of("requested_at").alias("month"), "p1"
@@ -134,9 +140,6 @@ def outcome_metrics(
         )
         .dropna()
     )
-    return upserting(
-        settled,
-        output,
-        Upsert(matched, ["request_id", "month"]),
-        Upsert(Table(output / "metrics"), ["month"], revised_months),
-    )
+    # The months go first, while the requests' old shares can still be looked up.
+    upserts = Upsert(months, ["month"], revised_months), Upsert(matched, ["request_id"])
+    return replace(upserting(settled, output, *upserts), read=quality)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskglass.sources.folders import Folder, checkpoint
+from riskglass.sources.folders import Folder, WorkingTable
 from riskglass.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -67,7 +67,7 @@ def appending(rows: DataFrame, output: Folder, partition_by: Sequence[str] = ())
 
 
 def upserting(rows: DataFrame, output: Folder, *upserts: Upsert) -> StreamJob:
-    """Merge each batch of new or revised rows into the tables in turn. The last is the result.
+    """Merge each batch of new or revised rows into the tables in turn. The first is the result.
 
     A table records the batch that it took in last, so a batch replayed after a stop is not applied
     to it twice.
@@ -75,13 +75,14 @@ def upserting(rows: DataFrame, output: Folder, *upserts: Upsert) -> StreamJob:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Reading the batch to its end commits the stream's state, and must happen on a replay too.
-        batch = checkpoint(batch)
-        for upsert in upserts:
-            taken_in = upsert.table.progress().get("batch", -1)
-            if batch_id < taken_in:
-                raise RuntimeError(f"{upsert.table.folder.path} is ahead of the checkpoint")
-            if batch_id > taken_in:
-                upsert.table.upsert(upsert.changes(batch), upsert.keys, {"batch": batch_id})
+        with WorkingTable(batch) as stored:
+            for upsert in upserts:
+                taken_in = upsert.table.progress().get("batch", -1)
+                if batch_id < taken_in:
+                    raise RuntimeError(f"{upsert.table.folder.path} is ahead of the checkpoint")
+                if batch_id > taken_in:
+                    changes = upsert.changes(stored.rows)
+                    upsert.table.upsert(changes, upsert.keys, {"batch": batch_id})
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return StreamJob(writer, output, upserts[-1].table.read)
+    return StreamJob(writer, output, upserts[0].table.read)

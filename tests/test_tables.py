@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskglass.sources.folders import output_folder, shared_folder
-from riskglass.sources.tables import DividedTable, Table
+from riskglass.sources.folders import Folder, output_folder, shared_folder
+from riskglass.sources.tables import DividedTable, Table, register
 
 
 def test_a_failed_write_leaves_the_last_table_readable(spark, output):
@@ -29,6 +29,20 @@ def test_upserts_replace_by_key_and_are_compacted(spark, output, monkeypatch):
     assert len(table.superseded()) == 3
 
 
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, output):
+    table = Table(output).upsert(spark.range(10**6).withColumn("step", F.lit(0)), ["id"], {})
+    for step in range(1, 13):
+        table.upsert(spark.range(2).withColumn("step", F.lit(step)), ["id"], {})
+    assert "version=1" in output.names() and table.superseded()
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    found = Table(Folder(session, output.path)).look_up(session.range(1, 3))
+    assert sorted(found.collect()) == [(1, 12), (2, 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 10**5
+
+
 def test_empty_and_absent_tables(spark, output):
     divided = DividedTable(output, "model")
     with pytest.raises(FileNotFoundError):
@@ -36,6 +50,9 @@ def test_empty_and_absent_tables(spark, output):
     divided.part("7").write(spark.range(0).withColumn("day", F.current_date()), ["day"])
     assert divided.read().dtypes == [("id", "bigint"), ("day", "date"), ("model", "string")]
     assert divided.read().isEmpty()
+    register(divided, "nothing_yet")
+    assert spark.table("nothing_yet").dtypes == divided.read().dtypes
+    assert spark.table("nothing_yet").isEmpty()
 
 
 def test_scratch_lies_in_the_configured_shared_folder(spark):
