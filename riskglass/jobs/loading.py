@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskglass.operators.records import append_rows
 from riskglass.sources.book import ACCOUNT_LAYOUT
-from riskglass.sources.csv import parse_lines
-from riskglass.sources.folders import Folder
+from riskglass.sources.csv import parse_by_headers, parse_lines, read_lines
+from riskglass.sources.folders import Folder, WorkingTable
 from riskglass.sources.tables import write_tables
 
 QUARANTINE = "quarantine"
@@ -26,9 +26,29 @@ def load_extracts(extracts: Mapping[str, DataFrame], output: Folder) -> dict[str
 
     Every data line ends up either in its table or, with file name and text, in ``quarantine``.
     """
-    parsed = {name: parse_accounts(lines) for name, lines in extracts.items()}
-    ok = F.col("well_formed")
-    tables = {name: rows.where(ok).select(*ACCOUNT_LAYOUT) for name, rows in parsed.items()}
-    damaged = append_rows(parsed, "folder").where(~ok).select("folder", "file_name", "line_text")
-    written = write_tables(output, {**tables, QUARANTINE: damaged})
+    lines = {name: parse_accounts(own) for name, own in extracts.items()}
+    ok, origin = F.col("well_formed"), F.struct("folder", "file_name", "line_text")
+    judged = append_rows(lines, "folder").select(
+        *ACCOUNT_LAYOUT,
+        F.when(~ok, origin).alias("line"),
+        F.when(ok, F.col("folder")).otherwise(QUARANTINE).alias("table"),
+    )
+    with WorkingTable(judged, partition_by=["table"]) as parsed:
+        wanted = dict.fromkeys(extracts, ACCOUNT_LAYOUT) | {QUARANTINE: ["line.*"]}
+        tables = {
+            name: parsed.rows.where(F.col("table") == name).select(*columns)
+            for name, columns in wanted.items()
+        }
+        written = write_tables(output, tables)
     return {name: written[name] for name in extracts}
+
+
+def load_any_files(folder: str, output: Folder) -> DataFrame:
+    """Write a folder of CSV files with headers as the typed table ``records``, and return it.
+
+    Damaged lines go to ``quarantine`` with their file name.
+    """
+    records, damaged = parse_by_headers(read_lines(output.spark, folder))
+    if not records.columns:
+        raise ValueError(f"no file in {folder} has a header")
+    return write_tables(output, {"records": records, QUARANTINE: damaged})["records"]

@@ -16,32 +16,27 @@ from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.operators.joins import broadcast_if_small
-from riskglass.sources.folders import checkpoint
+from riskglass.sources.folders import WorkingTable, checkpoint
+from riskglass.sources.small import collect_small
 
 # Possessive quantifiers keep matching linear and flat on very long lines.
 INTEGER = r"[+-]?+[0-9]++"
 DECIMAL = INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WHOLE_FIELDS = rf"\A{FIELD}(?:,{FIELD})*+\z"
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
-
-PARSER_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "columnNameOfCorruptRecord": "_rejected",
-}
-# Spark's parser takes this non-character for a line break, so a line that has it counts as damaged.
-PARSER_LINE_END = "\uffff"
+MAX_COLUMNS = 10_000
 
 # An extract that Spark wrote is a folder of such files, and goes by the folder's name.
 PART_FILE = r"/part-[0-9]{5,}-[0-9a-f]{8}-[^/]*$"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in a folder: ``file_name``, ``line_text`` and a sortable position."""
+    """The lines of all files in a folder, with their file and a sortable ``position`` in it."""
     text = spark.read.option("recursiveFileLookup", True).text(folder)
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return text.select(*_line_columns(), position.alias("position"))
+    return text.select(*_line_columns(), "_metadata.file_path", position.alias("position"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -61,18 +56,18 @@ def parse_lines(
     """
     header = ",".join(layout).upper()
     shape = ",".join(_field_pattern(data_type) for data_type in layout.values())
-    schema = ", ".join(f"{sql.identifier(name)} {kind}" for name, kind in layout.items())
-    line = F.col("line_text")
-    parsable = line.rlike(rf"\A{shape}\z") & ~line.contains(PARSER_LINE_END)
-    # Of the lines that have the right shape, Spark's parser rejects those with a number too large.
-    record = F.when(parsable, F.from_csv(line, f"{schema}, _rejected string", PARSER_OPTIONS))
-    checks = ["_record IS NOT NULL", "_record._rejected IS NULL"]
-    checks += [f"_record.{sql.identifier(name)} IS NOT NULL" for name in required]
+    line, typed, checks = F.col("line_text"), [], []
+    for no, (name, kind) in enumerate(layout.items()):
+        column = sql.identifier(name)
+        typed.append(f"try_cast(nullif(get(fields, {no}), '') AS {kind}) AS {column}")
+        # In a line of the right shape, only a number too large for its type fails to convert.
+        may_be_null = "false" if name in required else f"get(fields, {no}) <=> ''"
+        checks.append(f"({column} IS NOT NULL OR {may_be_null})")
     return (
-        lines.where(~line.isin("", header))
-        .withColumn("_record", _computed_once(record))
-        .selectExpr("*", "_record.*", f"{' AND '.join(checks)} AS well_formed")
-        .drop("_record", "_rejected")
+        _with_fields(lines.where(~line.isin("", header)))
+        .selectExpr("*", *typed)
+        .withColumn("well_formed", line.rlike(rf"\A{shape}\z") & F.expr(" AND ".join(checks)))
+        .drop("fields")
     )
 
 
@@ -91,18 +86,9 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
     )
     usable = (
         lines.where(F.col("line_text") != "")
-        .where(F.col("line_text").rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"))
+        .where(F.col("line_text").rlike(WHOLE_FIELDS))
         .join(broadcast_if_small(headers), ["file_name", "line_text"], "left_anti")
     )
-    field = F.col("field")
-    whole = field.try_cast("bigint")
-    integer_type = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
-    type_no = (
-        F.when(field == "", None)
-        .when(field.rlike(rf"\A{INTEGER}\z"), integer_type.otherwise(2))
-        .when(field.rlike(rf"\A{DECIMAL}\z"), 2)
-        .otherwise(3)
-    )
     found = (
         _with_fields(usable)
         .select(
@@ -110,7 +96,7 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
             F.size("fields").alias("width"),
             F.posexplode("fields").alias("place", "field"),
         )
-        .select("file_name", "width", "place", type_no.alias("type_no"))
+        .select("file_name", "width", "place", _type_no(F.col("field")).alias("type_no"))
         .groupBy("file_name", "width", "place")
         .agg(
             F.max("type_no").alias("type_no"),
@@ -129,6 +115,52 @@ def infer_column_types(lines: DataFrame, position: str = "position") -> DataFram
     )
 
 
+def parse_by_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Files of unknown layout as one typed table, and their damaged lines, from a single parse.
+
+    Each file's first line names its columns, which are matched across files in lower case and are
+    null where a file lacks them. A column gets the narrowest type that holds all its fields. A line
+    is damaged unless its quotes enclose whole fields and it has as many as its header.
+    """
+    lines = lines.where(F.col("line_text") != "")
+    firsts = lines.groupBy("file_path").agg(F.min(F.struct("position", "line_text")).alias("first"))
+    headers = checkpoint(
+        _with_fields(firsts.withColumn("line_text", F.lower("first.line_text"))).selectExpr(
+            "file_path", "first.line_text AS header", "fields AS names"
+        )
+    )
+    places = headers.selectExpr("posexplode(names) AS (place, name)").where("name != ''")
+    found = collect_small(places.groupBy("name").max("place"), MAX_COLUMNS, "columns")
+    names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+
+    line, own = F.col("line_text"), [F.col(f"field_{no}") for no in range(len(names))]
+    data = lines.join(broadcast_if_small(headers), "file_path").where(line != F.col("header"))
+    fits = line.rlike(WHOLE_FIELDS) & (F.size("fields") == F.size("names"))
+    fields = [f"get(fields, int(array_position(names, {sql.literal(n)})) - 1)" for n in names]
+    split = WorkingTable(
+        _with_fields(data).select(
+            F.when(~fits, F.struct("file_name", line)).alias("damaged"),
+            *[F.expr(f"nullif({field}, '') AS field_{no}") for no, field in enumerate(fields)],
+        )
+    ).rows
+    usable = split.where("damaged IS NULL")
+    widths = usable.select(F.array(*[F.max(_type_no(field)) for field in own]), F.count("*"))
+    kinds = [TYPES_BY_WIDTH[-1 if width is None else width] for width in widths.first()[0]]
+    typed = [field.cast(kind).alias(name) for field, kind, name in zip(own, kinds, names)]
+    return usable.select(*typed), split.where("damaged IS NOT NULL").select("damaged.*")
+
+
+def _type_no(field: Column) -> Column:
+    """The place in ``TYPES_BY_WIDTH`` of the first type that holds a field; null if it is empty."""
+    whole = field.try_cast("bigint")
+    integer_type = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
+    return (
+        F.when(field.rlike(rf"\A{INTEGER}\z"), integer_type.otherwise(2))
+        .when(field.rlike(rf"\A{DECIMAL}\z"), 2)
+        .when(field != "", 3)
+    )
+
+
 def _line_columns() -> list[Column]:
     extract = F.regexp_replace("_metadata.file_path", PART_FILE, "")
     encoded = F.replace(F.substring_index(extract, "/", -1), F.lit("+"), F.lit("%2B"))
