@@ -8,9 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskglass.jobs.modelling import run_workflow
+from riskglass.jobs.modelling import run_workflow, train_from_files
 from riskglass.jobs.review import review_models
-from riskglass.jobs.saving import load_model
 from riskglass.models.base import Model
 from riskglass.plans import (
     attribution,
@@ -27,6 +26,7 @@ from riskglass.session import build_session
 from riskglass.sources.book import PREDICTORS, CreditBook
 from riskglass.sources.csv import stream_lines
 from riskglass.sources.folders import Folder
+from riskglass.sources.saved_models import load_model
 from riskglass.sources.tables import Table
 from riskglass.streaming import decisions
 
@@ -64,10 +64,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = catalogue()[args.query]
+    accepted = inspect.signature(query).parameters
+    if args.model and "model_dir" not in accepted:
+        raise SystemExit(f"{args.query} does not take a saved model")
+    options = {"output_dir": args.output, "model_dir": args.model}
+    result = query(spark, args.data, **{name: options[name] for name in options.keys() & accepted})
     if not args.output:
-        return query(spark, args.data)
-    writes = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.output) if writes else query(spark, args.data)
+        return result
     return Table(Folder(spark, args.output) / args.query).write(result).read()
 
 
@@ -75,6 +78,11 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_workflow(args.train, args.test, Folder(spark, args.output))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    output = Folder(spark, args.output)
+    return train_from_files(args.files, args.key, args.target, args.categorical, output)
+
+
 def _models(book: CreditBook, wanted: Sequence[str]) -> dict[str, Model]:
     """The book's models by name, and saved ones given as name=folder."""
     return {
@@ -111,13 +119,20 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", required=name != "run", help="folder for the result tables")
         added.add_argument("--master", help="Spark master, if spark-submit does not set one")
         added.add_argument("--show", type=int, default=20, help="result rows to print")
-        if name != "workflow":
+        if name not in ("workflow", "train"):
             added.add_argument("--data", required=True, help="folder of the credit book's tables")
         added.set_defaults(action=action)
         return added
 
     run = command("run", _run, "run one ready-made query")
     run.add_argument("query", choices=catalogue(), metavar="query")
+    run.add_argument("--model", help="folder of a saved boosted model, in place of the book's")
+
+    train = command("train", _train, "fit the boosted model to CSV files of any layout")
+    train.add_argument("--files", required=True, help="folder of CSV files with headers")
+    train.add_argument("--key", required=True, help="column that identifies an account")
+    train.add_argument("--target", required=True, help="column that is 1 for a default, else 0")
+    train.add_argument("--categorical", nargs="*", default=[], help="integer columns of codes")
 
     workflow = command("workflow", _workflow, "fit, publish and explain models from CSV files")
     workflow.add_argument("--train", required=True, help="folder of CSV files to learn from")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.jobs.loading import load_extracts
+from riskglass.functions import sql
+from riskglass.jobs.loading import load_any_files, load_extracts
 from riskglass.models.base import Model
 from riskglass.models.rules import Rules
 from riskglass.models.trees import TreeModel
@@ -18,18 +20,20 @@ from riskglass.operators.curves import curve_report
 from riskglass.operators.flowchart import diagram, flowchart
 from riskglass.operators.grids import Grid
 from riskglass.operators.importance import model_importance
-from riskglass.operators.metrics import binary_metrics
+from riskglass.operators.metrics import performance_report
+from riskglass.operators.profile import column_summary
 from riskglass.operators.reasons import largest
 from riskglass.operators.scoring import score, score_each, with_prediction
 from riskglass.operators.shapley import contribution_table, explain
-from riskglass.predictors import Predictor, require_predictors
+from riskglass.predictors import Predictor, names, require_predictors, select_predictors
 from riskglass.session import concurrently
 from riskglass.sources.book import PREDICTOR, TARGET, account_predictors
 from riskglass.sources.csv import read_lines
 from riskglass.sources.folders import Folder
+from riskglass.sources.saved_models import save_model
 from riskglass.sources.small import local_table
-from riskglass.sources.tables import write_tables
-from riskglass.training.boosting import fit_boosted
+from riskglass.sources.tables import Table, write_tables
+from riskglass.training.boosting import Recipe, fit_boosted
 from riskglass.training.logistic import fit_logistic
 from riskglass.training.surrogate import fit_surrogates
 
@@ -43,7 +47,7 @@ class Delivery(NamedTuple):
 
 def fit_glm(rows: DataFrame, predictors: Sequence[Predictor]) -> Model:
     """Fit the logistic model to the "train" side of labelled, split rows."""
-    return fit_logistic(rows.where(F.col("split_name") == "train"), predictors)
+    return fit_logistic(records.fitting_side(rows), predictors)
 
 
 TRAINERS = {"gbm": fit_boosted, "glm": fit_glm}
@@ -58,9 +62,9 @@ def train_and_publish(
 ) -> Delivery:
     """Fit models to 70% of the past accounts, evaluate them, and score the current accounts.
 
-    Writes ``split_sizes``, ``metrics`` on validation and test rows, ``<kind>_model`` and
-    ``<kind>_predictions`` for each kind, and ``curves`` (partial dependence with the first
-    account's own curve) if predictors are named for it.
+    Writes ``split_sizes``; ``metrics``, ``cut_offs`` and ``best_cut_offs`` on validation and test
+    rows; ``<kind>_model`` and ``<kind>_predictions`` for each kind; and ``curves`` (partial
+    dependence with the first account's own curve) if predictors are named for it.
     """
     predictors = account_predictors(past)
     require_predictors(current, predictors)
@@ -73,12 +77,12 @@ def train_and_publish(
     unseen = records.labelled(everyone, TARGET).where(F.col("split_name") != "train")
     tables = {
         "split_sizes": records.split_counts(everyone, TARGET),
-        "metrics": binary_metrics(score_each(unseen, models), ["model", "split_name"]),
+        **performance_report(score_each(unseen, models), ["model", "split_name"]),
     }
     columns = ["id", records.label_of(TARGET).alias("label"), "margin", "predict", "p0", "p1"]
     for kind, model in models.items():
         tables[f"{kind}_predictions"] = with_prediction(score(current, model)).select(*columns)
-        tables[f"{kind}_model"] = model.to_table(output.spark)
+        save_model(model, Table(output / f"{kind}_model"))
     if curves_of:
         tables["curves"] = curve_report(current, models, Grid.of(current, curves_of))
     return Delivery(models, write_tables(output, tables))
@@ -118,3 +122,31 @@ def run_workflow(train_dir: str, test_dir: str, output: Folder) -> DataFrame:
     explained = explain_boosted(current, models["gbm"], output)["contributions"]
     both = records.append_rows({"gbm": explained, "glm": tables["glm_predictions"]}, "model")
     return both.select("model", "id", "label", "p1", "surrogate_p", "rebuilt_p1", "top_reason")
+
+
+def train_from_files(
+    folder: str,
+    key: str,
+    target: str,
+    as_categorical: Collection[str],
+    output: Folder,
+    recipe: Recipe | None = None,
+) -> DataFrame:
+    """Fit the boosted model to whatever columns a folder of CSV files has, and report on each.
+
+    Names and types come from the files alone; ``as_categorical`` names integer columns that are
+    codes. Writes ``records``, ``quarantine``, ``gbm_model`` and the report ``columns``.
+    """
+    loaded, roles = load_any_files(folder, output), (key.lower(), target.lower())
+    whole = {name for name, kind in loaded.dtypes if kind != "double"}
+    predictors = select_predictors(loaded, roles, whole & set(map(str.lower, as_categorical)))
+    # Fitting under numbered names keeps the files' own from clashing with working columns.
+    numbered = [replace(p, name=f"x{no}") for no, p in enumerate(predictors)]
+    columns = loaded.select(*map(sql.identifier, [*roles, *names(predictors)]))
+    rows = records.labelled(columns.toDF("id", "target", *names(numbered)), "target")
+    model = fit_boosted(records.with_split(rows), numbered, recipe).renamed(predictors)
+    save_model(model, Table(output / "gbm_model"))
+    gains = model_importance(output.spark, model).select("feature", "share")
+    gains = gains.fillna(0.0).toDF("column_name", "gain_share")
+    report = column_summary(loaded).join(gains, "column_name", "left")
+    return Table(output / "columns").write(report).read()

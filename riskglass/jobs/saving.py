@@ -3,38 +3,38 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskglass.functions.columns import NOISE
-from riskglass.models.base import Model
-from riskglass.models.logistic import LogisticModel
 from riskglass.models.trees import TreeModel
-from riskglass.predictors import Predictor
+from riskglass.operators.reasons import ranked_contributions
+from riskglass.predictors import require_predictors
 from riskglass.sources.folders import Folder
+from riskglass.sources.saved_models import load_model, save_model
 from riskglass.sources.tables import Table, write_tables
 from riskglass.training.boosting import Booster, Recipe
 
 LEAF_COLUMNS = ("node_id", "model_name", "tree_no", "prediction", "cover")
 
 
-def load_model(table: Table, predictors: Sequence[Predictor]) -> Model:
-    """A boosted or logistic model from the table that a job saved it in."""
-    rows = table.read()
-    return (TreeModel if "tree_no" in rows.columns else LogisticModel).from_table(rows, predictors)
-
-
 def save_checked(model: TreeModel, table: Table, records: DataFrame) -> DataFrame:
     """Write the node table, and make sure that, read back, it scores all the records alike."""
-    saved = load_model(table.write(model.to_table(records.sparkSession)), model.predictors)
+    saved = load_model(save_model(model, table))
     if differing := records.where(F.abs(saved.margin() - model.margin()) > NOISE).count():
         raise RuntimeError(f"the saved trees score {differing} records differently")
     return table.read()
 
 
+def explain_saved(model_dir: str, accounts: DataFrame) -> DataFrame:
+    """Score and explain accounts from nothing but the folder of a saved model."""
+    model = load_model(Table(Folder(accounts.sparkSession, model_dir)))
+    require_predictors(accounts, model.predictors)
+    return ranked_contributions(accounts, model)
+
+
 def save_as_stored(model: TreeModel, name: str, output: Folder) -> None:
     """Write the model as ``tree_splits`` and ``tree_leaves``, in the layout of a credit book."""
     nodes = model.to_table(output.spark)

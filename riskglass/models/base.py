@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskglass.functions import sql
 from riskglass.functions.columns import sigmoid
 from riskglass.predictors import Predictor, Value, names
 
@@ -93,4 +94,4 @@ def _arrow_column(
         return compute(pa.record_batch(list(columns), names=list(features)))
 
     apply.__name__ = name
-    return F.arrow_udf(apply, result)(*features)
+    return F.arrow_udf(apply, result)(*map(sql.identifier, features))

@@ -13,7 +13,7 @@ from riskglass.models.base import Kernel, Model, Setting, array_column, number_c
 from riskglass.models.bins import bins_for
 from riskglass.models.lookup import Lookup
 from riskglass.models.nodes import Leaf, Node, Question, Split, expected_value, splits, walk
-from riskglass.predictors import Predictor
+from riskglass.predictors import Predictor, names
 from riskglass.sources.small import collect_small, local_table
 
 # A model travels to every task, so its size is checked when it is loaded.
@@ -59,6 +59,24 @@ class TreeModel(Model):
         last_id = max(node.node_id for tree in self.trees for node, _ in walk(tree))
         return TreeModel([*self.trees, *numbered(trees, last_id + 1)], self.predictors)
 
+    def tree(self, tree_no: int) -> TreeModel:
+        """One tree, counted from 1, as a model of its own, for its rules or its flowchart."""
+        if not 1 <= tree_no <= len(self.trees):
+            raise ValueError(f"the model has the trees 1 to {len(self.trees)}")
+        return TreeModel([self.trees[tree_no - 1]], self.predictors)
+
+    def renamed(self, predictors: Sequence[Predictor]) -> TreeModel:
+        """The same trees, reading each of these predictors in place of their own at its place."""
+        new_name = dict(zip(self.features, names(predictors), strict=True))
+
+        def rename(node: Node) -> Node:
+            if isinstance(node, Leaf):
+                return node
+            asked = node.question._replace(feature=new_name[node.question.feature])
+            return node._replace(question=asked, left=rename(node.left), right=rename(node.right))
+
+        return TreeModel([rename(tree) for tree in self.trees], predictors)
+
     @cached_property
     def _lookup(self) -> Lookup:
         return Lookup(self.trees)

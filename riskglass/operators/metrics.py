@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskglass.functions.columns import log_loss, sigmoid, squared, surprise
 from riskglass.models.trees import TreeModel
+from riskglass.operators.joins import broadcast_if_small
 from riskglass.operators.ordered import running_totals
 from riskglass.sources.folders import checkpoint
 
@@ -77,6 +78,20 @@ def threshold_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def performance_report(scored: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
+    """For a few groups: summary ``metrics``, all ``cut_offs`` of p1, and the ``best_cut_offs``."""
+    cuts = cut_table(scored, by, "p1")
+    best = checkpoint(best_cuts(cuts, by).select(*by, F.col("score").alias("best")))
+    cut_offs = cuts.join(broadcast_if_small(best), list(by)).selectExpr(
+        *by, "cut_no", "p1 AS threshold", "tp", "fp", "tn", "fn", "f1", "score = best AS is_best"
+    )
+    return {
+        "metrics": quality(cuts, by).select(*by, *QUALITY_COLUMNS),
+        "cut_offs": cut_offs,
+        "best_cut_offs": cut_offs.where("is_best").drop("is_best"),
+    }
+
+
 def transfer_cutoff(validation: DataFrame, test: DataFrame, by: str = "model") -> DataFrame:
     """Choose each model's best cut on the validation rows, and apply it to the test rows."""
     chosen = best_cuts(cut_table(validation, [by]), [by])

@@ -24,6 +24,15 @@ def labelled(records: DataFrame, target: str) -> DataFrame:
     return records.where(F.col(target).isin(0, 1)).withColumn("label", F.col(target).cast("int"))
 
 
+def has_both_classes(rows: DataFrame) -> bool:
+    """Whether labelled rows hold anything that a model could learn."""
+    return bool(rows.select(F.min("label") < F.max("label")).first()[0])
+
+
+def fitting_side(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split_name") == "train")
+
+
 def with_split(
     records: DataFrame, key: str = "id", train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:

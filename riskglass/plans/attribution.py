@@ -28,9 +28,11 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.permutation_importance(book.labelled_accounts, book.models, list(PREDICTOR))
 
 
-def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_contributions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every account's exact Shapley contributions, checked to rebuild its boosted score."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return shapley.contribution_table(shapley.explain(book.spread_accounts, book.gbm), book.gbm)
 
 
@@ -53,23 +55,29 @@ def additivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.additivity_audit(book.spread_accounts, models)
 
 
-def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank the predictors by their contributions, next to their rank by split gain."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     by_gain = importance.model_importance(spark, book.gbm)
     by_shapley = importance.shapley_importance(book.spread_accounts, book.gbm)
     return by_shapley.join(by_gain.selectExpr("feature", "rank AS gain_rank"), "feature")
 
 
-def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_dependence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The spread of each predictor's contributions at every level or range of its values."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return shapley.dependence(book.spread_accounts, book.gbm, Grid.of(book.accounts, PREDICTORS))
 
 
-def shapley_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_interactions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Which pairs of predictors act together in the boosted model, and how strongly."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return shapley.interaction_summary(book.spread_accounts, book.gbm)
 
 
@@ -80,9 +88,9 @@ def shapley_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.blend_contributions(book.accounts.join(asked, "id"), [book.gbm, book.glm])
 
 
-def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_codes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The three predictors that raised each account's boosted risk most, with its own values."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return reasons.reason_codes(book.spread_accounts, book.gbm)
 
 
@@ -93,10 +101,10 @@ def glm_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turn_down_notices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Decline accounts at the best validation cut-off, and write each a notice of its reasons."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     best = metrics.best_cuts(metrics.cut_table(score(book.validation_rows, book.gbm)))
     margin, threshold = best.select("score", "p1").first() or (None, None)
     notices = reasons.notices(book.spread_accounts, book.gbm, margin, book.reason_texts).select(
@@ -105,15 +113,19 @@ def turn_down_notices(
     return Table(output_folder(spark, output_dir) / "notices").write(notices).read()
 
 
-def reason_mix_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_mix_by_branch(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How often each main reason was given for declined requests, branch by branch."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return reasons.reason_mix(book.requests, book.gbm, by="branch")
 
 
-def riskiest_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def riskiest_per_branch(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each branch's ten riskiest accounts, with what speaks most against and most for each."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return reasons.riskiest(book.accounts, book.gbm, by="branch")
 
 
@@ -123,9 +135,11 @@ def reason_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.reason_agreement(book.spread_accounts, book.models)
 
 
-def score_change_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_change_reasons(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Why an account's score moved between one request and the next."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return reasons.score_changes(book.requests, book.gbm)
 
 

@@ -38,9 +38,11 @@ def ice_frame_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("id", F.col("grid_pos").alias("decile"), *others, CREDIT_LINE.name)
 
 
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_dependence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Both models' average risk along every predictor's domain."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     grid = Grid.of(book.accounts, PREDICTORS)
     return curves.partial_dependence(book.spread_accounts, book.models, grid)
 
@@ -71,9 +73,11 @@ def accumulated_local_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_effects.accumulated_local_effects(book.spread_accounts, book.models, grid)
 
 
-def pay_0_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pay_0_curve_report(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Risk by latest payment status: the average, the first account, and the training support."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     grid = Grid.of(book.accounts, [LATEST_STATUS])
     support = support_histogram(book.past_accounts.withColumn("label", label_of(TARGET)), grid)
     measures = *curves.RESPONSE_COLUMNS, "ice_response", "train_rows"
@@ -84,16 +88,18 @@ def pay_0_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every account's own curve over the latest payment status and the credit line."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     grid = Grid.of(book.accounts, [LATEST_STATUS, CREDIT_LINE])
     return curves.ice_curves(book.spread_accounts, book.models, grid)
 
 
-def ice_on_request(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ice_on_request(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer each ticket with the curve it asks for, and list those that cannot be answered."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     tickets = book.table("explain_tickets")
     matched = checkpoint(what_if.match_tickets(tickets, book.accounts, PREDICTORS))
     unanswered = matched.dropna(subset="cause").select("ticket_id", "id", "asked", "cause")
@@ -108,20 +114,36 @@ def ice_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_checks.ice_bands(book.spread_accounts, book.gbm, grid).drop("cat_value")
 
 
-def pdp_ice_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def pdp_ice_divergence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How far each account's curves depart from the average, which points to interactions."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     grid = Grid.of(book.accounts, [LATEST_STATUS, CREDIT_LINE])
     return curve_checks.divergence(book.spread_accounts, book.gbm, grid)
 
 
-def monotonicity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def monotonicity_check(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Whether average and individual curves move only in the direction that lenders expect."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     grid = Grid.of(book.accounts, [p for p in PREDICTORS if p.name in book.expected_signs])
     return curve_checks.monotonicity(book.spread_accounts, book.models, grid, book.expected_signs)
 
 
+def any_scorer_curve_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under a blend of both models, whose curves depart from the average or run the wrong way."""
+    book = CreditBook(spark, data_dir)
+    signs = {spec.feature: spec.expected_sign for spec in book.specs}
+    grid = Grid.of(book.accounts, [p for p in PREDICTORS if signs.get(p.name)] or [CREDIT_LINE])
+
+    def blend(records: DataFrame) -> DataFrame:
+        return records.withColumn("p1", (book.gbm.p1() + book.glm.p1()) / 2)
+
+    return curve_checks.audit_curves(book.spread_accounts, blend, grid, signs)
+
+
 def extreme_value_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both models react to missing and extreme inputs, one predictor at a time."""
     book = CreditBook(spark, data_dir)
@@ -148,7 +170,9 @@ def stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def counterfactual_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_steps(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Which arrears each declined account would have to clear, in order, to be approved."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return what_if.clear_arrears(book.spread_accounts, book.gbm, PAYMENT_STATUSES)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskglass.jobs import modelling, saving
+from riskglass.jobs import backtest, modelling, saving
 from riskglass.operators import curves
 from riskglass.operators.grids import Grid
 from riskglass.operators.importance import model_importance
+from riskglass.operators.metrics import binary_metrics
+from riskglass.operators.records import fitting_side, union_all
 from riskglass.operators.scoring import score
 from riskglass.sources.book import PREDICTOR, CreditBook
 from riskglass.sources.folders import checkpoint, output_folder
-from riskglass.sources.tables import Table
+from riskglass.sources.saved_models import save_model
+from riskglass.sources.tables import Table, write_tables
 from riskglass.training import logistic, selection
+from riskglass.training.additive import fit_additive
 from riskglass.training.boosting import Recipe, fit_boosted, fit_boosted_on_all
 
 
@@ -114,3 +118,55 @@ def glm_ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparable logistic coefficients under three ridge penalties, steady on rare levels."""
     book = CreditBook(spark, data_dir)
     return logistic.ridge_path(book.training_rows, book.predictors, (0.1, 0.01, 0.001))
+
+
+def fitted_performance_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit both models and report their quality at every cut-off, on validation and test rows.
+
+    There is nothing to report unless the fitting rows hold both classes.
+    """
+    book, output = CreditBook(spark, data_dir), output_folder(spark, output_dir)
+    report = modelling.train_and_publish(book.past_accounts, book.accounts, output).tables
+    summary = F.broadcast(report["metrics"].drop("gini", "rmse"))
+    full = report["cut_offs"].join(summary, ["model", "split_name"])
+    return full.where(F.lit(book.can_teach))
+
+
+def saved_model_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the boosted model, then explain every account from the saved folder alone.
+
+    There is nothing to explain unless the fitting rows hold both classes.
+    """
+    book, folder = CreditBook(spark, data_dir), output_folder(spark, output_dir) / "gbm_model"
+    model = fit_boosted(book.training_rows, book.predictors)
+    save_model(model, Table(folder))
+    before = book.accounts.select("id", model.p1().alias("fitted_p1"))
+    explained = saving.explain_saved(folder.path, book.spread_accounts)
+    return explained.join(before, "id").where(F.lit(book.can_teach))
+
+
+def gam_train_explain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit one readable curve per predictor, and show what each value of each account adds.
+
+    Writes ``metrics`` and ``curves``. No account is explained unless both classes were fitted.
+    """
+    book = CreditBook(spark, data_dir)
+    model = fit_additive(fitting_side(book.training_rows), book.predictors)
+    test = book.labelled_accounts.withColumn("split_name", F.lit("test"))
+    unseen = model.score(union_all([book.validation_rows, test]))
+    tables = {"metrics": binary_metrics(unseen, ["split_name"]), "curves": model.curves(spark)}
+    write_tables(output_folder(spark, output_dir), tables)
+    return model.explain(book.spread_accounts).where(F.lit(book.can_teach))
+
+
+def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each month's requests by a model of what was known before, beside their outcomes."""
+    book = CreditBook(spark, data_dir)
+    reports = book.table("request_outcomes")
+    return backtest.replay_retraining(book.training_rows, book.requests, reports, book.predictors)

@@ -10,14 +10,15 @@ from riskglass.operators.records import first_records
 from riskglass.operators.scoring import score, score_each, score_side_by_side, with_prediction
 from riskglass.sources.book import CreditBook
 from riskglass.sources.folders import output_folder
-from riskglass.sources.tables import Table
+from riskglass.sources.tables import DividedTable, Table
+from riskglass.training import calibration
 
 SCORE_COLUMNS = ("id", "margin", "predict", "p0", "p1")
 
 
-def score_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_gbm(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every current account with the stored boosted model."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return with_prediction(score(book.accounts, book.gbm)).select(*SCORE_COLUMNS)
 
 
@@ -33,21 +34,49 @@ def sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_each(book.requests, book.models).select("model", "request_id", "margin", "p1")
 
 
-def preview(spark: SparkSession, data_dir: str, rows: int = 6) -> DataFrame:
+def preview(
+    spark: SparkSession, data_dir: str, rows: int = 6, model_dir: str | None = None
+) -> DataFrame:
     """The first accounts' predictions by both models, side by side. Only these are scored."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     scored = score_side_by_side(first_records(book.accounts, rows), book.models)
     row_no = F.row_number().over(Window.orderBy("id"))
     return scored.select(row_no.alias("row_no"), "id", "gbm_p1", "glm_p1")
 
 
-def publish_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Publish both models' scores of all requests, as the SQL table ``published_scores``."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     output = output_folder(spark, output_dir) / "published_scores"
     return publishing.publish_scores(book.requests, book.models, output)
 
 
+def scores_handover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Switch ``released_scores`` from the logistic to the boosted model, as another job sees it."""
+    book, name = CreditBook(spark, data_dir), "released_scores"
+    output, reader = output_folder(spark, output_dir), spark.newSession()
+    table, reports = Table(output / name), DividedTable(output / "daily_reports", "release_no")
+    for release_no, model in enumerate([book.glm, book.gbm], start=1):
+        publishing.release_scores(book.requests, model, table, name)
+        found = publishing.daily_report(reader, name, table.folder.path)
+        reports.part(str(release_no)).write(found)
+    return reports.read().selectExpr("int(release_no) AS release_no", "* EXCEPT (release_no)")
+
+
+def calibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct the long model's probabilities by reported outcomes, keeping its ranking."""
+    book = CreditBook(spark, data_dir)
+    model = book.tree_model("gbm_long")
+    steps = Table(output_folder(spark, output_dir) / "calibration_steps")
+    steps.write(calibration.fit_steps(score(book.settled_requests, model)))
+    corrected = calibration.calibrate(score(book.accounts, model), steps.read())
+    return corrected.select("id", "p1", "step_no", "calibrated_p", "step_requests")
+
+
 def scores_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current score per account by merging in each month's requests."""
     book = CreditBook(spark, data_dir)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskglass.models.trees import TreeModel
 from riskglass.operators import flowchart
-from riskglass.operators.records import append_rows
+from riskglass.operators.records import append_rows, label_of
 from riskglass.operators.scoring import score
-from riskglass.sources.book import PREDICTORS, CreditBook
+from riskglass.sources.book import PREDICTORS, TARGET, CreditBook
 from riskglass.sources.folders import output_folder
 from riskglass.sources.tables import Table
 from riskglass.training.surrogate import depth_sweep, fit_surrogates
 
 
-def surrogate_flowchart(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_flowchart(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The boosted model as a flowchart: a labelled tree of depth 3 fitted to its scores."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     tree = fit_surrogates(score(book.spread_accounts, book.gbm), PREDICTORS).tree()
     described = "path", "node_type", "node_label", "edge_label", "rule"
     nodes = flowchart.flowchart(spark, tree)
@@ -43,9 +49,11 @@ def surrogate_per_branch(
     return fitted.routed
 
 
-def surrogate_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_depth_sweep(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How much fidelity each further level of a surrogate buys, up to depth 6."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return depth_sweep(score(book.spread_accounts, book.gbm), PREDICTORS, max_depth=6)
 
 
@@ -72,7 +80,25 @@ def surrogate_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowchart.fidelity(score(append_rows(sources), book.gbm), book.surrogate, ["source"])
 
 
-def node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_traffic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The requests passing each node of the boosted model, against its share of training rows."""
-    book = CreditBook(spark, data_dir)
+    book = CreditBook(spark, data_dir, model_dir)
     return flowchart.node_traffic(book.requests, book.gbm)
+
+
+def ensemble_flowcharts(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = ("gbm", "gbm_long"),
+    tree_no: int | None = None,
+) -> DataFrame:
+    """Every boosted tree, or one chosen by number, as a flowchart with accounts and defaults."""
+    book = CreditBook(spark, data_dir)
+
+    def charts(model: TreeModel) -> DataFrame:
+        chosen = model if tree_no is None else model.tree(tree_no)
+        nodes = flowchart.ensemble_flowcharts(book.spread_accounts, chosen, label_of(TARGET))
+        return nodes if tree_no is None else nodes.withColumn("tree_no", F.lit(tree_no))
+
+    both = append_rows({name: charts(book.tree_model(name)) for name in models}, "model_name")
+    return both.selectExpr("node_id", "* EXCEPT (node_id)")

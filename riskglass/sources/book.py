@@ -14,7 +14,9 @@ from riskglass.models.trees import NODE_SCHEMA, TreeModel
 from riskglass.operators import records
 from riskglass.predictors import Predictor, require_predictors, select_predictors
 from riskglass.sources.folders import Folder
+from riskglass.sources.saved_models import load_model
 from riskglass.sources.small import collect_small
+from riskglass.sources.tables import Table
 
 TARGET = "default_payment_next_month"
 PAYMENT_STATUSES = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
@@ -51,10 +53,14 @@ def account_predictors(accounts: DataFrame) -> list[Predictor]:
 
 
 class CreditBook:
-    """The folder holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """The folder holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A model that a job saved in ``model_dir`` takes the place of the stored boosted one.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
         self.spark = spark
+        self._model_dir = model_dir
         self.folder = Folder(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
@@ -103,6 +109,11 @@ class CreditBook:
         """Past accounts with a known ``label``, and their ``split_name``."""
         return records.with_split(records.labelled(self.past_accounts, TARGET))
 
+    @cached_property
+    def can_teach(self) -> bool:
+        """Whether the fitting rows hold both defaulters and others."""
+        return records.has_both_classes(records.fitting_side(self.training_rows))
+
     @cached_property
     def validation_rows(self) -> DataFrame:
         return self.training_rows.where(F.col("split_name") == "valid")
@@ -152,6 +163,8 @@ class CreditBook:
 
     @cached_property
     def gbm(self) -> TreeModel:
+        if self._model_dir:
+            return load_model(Table(Folder(self.spark, self._model_dir)), PREDICTORS)
         return self.tree_model("gbm")
 
     @cached_property

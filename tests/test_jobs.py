@@ -10,16 +10,13 @@ from riskglass import cli
 from riskglass.jobs import publishing, review
 from riskglass.jobs.loading import load_extracts
 from riskglass.jobs.modelling import run_workflow
-from riskglass.jobs.stability import compare_refits
 from riskglass.plans import attribution, curves, evaluation, fitting, preparation, scoring
 from riskglass.plans.attribution_sql import CONTRIBUTIONS_BACKFILL
 from riskglass.plans.preparation_sql import READ_CSV
 from riskglass.plans.scoring_sql import SCORES_UPSERT
-from riskglass.sources.book import PREDICTORS
 from riskglass.sources.csv import infer_column_types, read_lines
 from riskglass.sources.folders import Folder
 from riskglass.sources.tables import Table
-from riskglass.training.boosting import Recipe
 from tests import books, brute_force
 from tests.brute_force import rows_of
 from tests.comparison import assert_same_rows, run_sql, statement_of
@@ -59,6 +56,7 @@ def test_randomly_damaged_lines_are_judged_as_in_sql(spark, tmp_path):
     # The lines are made up, and corrupted on purpose.
     chance, lines = random.Random(9), []
     pieces = ['"', '""', ",", " ", "\\", "-", "+", ".", "e", "9" * 9, "#", "\t", "\0", "é", "٣", ""]
+    pieces.append("\uffff")
     for id in range(4000):
         branch = "".join(chance.choices(pieces, k=chance.randrange(4)))
         account = {"id": id, books.TARGET: 1, **books.random_record(chance), "branch": branch}
@@ -125,8 +123,13 @@ def test_a_new_model_sees_risk_rise_with_arrears(spark, small, small_dir):
 
 
 def test_publishing_a_model_again_replaces_only_its_rows(spark, odd, output):
+    other = spark.newSession()
+
     def sizes() -> dict:
-        return dict(spark.sql("SELECT model, count(*) FROM published_scores GROUP BY 1").collect())
+        by_name = other.sql("SELECT model, count(*) FROM published_scores GROUP BY 1").collect()
+        by_folder = other.read.parquet(output.path).groupBy("model").count().collect()
+        assert dict(by_name) == dict(by_folder)
+        return dict(by_name)
 
     n = odd.requests.count()
     publishing.publish_scores(odd.requests, odd.models, output)
@@ -186,9 +189,7 @@ def test_review_writes_every_section_and_reports_the_same_figures(spark, small,
 
 
 def test_explanations_of_refitted_models_differ_but_resemble(small):
-    found = compare_refits(
-        small.training_rows, small.accounts, PREDICTORS, resamples=2, recipe=Recipe(max_trees=8)
-    ).collect()
+    found = evaluation.explanation_stability(small.spark, small.folder.path, resamples=2).collect()
     assert sorted(row.resample for row in found) == [1, 2]
     for row in found:
         assert row.rank_correlation > 0.4 and row.top_three_kept >= 2
