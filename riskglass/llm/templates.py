@@ -93,12 +93,13 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
             .select(*KEY, "line_no", "leaf", let(words("line"), _shape).alias("tokens"))
             .withColumn("shape", F.xxhash64("tokens"))
         )
-        templates = scratch.keep(_generalise(candidates, tree, scratch))
-        parsed = scratch.keep(candidates.drop("tokens").join(templates, ["leaf", "shape"]))
-        recurring = scratch.keep(_recurring(parsed, "template", tree))
+        templates = broadcast_if_small(scratch.keep(_generalise(candidates, tree, scratch)))
+        line = [*KEY, "line_no", "template"]
+        parsed = scratch.keep(candidates.join(templates, ["leaf", "shape"]).select(*line).distinct())
+        recurring = broadcast_if_small(scratch.keep(_recurring(parsed, "template", tree)))
+        # Nothing is grouped after this join, so Spark is free to split a template that many have.
         found = parsed.join(recurring, "template")
-        wanted = [*KEY, "line_no", "template", "n_documents", "first_id"]
-        return store(found.select(*wanted).distinct()).rows
+        return store(found.select(*line, "n_documents", "first_id")).rows
 
 
 def _recurring(rows: DataFrame, column: str, tree: TemplateTree) -> DataFrame:

@@ -60,6 +60,10 @@ def test_the_first_holder_can_keep_a_template(spark):
     assert [row.doc_id for row in cleaned.collect() if "shared" in row.text] == [3]
 
 
+def test_an_empty_table_stays_empty(spark):
+    assert drop_template_lines(documents(spark, [])).isEmpty()
+
+
 def test_sample_corpus_loses_its_common_lines_and_little_else(spark, medium_dir):
     statement = """SELECT line, count(*) AS n
         FROM (SELECT text, unnest(string_split(text, chr(10))) AS line FROM documents)
