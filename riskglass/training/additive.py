@@ -88,7 +88,7 @@ def fit_additive(
     parts = [part for own in _parts(knots) for part in own]
     with WorkingTable(_with_parts(rows, knots).select("label", *names(parts))) as design:
         penalty = stiffness / max(1, design.rows.count())
-        return AdditiveModel(knots, fit_logistic(design.rows, parts, penalty))
+        return AdditiveModel(knots, fit_logistic(design.rows, parts, penalty, drop_first=False))
 
 
 def _parts(knots: Mapping[Predictor, Sequence[float]]) -> list[dict[Predictor, str]]:

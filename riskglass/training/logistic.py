@@ -81,13 +81,13 @@ class Design:
 
 
 def fit_logistic(
-    rows: DataFrame, predictors: Sequence[Predictor], penalty: float = 0.0
+    rows: DataFrame, predictors: Sequence[Predictor], penalty: float = 0.0, drop_first: bool = True
 ) -> LogisticModel:
     """Fit to labelled rows. The coefficients are on the predictors' own scale, and 0 without rows.
 
-    Each predictor's first level is the baseline, unless a penalty draws all levels together.
+    With ``drop_first``, each predictor's first level is the baseline and has no term.
     """
-    design = Design(rows, predictors, drop_first=not penalty)
+    design = Design(rows, predictors, drop_first)
     constant = Term(INTERCEPT, INTERCEPT, INTERCEPT, None, 0.0, 1.0)
     if not design.n:
         return LogisticModel([constant, *design.terms], predictors)
