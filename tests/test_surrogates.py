@@ -14,6 +14,7 @@ from riskglass.operators.scoring import score
 from riskglass.plans import surrogates
 from riskglass.plans.surrogates_sql import SEGMENTS_WITHOUT_RULES
 from riskglass.sources.book import PREDICTORS, CreditBook
+from riskglass.training.cell_search import search_splits
 from riskglass.training.surrogate import depth_sweep, fit_surrogates
 from tests.brute_force import is_missing, rows_of, squared_error
 from tests.comparison import assert_same_rows, run_sql
@@ -134,6 +135,27 @@ def test_crowded_numbers_are_split_exactly(spark, many_partitions, step):
     assert (row.leaves, row.r2) == (2, 1.0)
 
 
+def test_a_cut_is_found_inside_a_cell_that_is_divided_twice(spark):
+    accounts = spark.range(5000).selectExpr(
+        "'T' AS path",
+        "if(id = 0, 81900D, 82000 + id * 1e-7D) AS limit_bal",
+        "if(id < 1234, 0.3D, 0.2D) + id % 7 / 100 AS p1",
+    )
+    [node] = search_splits(accounts, PREDICTORS[:1], "p1").collect()
+    assert (node.left_n, node.threshold) == (1234, 82000 + 1234 * 1e-7)
+
+
+def test_too_many_cells_change_the_plan_but_not_the_tree(book, monkeypatch):
+    def fitted_nodes():
+        nodes = fit_surrogates(score(book.accounts, book.gbm), PREDICTORS).nodes
+        as_text = {side: F.to_json(side) for side in ("left_levels", "right_levels")}
+        return nodes.withColumns(as_text).toArrow()
+
+    from_cells = fitted_nodes()
+    monkeypatch.setattr("riskglass.training.cell_search.MAX_CELLS", 0)
+    assert_same_rows(from_cells, fitted_nodes())
+
+
 def test_a_constant_score_is_not_split(odd):
     found = depth_sweep(odd.accounts.withColumn("p1", F.lit(0.1)), PREDICTORS, max_depth=2)
     assert found.select("leaves", "rmse", "r2").distinct().collect() == [(1, 0.0, None)]
