@@ -115,17 +115,8 @@ class LogisticModel(Model):
             f" * coalesce({predictor.number_sql}, {sql.literal(t.term_mean)})"
             for t in self._terms_of(predictor.name, "numeric")
         ]
-        entries = [
-            f"{sql.literal(predictor.value_of(level))}, {sql.literal(coefficient)}"
-            for level, coefficient in self._level_coefficients(predictor.name).items()
-            if predictor.value_of(level) is not None
-        ]
-        if entries:
-            key = predictor.column_sql
-            lookup = f"map({', '.join(entries)})"
-            if predictor.is_integer:
-                lookup = f"CAST({lookup} AS map<bigint, double>)"
-            parts.append(f"coalesce({lookup}[{key}], 0D)")
+        if by_level := self._level_coefficients(predictor.name):
+            parts.append(f"coalesce({predictor.lookup_sql(by_level, 'double')}, 0D)")
         return f"({' + '.join(parts) or '0D'})"
 
     def _effect_function(self, feature: str) -> Callable[[pa.Array], np.ndarray]:

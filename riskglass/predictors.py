@@ -6,8 +6,10 @@ compared exactly. Levels sort by number in integer columns and by code point oth
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Collection, Iterable, Sequence
+import zlib
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from riskglass.functions import sql
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+# Spark searches a map entry by entry, so more levels than this are dealt into several maps.
+LEVELS_PER_MAP = 64
 
 Value = int | float | str | None
 
@@ -63,6 +67,22 @@ class Predictor:
     def in_level_order(self, levels: Iterable[str | None]) -> list[str | None]:
         return sorted(levels, key=lambda level: (level is None, self.value_of(level)))
 
+    def lookup_sql(self, by_level: Mapping[str, int | float], value_type: str) -> str:
+        """The number listed for the row's level, or null, at a cost that more levels don't raise."""
+        known = [level for level in by_level if self.value_of(level) is not None]
+        if not known:
+            return f"CAST(NULL AS {value_type})"
+        buckets = [[] for _ in range(math.ceil(len(known) / LEVELS_PER_MAP))]
+        for level in known:
+            entry = sql.literal(self.value_of(level)), sql.literal(by_level[level])
+            buckets[zlib.crc32(level.encode()) % len(buckets)].extend(entry)
+        kind = f"map<{'bigint' if self.is_integer else 'string'}, {value_type}>"
+        maps = [f"CAST(map({', '.join(entries)}) AS {kind})" for entries in buckets]
+        if len(maps) == 1:
+            return f"{maps[0]}[{self.column_sql}]"
+        bucket = f"int(crc32(binary({self.level_sql})) % {len(maps)})"
+        return f"array({', '.join(maps)})[{bucket}][{self.column_sql}]"
+
 
 def names(predictors: Iterable[Predictor]) -> list[str]:
     return [predictor.name for predictor in predictors]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups bound what a task holds at once when single rows are large blocks.
@@ -110,17 +111,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class WorkingTable:
     """Rows that a job reads many times, kept in a new folder of the shared scratch space.
 
-    The folder goes when the table is closed, or else when the application ends.
+    The folder goes when the table is closed, or else when the application ends. The rows are read
+    back in their own schema, unless ``read_as`` gives another that is stored alike.
     """
 
-    def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), cache: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        cache: bool = False,
+        read_as: StructType | None = None,
+    ):
         spark = rows.sparkSession
         self._folder = output_folder(spark)
         writer = rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
         writer.parquet(self._folder.path)
         files, location = self._folder.locate()
         files.deleteOnExit(location)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.rows = spark.read.schema(read_as or rows.schema).parquet(self._folder.path)
         if cache:
             self.rows.persist()
 

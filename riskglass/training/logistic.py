@@ -3,81 +3,88 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from riskglass.functions import sql
 from riskglass.models.logistic import INTERCEPT, MAX_TERMS, LogisticModel, Term
 from riskglass.operators.levels import level_counts
 from riskglass.predictors import Predictor, categorical, numeric
 from riskglass.session import concurrently
-from riskglass.sources.folders import checkpoint
+from riskglass.sources.folders import WorkingTable
 from riskglass.sources.small import collect_small, local_table
 
 MAX_ITERATIONS = 1000
 # With a single class the best intercept is infinite. This one leaves a loss of about 1e-13.
 INTERCEPT_LIMIT = 30.0
+VECTOR_SCHEMA = StructType().add("label", "double").add("features", VectorUDT())
+# The ``type`` of a stored vector that lists its indices.
+SPARSE = 0
 
 
-class Design:
+class Design(ExitStack):
     """The terms that labelled rows give rise to, and the rows as vectors of those terms.
 
     Numbers are centred and multiplied by their ``scales`` entry, a missing one counting as the
     mean. Each non-null level has a 0/1 term, except each predictor's first under ``drop_first``.
+    The source is read once, into working tables that last until the ``with`` block ends.
     """
 
     def __init__(self, rows: DataFrame, predictors: Sequence[Predictor], drop_first: bool):
-        self._rows, self._numbers = rows, numeric(predictors)
-        self._levels: dict[Predictor, list[str]] = {}
+        super().__init__()
+        needed = rows.selectExpr("label", *[p.column_sql for p in predictors])
+        self._rows = self.enter_context(WorkingTable(needed)).rows
+        self._numbers, self._coded = numeric(predictors), categorical(predictors)
+        self._places: dict[Predictor, dict[str, int]] = {}
         self.terms: list[Term] = []
         self.scales: list[float] = []
 
-        moments = [
-            f"array(zeroifnull(avg({x})), if(min({x}) < max({x}), stddev_pop({x}), 0))"
-            for x in (predictor.number_sql for predictor in self._numbers)
-        ]
-        self.n, positives, *found = rows.selectExpr("count(*)", "sum(label)", *moments).first()
+        moments, counts = concurrently(rows.sparkSession, [self._moments, self._level_counts])
+        self.n, positives, *found = moments
         self.has_both_classes = 0 < (positives or 0) < self.n
         for p, (mean, deviation) in zip(self._numbers, found):
             self.terms.append(Term(p.name, "numeric", p.name, None, 0.0, mean))
             self.scales.append(1 / deviation if deviation else 0.0)
-        if categorical(predictors):
-            self._add_levels(categorical(predictors), drop_first)
-
-    def _add_levels(self, predictors: Sequence[Predictor], drop_first: bool) -> None:
-        counts = collect_small(level_counts(self._rows, predictors).dropna(), MAX_TERMS, "levels")
-        for p in predictors:
+        for p in self._coded:
             share = {row.cat_value: row.n / self.n for row in counts if row.feature == p.name}
-            if levels := p.in_level_order(share)[drop_first:]:
-                self._levels[p] = levels
+            levels = p.in_level_order(share)[drop_first:]
+            self._places[p] = {level: place for place, level in enumerate(levels, len(self.terms))}
             self.terms += [Term(f"{p.name}.{v}", "level", p.name, v, 0.0, share[v]) for v in levels]
             self.scales += [1.0] * len(levels)
 
+    def _moments(self) -> Row:
+        moments = [
+            f"array(zeroifnull(avg({x})), if(min({x}) < max({x}), stddev_pop({x}), 0))"
+            for x in (predictor.number_sql for predictor in self._numbers)
+        ]
+        return self._rows.selectExpr("count(*)", "sum(label)", *moments).first()
+
+    def _level_counts(self) -> list[Row]:
+        if not self._coded:
+            return []
+        return collect_small(level_counts(self._rows, self._coded).dropna(), MAX_TERMS, "levels")
+
     def vectors(self) -> DataFrame:
+        """``label`` and ``features``: sparse vectors, written by SQL in MLlib's stored form."""
         numbers = [
-            F.zeroifnull((F.expr(p.number_sql) - term.term_mean) * scale).alias(f"number_{i}")
-            for i, (p, term, scale) in enumerate(zip(self._numbers, self.terms, self.scales))
+            f"coalesce(({p.number_sql} - ({sql.literal(t.term_mean)})) * {sql.literal(scale)}, 0D)"
+            for p, t, scale in zip(self._numbers, self.terms, self.scales)
         ]
-        codes = []
-        for i, (p, levels) in enumerate(self._levels.items()):
-            known = sql.array(map(p.value_of, levels), p.data_type)
-            # Levels without a term share the last code, which the encoder leaves out.
-            position = f"zeroifnull(array_position({known}, {p.column_sql}))"
-            code = f"pmod({position} - 1, {len(levels) + 1})"
-            size = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-            codes.append(F.expr(code).alias(f"code_{i}", metadata=size))
-        coded = self._rows.select("label", *numbers, *codes)
-        if codes:
-            inputs = coded.columns[-len(codes) :]
-            encoder = OneHotEncoder(inputCols=inputs, outputCols=[f"{c}_terms" for c in inputs])
-            coded = encoder.fit(coded).transform(coded).drop(*inputs)
-        assembler = VectorAssembler(inputCols=coded.columns[1:], outputCol="features")
-        # Without the checkpoint, every step of the solver would ship this whole plan to the tasks.
-        return checkpoint(assembler.transform(coded).select("label", "features"))
+        places = [p.lookup_sql(own, "int") for p, own in self._places.items()]
+        features = f"""named_struct(
+            'type', {SPARSE}Y, 'size', {len(self.terms)},
+            'indices', {sql.array(range(len(numbers)), "int")} || _places,
+            'values', CAST(array({", ".join(numbers)}) AS array<double>)
+                || array_repeat(1D, size(_places)))"""
+        coded = self._rows.selectExpr(
+            "*", f"array_compact(CAST(array({', '.join(places)}) AS array<int>)) AS _places"
+        ).selectExpr("double(label) AS label", f"{features} AS features")
+        return self.enter_context(WorkingTable(coded, read_as=VECTOR_SCHEMA)).rows
 
 
 def fit_logistic(
@@ -87,11 +94,11 @@ def fit_logistic(
 
     With ``drop_first``, each predictor's first level is the baseline and has no term.
     """
-    design = Design(rows, predictors, drop_first)
     constant = Term(INTERCEPT, INTERCEPT, INTERCEPT, None, 0.0, 1.0)
-    if not design.n:
-        return LogisticModel([constant, *design.terms], predictors)
-    fitted = _solve(design.vectors(), penalty, tolerance=1e-7)
+    with Design(rows, predictors, drop_first) as design:
+        if not design.n:
+            return LogisticModel([constant, *design.terms], predictors)
+        fitted = _solve(design.vectors(), penalty, tolerance=1e-7)
     coefficients = (fitted.coefficients.toArray() * design.scales).tolist()
     terms = [term._replace(coefficient=value) for term, value in zip(design.terms, coefficients)]
     intercept = fitted.intercept
@@ -111,11 +118,11 @@ def ridge_path(
     """
     spark = rows.sparkSession
     schema = "step int, term string, penalty double, coefficient double, objective double"
-    design = Design(rows, predictors, drop_first=False)
-    if not design.has_both_classes:
-        return local_table(spark, [], schema)
-    vectors = design.vectors()
-    solutions = concurrently(spark, [partial(_solve, vectors, each, 1e-9) for each in penalties])
+    with Design(rows, predictors, drop_first=False) as design:
+        if not design.has_both_classes:
+            return local_table(spark, [], schema)
+        solve = partial(_solve, design.vectors(), tolerance=1e-9)
+        solutions = concurrently(spark, [partial(solve, penalty) for penalty in penalties])
     terms = [INTERCEPT, *(term.term for term in design.terms)]
     path = []
     for step, (penalty, fitted) in enumerate(zip(penalties, solutions), start=1):

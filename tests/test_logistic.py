@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskglass.models.logistic import LogisticModel
 from riskglass.plans import fitting
+from riskglass.predictors import Predictor
 from riskglass.sources.book import PREDICTORS, CreditBook
 from riskglass.training.logistic import fit_logistic, ridge_path
 from tests import brute_force
@@ -86,3 +87,15 @@ def test_one_class_and_useless_columns(odd):
         assert terms["age"].term_mean == terms["age"].coefficient == 0
         assert terms["limit_bal"].coefficient == 0
     assert ridge_path(one_class, PREDICTORS, [0.1]).isEmpty()
+
+
+@pytest.mark.parametrize("office, kind", [("'é ' || id % 3000", "string"), ("id % 3000 - 9", "int")])
+def test_every_level_of_a_wide_predictor_keeps_its_own_term(spark, office, kind):
+    rows = spark.range(9000).selectExpr(
+        f"CAST({office} AS {kind}) AS office", "int(pmod(hash(id % 3000), 2)) AS label"
+    )
+    model = fit_logistic(rows, [Predictor("office", kind, True)], penalty=1e-5, drop_first=False)
+    assert len(model.levels("office")) == 3000
+    assert rows.where((model.margin() > 0).cast("int") != F.col("label")).isEmpty()
+    unknown = spark.sql(f"SELECT CAST(col1 AS {kind}) AS office FROM VALUES (NULL), (77777)")
+    assert unknown.select(model.margin()).collect() == [(model.intercept,)] * 2
