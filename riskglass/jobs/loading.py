@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskglass.operators.records import append_rows
+from riskglass.operators.records import append_rows, spread
 from riskglass.sources.book import ACCOUNT_LAYOUT
 from riskglass.sources.csv import parse_by_headers, parse_lines, read_lines
 from riskglass.sources.folders import Folder, WorkingTable
 from riskglass.sources.tables import write_tables
 
 QUARANTINE = "quarantine"
+LINE_COLUMNS = ("file_name", "line_text")
 
 
-def parse_accounts(lines: DataFrame) -> DataFrame:
+def parse_accounts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Data lines as account records. A line without an id is not well-formed."""
-    return parse_lines(lines.select("file_name", "line_text"), ACCOUNT_LAYOUT, required=["id"])
+    return parse_lines(lines.select(*keep, *LINE_COLUMNS), ACCOUNT_LAYOUT, required=["id"])
 
 
 def load_extracts(extracts: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
@@ -26,9 +27,9 @@ def load_extracts(extracts: Mapping[str, DataFrame], output: Folder) -> dict[str
 
     Every data line ends up either in its table or, with file name and text, in ``quarantine``.
     """
-    lines = {name: parse_accounts(own) for name, own in extracts.items()}
-    ok, origin = F.col("well_formed"), F.struct("folder", "file_name", "line_text")
-    judged = append_rows(lines, "folder").select(
+    lines = {name: own.select(*LINE_COLUMNS) for name, own in extracts.items()}
+    ok, origin = F.col("well_formed"), F.struct("folder", *LINE_COLUMNS)
+    judged = parse_accounts(spread(append_rows(lines, "folder")), keep=["folder"]).select(
         *ACCOUNT_LAYOUT,
         F.when(~ok, origin).alias("line"),
         F.when(ok, F.col("folder")).otherwise(QUARANTINE).alias("table"),
