@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskglass.llm.documents import compute_once, let, or_empty
 from riskglass.llm.scratch import Scratch, store
 from riskglass.operators.ordered import running_totals
+from riskglass.sources.folders import WorkingTable
 
 MARKERS = r"^[ \t]*>[> \t]*"
 ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^\n]{0,80}:\s*$"
@@ -40,8 +41,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     one before it. Quotes may be re-wrapped or cut to whole sentences or lines, and may differ in
     case and punctuation. Lines such as "Ann wrote:" go with their quote; fenced code is no quote.
     """
-    with Scratch() as scratch:
-        linked = store(_linked(messages, scratch)).rows
+    linked = _linked(messages).rows
     return linked.select("thread.conv_id", *linked.drop("thread").columns)
 
 
@@ -55,7 +55,7 @@ def build_conversations(messages: DataFrame, max_messages: int = 1000) -> DataFr
     markup that a message itself contains is defused.
     """
     with Scratch() as scratch:
-        linked = scratch.keep(_linked(messages, scratch))
+        linked = scratch.enter_context(_linked(messages)).rows
         places = _places(linked.select(*MESSAGE, "parent"), scratch)
         said = F.struct("turn", "role", "text").alias("said")
         in_order = F.sort_array(F.collect_list(F.struct("step", said)))["said"]
@@ -75,21 +75,44 @@ def build_conversations(messages: DataFrame, max_messages: int = 1000) -> DataFr
     )
 
 
-def _linked(messages: DataFrame, scratch: Scratch) -> DataFrame:
-    order = [F.col("turn").asc_nulls_last(), "digest"]
-    distinct = _parsed(messages).dropDuplicates(["thread", "turn", "digest"])
-    numbered = scratch.keep(
-        running_totals(distinct.withColumn("one", F.lit(1)), ["thread"], order, ["one"]).selectExpr(
-            "thread", "running_one AS position", "turn", "role", "text", "passages"
+def _linked(messages: DataFrame) -> WorkingTable:
+    """Texts wait in a table while their keys are numbered and linked, and are then joined once."""
+    with Scratch() as scratch:
+        parsed = scratch.keep(_parsed(messages).withColumn("row_no", F.monotonically_increasing_id()))
+        numbered = scratch.keep(_numbered(parsed))
+        hashed = scratch.keep(parsed.select("row_no", "passages").join(numbered, "row_no"))
+        quotes = scratch.keep(_quotes(hashed.select(*MESSAGE, F.inline("passages")), scratch))
+        said = parsed.select("row_no", "turn", "role", "text")
+        return store(
+            numbered.join(quotes, MESSAGE, "left")
+            .join(said, "row_no")
+            .selectExpr(
+                *MESSAGE,
+                "turn",
+                "role",
+                "text",
+                "coalesce(quotes[0].source, nullif(position - 1, 0)) AS parent",
+                "coalesce(quotes, array()) AS quotes",
+            )
         )
-    )
-    passages = numbered.select(*MESSAGE, F.inline("passages"))
+
+
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """The ``position`` of each distinct message in its thread, and the ``row_no`` of one copy."""
+    order = [F.col("turn").asc_nulls_last(), "digest"]
+    distinct = parsed.groupBy("thread", "turn", "digest").agg(F.min("row_no").alias("row_no"))
+    counted = running_totals(distinct.withColumn("one", F.lit(1)), ["thread"], order, ["one"])
+    return counted.selectExpr("row_no", "thread", "running_one AS position")
+
+
+def _quotes(passages: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``quotes`` of each message that has any with a known source."""
     authors = scratch.keep(
         passages.where("level = 0").groupBy("thread", "hash").agg(F.min("position").alias("author"))
     )
     source = F.when(F.col("author") < F.col("position"), F.col("author"))
     found = F.when(F.col("source").isNotNull(), F.col("chars"))
-    quotes = (
+    return (
         passages.where("level > 0")
         .join(authors, ["thread", "hash"], "left")
         .groupBy(*MESSAGE, "level", source.alias("source"))
@@ -103,14 +126,6 @@ def _linked(messages: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy(*MESSAGE)
         .agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("quotes"))
     )
-    return numbered.join(quotes, MESSAGE, "left").selectExpr(
-        *MESSAGE,
-        "turn",
-        "role",
-        "text",
-        "coalesce(quotes[0].source, nullif(position - 1, 0)) AS parent",
-        "coalesce(quotes, array()) AS quotes",
-    )
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
