@@ -24,7 +24,9 @@ from riskglass.sources.folders import WorkingTable
 MARKERS = r"^[ \t]*>[> \t]*"
 ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^\n]{0,80}:\s*$"
 CODE_FENCE = r"\n(?=```)"
-SENTENCE_BREAK = r"(?<=[.!?])\s|\n\n"
+# Everything but letters, digits, spaces, line feeds and the full stops that end a sentence.
+NOISE = r"[^a-z \n\p{L}\p{N}](?:(?<!\.)|(?!\s))"
+SENTENCE_MARKS = {"\n\n": ".\n", "!": ".", "?": "."}
 # A level is linked only if so much of it is found, so that a stray "Thanks." links nothing.
 LEAST_SHARE_FOUND = 0.25
 OPEN_TURN, CLOSE_TURN = "<|im_start|>", "<|im_end|>"
@@ -185,11 +187,16 @@ def _without_attributions(lines: Column) -> Column:
 
 def _passages(text: Column, level: Column) -> Column:
     """Sentences survive re-wrapping, and lines stand in for them in lists and code."""
-    plain = F.lower(text)
-    pieces = let(plain, lambda own: F.concat(F.split(own, SENTENCE_BREAK), F.split(own, "\n")))
-    normal = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
+    for mark, full_stop in SENTENCE_MARKS.items():
+        text = F.replace(text, F.lit(mark), F.lit(full_stop))
+    normal = F.replace(F.regexp_replace(F.lower(text), NOISE, ""), F.lit(" "))
+
+    def pieces(own: Column) -> Column:
+        sentences = F.split(F.replace(own, F.lit("\n")), r"\.")
+        return F.concat(sentences, F.split(F.replace(own, F.lit(".")), "\n"))
+
     return F.transform(
-        F.array_distinct(F.array_remove(normal, "")),
+        F.array_distinct(F.array_remove(let(normal, pieces), "")),
         lambda own: F.struct(
             level.alias("level"), F.xxhash64(own).alias("hash"), F.length(own).alias("chars")
         ),
