@@ -13,7 +13,7 @@ be of any size: none is ever held in one task or one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskglass.llm.documents import compute_once, let, or_empty
@@ -32,6 +32,8 @@ LEAST_SHARE_FOUND = 0.25
 OPEN_TURN, CLOSE_TURN = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
 MESSAGE = ["thread", "position"]
+# A window holds no more than so many messages of a thread. The size changes no result.
+WINDOW_MESSAGES = 4096
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -206,32 +208,39 @@ def _passages(text: Column, level: Column) -> Column:
 def _places(replies: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``branch`` and ``step`` at which each message stands. One that leads branches has several.
 
-    Every pass doubles the distance over which a message looks back along its branch.
+    Messages that each answer the one just before are settled together. From there, every pass
+    doubles the distance over which a message looks back along its branch.
     """
     answered = ["thread", "parent"]
     eldest = scratch.keep(replies.groupBy(*answered).agg(F.min("position").alias("eldest")))
+    nearby = Window.partitionBy("thread", F.expr(f"position DIV {WINDOW_MESSAGES}"))
+    opens_run = F.expr(f"NOT parent <=> position - 1 OR position % {WINDOW_MESSAGES} = 0")
+    opener = F.last(F.when(opens_run, F.struct("position", "parent", "eldest")), ignorenulls=True)
     table = store(
         replies.join(eldest, answered, "left")
-        .withColumn("done", F.expr("NOT position <=> eldest"))
+        .withColumn("opener", opener.over(nearby.orderBy("position")))
+        .withColumn("done", F.expr("NOT opener.position <=> opener.eldest"))
         .selectExpr(
             *MESSAGE,
-            "if(done, position, parent) AS branch",
-            "bigint(parent IS NOT NULL) AS step",
+            "if(done, opener.position, opener.parent) AS branch",
+            "bigint(opener.parent IS NOT NULL) + position - opener.position AS step",
             "done",
+            "parent",
         )
     )
-    forks = table.rows.where("done AND step = 1").join(replies, MESSAGE)
+    forks = table.rows.where("branch = position AND parent IS NOT NULL")
     leads = scratch.keep(forks.selectExpr("thread", "parent AS position", "branch", "0L AS step"))
     while not table.rows.where("NOT done").isEmpty():
         with table as previous:
-            ahead = previous.rows.toDF("thread", "branch", "further", "more", "arrived")
+            reached = previous.rows.drop("parent")
+            ahead = reached.toDF("thread", "branch", "further", "more", "arrived")
             moved = (
-                previous.rows.where("NOT done")
+                reached.where("NOT done")
                 .join(ahead, ["thread", "branch"])
                 .selectExpr(*MESSAGE, "further", "step + more", "arrived")
             )
-            table = store(previous.rows.where("done").union(moved))
-    return scratch.enter_context(table).rows.drop("done").union(leads)
+            table = store(reached.where("done").union(moved))
+    return scratch.enter_context(table).rows.drop("done", "parent").union(leads)
 
 
 def _marked_up(message: Column) -> Column:

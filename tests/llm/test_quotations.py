@@ -1,7 +1,10 @@
 """Linking replies by their quotes. The messages are made up for the tests."""
 
+import random
+
 import pytest
 
+from riskglass.llm import quotations
 from riskglass.llm.quotations import build_conversations, link_replies
 from riskglass.sources.small import local_table
 from tests.llm.samples import prose
@@ -80,6 +83,22 @@ def test_long_interleaved_exchanges_are_separated_and_cut_into_parts(conversatio
     }
 
 
+def test_branches_equal_a_walk_of_the_reply_tree_across_windows(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "WINDOW_MESSAGES", 7)
+    chance, rows = random.Random(0), [(5, 1, "user", f"{prose(1, 6)}.")]
+    expected = {(1, 0): [1]}
+    for turn in range(2, 120):
+        parent = turn - 1 if chance.random() < 0.7 else chance.randrange(max(1, turn - 6), turn)
+        rows.append((5, turn, "user", f"> {prose(parent, 6)}!\n{prose(turn, 6)}."))
+        continued = [branch for branch in expected.values() if branch[-1] == parent]
+        if continued:
+            continued[0].append(turn)
+        else:
+            expected[turn, 0] = [parent, turn]
+    built = build_conversations(messages(spark, rows)).collect()
+    assert turns({row[:3]: row for row in built}, 5) == expected
+
+
 def test_nulls_ties_repeats_and_long_texts(conversations):
     assert turns(conversations, None) == {(1, 0): [0, 1, 1, None]}
     text = conversations[None, 1, 0].text
