@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from riskglass.llm.documents import compute_once, let, or_empty
 from riskglass.llm.scratch import Scratch, store
 from riskglass.operators.ordered import running_totals
-from riskglass.sources.folders import WorkingTable
 
 MARKERS = r"^[ \t]*>[> \t]*"
 ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^\n]{0,80}:\s*$"
@@ -45,8 +44,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     one before it. Quotes may be re-wrapped or cut to whole sentences or lines, and may differ in
     case and punctuation. Lines such as "Ann wrote:" go with their quote; fenced code is no quote.
     """
-    linked = _linked(messages).rows
-    return linked.select("thread.conv_id", *linked.drop("thread").columns)
+    with Scratch() as scratch:
+        spoken, links = _linked(messages, scratch)
+        linked = links.join(spoken, "row_no")
+        return store(linked.select("thread.conv_id", "position", "said.*", "parent", "quotes")).rows
 
 
 def build_conversations(messages: DataFrame, max_messages: int = 1000) -> DataFrame:
@@ -59,14 +60,14 @@ def build_conversations(messages: DataFrame, max_messages: int = 1000) -> DataFr
     markup that a message itself contains is defused.
     """
     with Scratch() as scratch:
-        linked = scratch.enter_context(_linked(messages)).rows
-        places = _places(linked.select(*MESSAGE, "parent"), scratch)
-        said = F.struct("turn", "role", "text").alias("said")
-        in_order = F.sort_array(F.collect_list(F.struct("step", said)))["said"]
+        spoken, links = _linked(messages, scratch)
+        rows = links.selectExpr(*MESSAGE, "row_no", "size(quotes) > 0 AS quoting")
+        places = _places(links.select(*MESSAGE, "parent"), scratch).join(rows, MESSAGE)
+        in_order = F.sort_array(F.collect_list(F.struct("step", "said")))["said"]
         conversations = store(
-            places.join(linked, MESSAGE)
+            places.join(spoken, "row_no")
             .groupBy("thread", "branch", F.floor(F.col("step") / max_messages).alias("part"))
-            .agg(in_order.alias("messages"), F.count_if(F.size("quotes") > 0).alias("n_quoting"))
+            .agg(in_order.alias("messages"), F.count_if("quoting").alias("n_quoting"))
         ).rows
     return conversations.select(
         "thread.conv_id",
@@ -79,26 +80,20 @@ def build_conversations(messages: DataFrame, max_messages: int = 1000) -> DataFr
     )
 
 
-def _linked(messages: DataFrame) -> WorkingTable:
-    """Texts wait in a table while their keys are numbered and linked, and are then joined once."""
-    with Scratch() as scratch:
-        parsed = scratch.keep(_parsed(messages).withColumn("row_no", F.monotonically_increasing_id()))
-        numbered = scratch.keep(_numbered(parsed))
-        hashed = scratch.keep(parsed.select("row_no", "passages").join(numbered, "row_no"))
-        quotes = scratch.keep(_quotes(hashed.select(*MESSAGE, F.inline("passages")), scratch))
-        said = parsed.select("row_no", "turn", "role", "text")
-        return store(
-            numbered.join(quotes, MESSAGE, "left")
-            .join(said, "row_no")
-            .selectExpr(
-                *MESSAGE,
-                "turn",
-                "role",
-                "text",
-                "coalesce(quotes[0].source, nullif(position - 1, 0)) AS parent",
-                "coalesce(quotes, array()) AS quotes",
-            )
+def _linked(messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """What each ``row_no`` ``said``, and apart from the texts, how the distinct messages link."""
+    parsed = scratch.keep(_parsed(messages).withColumn("row_no", F.monotonically_increasing_id()))
+    with Scratch() as search:
+        numbered = search.keep(_numbered(parsed))
+        hashed = search.keep(parsed.select("row_no", "passages").join(numbered, "row_no"))
+        quotes = search.keep(_quotes(hashed.select(*MESSAGE, F.inline("passages")), search))
+        links = numbered.join(quotes, MESSAGE, "left").selectExpr(
+            *MESSAGE,
+            "row_no",
+            "coalesce(quotes[0].source, nullif(position - 1, 0)) AS parent",
+            "coalesce(quotes, array()) AS quotes",
         )
+        return parsed.selectExpr("row_no", "struct(turn, role, text) AS said"), scratch.keep(links)
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
