@@ -15,7 +15,7 @@ from riskglass.functions.columns import log_loss, sigmoid, squared, surprise
 from riskglass.models.trees import TreeModel
 from riskglass.operators.joins import broadcast_if_small
 from riskglass.operators.ordered import running_totals
-from riskglass.sources.folders import checkpoint
+from riskglass.sources.folders import WorkingTable, checkpoint
 
 QUALITY_COLUMNS = ("n", "positives", "auc", "gini", "logloss", "mse", "rmse")
 # Approximate measures count margins into this many cells per unit, within this range.
@@ -80,7 +80,11 @@ def threshold_metrics(scored: DataFrame) -> DataFrame:
 
 def performance_report(scored: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
     """For a few groups: summary ``metrics``, all ``cut_offs`` of p1, and the ``best_cut_offs``."""
-    cuts = cut_table(scored, by, "p1")
+    classes = "positives", "negatives", "total_positives", "total_negatives"
+    counts = *classes, "cut_no", "tp", "fp", "tn", "fn"
+    # Every table of the report reads the cuts, so their running totals are taken only once.
+    stored = WorkingTable(cut_table(scored, by, "p1").select(*by, "p1", "f1", *counts))
+    cuts = stored.rows.withColumn("score", F.col("p1"))
     best = checkpoint(best_cuts(cuts, by).select(*by, F.col("score").alias("best")))
     cut_offs = cuts.join(broadcast_if_small(best), list(by)).selectExpr(
         *by, "cut_no", "p1 AS threshold", "tp", "fp", "tn", "fn", "f1", "score = best AS is_best"
