@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,14 @@ def save_checked(model: TreeModel, table: Table, records: DataFrame) -> DataFram
     return table.read()
 
 
-def explain_saved(model_dir: str, accounts: DataFrame) -> DataFrame:
-    """Score and explain accounts from nothing but the folder of a saved model."""
+def explain_saved(model_dir: str, accounts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Score and explain accounts from nothing but the folder of a saved model.
+
+    The accounts' columns in ``keep`` are repeated in each of their rows.
+    """
     model = load_model(Table(Folder(accounts.sparkSession, model_dir)))
     require_predictors(accounts, model.predictors)
-    return ranked_contributions(accounts, model)
+    return ranked_contributions(accounts, model, keep)
 
 
 def save_as_stored(model: TreeModel, name: str, output: Folder) -> None:
