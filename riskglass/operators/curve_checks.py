@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
@@ -10,15 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
-from riskglass.functions.columns import NOISE, squared
+from riskglass.functions.columns import NOISE, row_sum, squared
 from riskglass.models.base import Model
 from riskglass.operators.curves import mean_responses, scorer_curves
 from riskglass.operators.grids import POINT_COLUMNS, Grid
 from riskglass.operators.quantiles import exact_quantiles
+from riskglass.operators.records import union_all
 from riskglass.operators.scoring import per_model
 from riskglass.sources.folders import WorkingTable, checkpoint
 from riskglass.sources.small import local_table
 
+# Curves of up to this many points are audited as one row each, with a column per point.
+MAX_POINT_COLUMNS = 40
+COPIES_PER_TASK = 5_000_000
+
 
 def divergence(records: DataFrame, model: Model, grid: Grid) -> DataFrame:
     """How far each record's curve departs from the average curve, per predictor.
@@ -116,13 +122,84 @@ def audit_curves(
     ``hidden_reversals`` are those at steps where the average curve goes the expected way.
     """
     named, expected = F.expr(sql.array(signs, "string")), F.expr(sql.array(signs.values(), "int"))
-    sign, point = F.map_from_arrays(named, expected)[F.col("feature")], ["feature", "grid_pos"]
-    curves = WorkingTable(
+    sign = F.map_from_arrays(named, expected)[F.col("feature")]
+    places = {
+        feature: [place for place, value in enumerate(values) if value is not None]
+        for feature, values in grid.listed.items()
+        if signs.get(feature)
+    }
+    tasks = math.ceil(records.count() * sum(map(len, places.values())) / COPIES_PER_TASK)
+    if tasks > records.rdd.getNumPartitions():
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        records = records.repartition(cores * math.ceil(tasks / cores))
+    curves = (
         scorer_curves(records, scorer, grid)
         .where(sign != 0)
         .dropna("all", subset=["num_value", "cat_value"])
-        .select("id", *point, "response")
-    ).rows
+        .select("id", "feature", "grid_pos", "response")
+    )
+    audited = None
+    if grid.is_listed and 0 < max(map(len, places.values()), default=0) <= MAX_POINT_COLUMNS:
+        audited = _audit_in_rows(curves, {f: own for f, own in places.items() if own}, signs)
+    return _audit_in_windows(WorkingTable(curves).rows, grid, sign) if audited is None else audited
+
+
+def _audit_in_rows(
+    curves: DataFrame, places: Mapping[str, Sequence[int]], signs: Mapping[str, int]
+) -> DataFrame | None:
+    """The audit, or None unless each curve has exactly one response at each of its ``places``.
+
+    Tasks gather a curve's points into one row before anything is shuffled or stored.
+    """
+    at = {
+        place: F.max(F.when(F.col("grid_pos") == place, F.col("response"))).alias(f"at_{place}")
+        for place in sorted(set().union(*places.values()))
+    }
+    table = WorkingTable(curves.groupBy("id", "feature").agg(F.count("*").alias("n"), *at.values()))
+    columns = [f"at_{place}" for place in at]
+    filled = row_sum(F.col(name).isNotNull().cast("int") for name in columns)
+    summaries = table.rows.groupBy("feature").agg(
+        F.min(filled).alias("least"),
+        F.max("n").alias("most"),
+        *[F.avg(name).alias(name) for name in columns],
+    )
+    means = {row.feature: row for row in summaries.collect()}
+    if not means or any(not m.least == m.most == len(places[f]) for f, m in means.items()):
+        table.close()
+        return None
+
+    def audit(feature: str) -> DataFrame:
+        own, mean, sign = [f"at_{p}" for p in places[feature]], means[feature], signs[feature]
+        gaps = [f"({name} - ({sql.literal(mean[name])}))" for name in own]
+        reversals, hidden, worst = ["0"], ["0"], ["0D"]
+        for lower, upper in itertools.pairwise(own):
+            fall = f"({lower} - {upper}) * {sign}"
+            reversal = f"{fall} > {sql.literal(NOISE)}"
+            reversals.append(f"int({reversal})")
+            worst.append(f"if({reversal}, {fall}, 0D)")
+            if (mean[lower] - mean[upper]) * sign <= NOISE:
+                hidden.append(reversals[-1])
+        squares = " + ".join(f"({gap} - mean_gap) * ({gap} - mean_gap)" for gap in gaps)
+        return (
+            table.rows.where(F.col("feature") == feature)
+            .withColumn("mean_gap", F.expr(f"({' + '.join(gaps)}) / {len(own)}"))
+            .selectExpr(
+                "id",
+                "feature",
+                "mean_gap",
+                f"sqrt(({squares}) / {len(own)}) AS divergence",
+                f"{' + '.join(reversals)} AS reversals",
+                f"{' + '.join(hidden)} AS hidden_reversals",
+                f"greatest(0D, {', '.join(worst)}) AS worst_reversal",
+            )
+        )
+
+    return union_all(map(audit, sorted(means)))
+
+
+def _audit_in_windows(curves: DataFrame, grid: Grid, sign: Column) -> DataFrame:
+    """The audit of curves of any length, whose points may be repeated or left out."""
+    point = ["feature", "grid_pos"]
     average = checkpoint(curves.groupBy(*point).agg(F.avg("response").alias("mean")))
     along = Window.partitionBy("id", "feature").orderBy("grid_pos")
     falls = {f"{c}_fall": (F.lag(c).over(along) - F.col(c)) * sign for c in ("response", "mean")}
