@@ -77,6 +77,15 @@ class LogisticModel(Model):
         )
         return F.expr(f"array({', '.join(centred)})")
 
+    def contribution_functions(self) -> list[Callable[[pa.Array], np.ndarray]]:
+        """For each predictor, its entry of ``contributions`` as a function of its values."""
+
+        def centred(feature: str) -> Callable[[pa.Array], np.ndarray]:
+            effect, mean = self._effect_function(feature), self._mean_effect(feature)
+            return lambda values: effect(values) - mean
+
+        return list(map(centred, self.features))
+
     def sweep_kernel(self, settings: Sequence[Setting]) -> Kernel:
         effects = {feature: self._effect_function(feature) for feature in self.features}
         kept = np.ones((len(effects), len(settings)))

@@ -2,7 +2,8 @@
 
 A number's curve is straight between knots at its quantiles and flat beyond them. It is a sum of
 ramps, one for each stretch, so a ridge penalty on the ramps keeps the curve smooth (Eilers and
-Marx, 1996). MLlib fits the ramps and all levels at once.
+Marx, 1996). The ramps and all levels are fitted at once: by MLlib while the rows' vectors are
+small enough to cache, and beyond that by Newton's method, which minimises the same objective.
 """
 
 from __future__ import annotations
@@ -12,20 +13,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.functions.columns import sigmoid
-from riskglass.models.logistic import LogisticModel
+from riskglass.models.base import array_column
+from riskglass.models.bins import Bins, as_numbers
+from riskglass.models.logistic import INTERCEPT, LogisticModel, Term
 from riskglass.operators.grids import POINT_COLUMNS, Grid, at_point
+from riskglass.operators.levels import level_counts
 from riskglass.operators.quantiles import DECILES, exact_quantiles, numbers_of
-from riskglass.predictors import Predictor, names, numeric
+from riskglass.predictors import Predictor, categorical, names, numeric
 from riskglass.sources.folders import WorkingTable
+from riskglass.sources.small import collect_if_small
 from riskglass.training.logistic import fit_logistic
+from riskglass.training.newton import MAX_NEWTON_TERMS, solve_ridge, sum_over_batches
 
 # The outermost knots lie inside the range, so that a few wild values stretch no ramp.
 KNOT_SHARES = (Fraction(1, 50), *DECILES[1:-1], Fraction(49, 50))
+# MLlib caches a value and an index for every part of every row.
+BYTES_PER_PART, MAX_VECTOR_BYTES = 12, 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,13 +54,15 @@ class AdditiveModel:
 
         Each effect is in log-odds and averages 0 over the fitting rows.
         """
-        places = itertools.count()
-        sums = (" + ".join(f"_parts[{next(places)}]" for _ in own) for own in _parts(self.knots))
-        computed_once = F.explode(F.array(self.linear.contributions()))
+        knots, functions = self.knots, self.linear.contribution_functions()
+
+        def effects(batch: pa.RecordBatch) -> np.ndarray:
+            function = iter(functions)
+            parts = (_part_values(p, batch[p.name], own) for p, own in knots.items())
+            return np.column_stack([sum(next(function)(part) for part in own) for own in parts])
+
         return (
-            _with_parts(records, self.knots)
-            .select(*records.columns, computed_once.alias("_parts"))
-            .selectExpr("* EXCEPT (_parts)", f"array({', '.join(sums)}) AS effects")
+            records.withColumn("effects", array_column(effects, names(knots), "effects"))
             .withColumn("margin", F.aggregate("effects", F.lit(self.intercept), lambda a, b: a + b))
             .withColumn("p1", sigmoid("margin"))
         )
@@ -86,9 +98,62 @@ def fit_additive(
     knots = dict.fromkeys(predictors, ())
     knots |= {numbers[place]: sorted(set(own)) for place, own in found.items()}
     parts = [part for own in _parts(knots) for part in own]
-    with WorkingTable(_with_parts(rows, knots).select("label", *names(parts))) as design:
-        penalty = stiffness / max(1, design.rows.count())
-        return AdditiveModel(knots, fit_logistic(design.rows, parts, penalty, drop_first=False))
+    n, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+    linear = None
+    if n * len(parts) * BYTES_PER_PART > MAX_VECTOR_BYTES and stiffness > 0 and 0 < positives < n:
+        with WorkingTable(rows.selectExpr("label", *[p.column_sql for p in knots])) as stored:
+            linear = _fit_by_newton(stored.rows, n, knots, stiffness)
+    if linear is None:
+        design = _with_parts(rows, knots)
+        linear = fit_logistic(design, parts, stiffness / max(1, n), drop_first=False)
+    return AdditiveModel(knots, linear)
+
+
+def _fit_by_newton(
+    rows: DataFrame, n: int, knots: Mapping[Predictor, Sequence[float]], stiffness: float
+) -> LogisticModel | None:
+    """The terms of ``fit_logistic``, without storing the parts; None if they are too many."""
+    parts = {p: list(own) for p, own in zip(knots, _parts(knots))}
+    numbers, coded = numeric(knots), categorical(knots)
+    ramps = [part.name for p in numbers for part in parts[p]]
+    room = MAX_NEWTON_TERMS - len(ramps)
+    if room < 0:
+        return None
+    counts = collect_if_small(level_counts(rows, coded).dropna(), room) if coded else []
+    if counts is None:
+        return None
+    shares = {p: {r.cat_value: r.n / n for r in counts if r.feature == p.name} for p in coded}
+    levels = {p: Bins(p.name, False, tuple(p.in_level_order(own))) for p, own in shares.items()}
+
+    def heights(batch: pa.RecordBatch) -> np.ndarray:
+        found = [v.to_numpy() for p in numbers for v in _part_values(p, batch[p.name], knots[p])]
+        return np.array(found).reshape(len(ramps), len(batch))
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        values = heights(batch)
+        return np.r_[np.isfinite(values).sum(axis=1), np.nansum(values, 1), np.nansum(values**2, 1)]
+
+    present, total, squares = np.split(sum_over_batches(rows, moments), 3)
+    means = total / np.maximum(present, 1)
+    variances = squares / np.maximum(present, 1) - np.square(means)
+    scales = np.where(variances > 0, variances, np.inf) ** -0.5
+    terms = [Term(name, "numeric", name, None, 0.0, m) for name, m in zip(ramps, means.tolist())]
+    for p, bins in levels.items():
+        name = parts[p][0].name
+        terms += [Term(f"{name}.{v}", "level", name, v, 0.0, shares[p][v]) for v in bins.marks]
+
+    def values_of(batch: pa.RecordBatch) -> np.ndarray:
+        scaled = (heights(batch) - means[:, None]) * scales[:, None]
+        scaled[np.isnan(scaled)] = 0
+        ones = [b.assign(batch[p.name]) == np.arange(1, b.size)[:, None] for p, b in levels.items()]
+        return np.vstack([scaled, *ones])
+
+    [intercept], fitted = np.split(solve_ridge(rows, values_of, len(terms), stiffness), [1])
+    fitted[: len(ramps)] *= scales
+    intercept -= fitted[: len(ramps)] @ means
+    constant = Term(INTERCEPT, INTERCEPT, INTERCEPT, None, float(intercept), 1.0)
+    terms = [term._replace(coefficient=value) for term, value in zip(terms, fitted.tolist())]
+    return LogisticModel([constant, *terms], [part for own in parts.values() for part in own])
 
 
 def _parts(knots: Mapping[Predictor, Sequence[float]]) -> list[dict[Predictor, str]]:
@@ -106,6 +171,17 @@ def _parts(knots: Mapping[Predictor, Sequence[float]]) -> list[dict[Predictor, s
     return parts
 
 
+def _part_values(predictor: Predictor, values: pa.Array, knots: Sequence[float]) -> list[pa.Array]:
+    """One predictor's ``_parts`` for a batch of its values, with NaN for null."""
+    if predictor.categorical:
+        return [values]
+    numbers = as_numbers(values)
+    numbers = np.where(np.isfinite(numbers), numbers, np.nan)
+    with np.errstate(over="ignore"):
+        ramps = [np.clip((numbers - a) / (b - a), 0, 1) for a, b in itertools.pairwise(knots)]
+    return [pa.array(part) for part in (np.isnan(numbers).astype(float), *ramps)]
+
+
 def _part_name(predictor: int, part: int) -> str:
     return f"_part_{predictor}_{part}"
 
