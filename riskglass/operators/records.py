@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -42,8 +43,10 @@ def with_split(
     the rows of one account never end up on both sides.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
-    return records.withColumn("split_name", F.when(draw < train_share, "train").otherwise("valid"))
+    # Hex digits sort like their numbers, so the first eight need not be converted to be compared.
+    limit = max(0, math.ceil(train_share * 2**32))
+    is_below = digest < (f"{limit:08x}" if limit < 2**32 else "g")
+    return records.withColumn("split_name", F.when(is_below, "train").otherwise("valid"))
 
 
 def split_counts(records: DataFrame, target: str) -> DataFrame:
