@@ -134,12 +134,16 @@ def parse_by_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
 
     line, own = F.col("line_text"), [F.col(f"field_{no}") for no in range(len(names))]
-    data = lines.join(broadcast_if_small(headers), "file_path").where(line != F.col("header"))
-    fits = line.rlike(WHOLE_FIELDS) & (F.size("fields") == F.size("names"))
-    fields = [f"get(fields, int(array_position(names, {sql.literal(n)})) - 1)" for n in names]
+    wanted = ", ".join(f"int(array_position(names, {sql.literal(n)})) - 1" for n in names)
+    layouts = headers.selectExpr(
+        "file_path", "header", "size(names) AS width", f"array({wanted}) AS places"
+    )
+    data = lines.join(broadcast_if_small(layouts), "file_path").where(line != F.col("header"))
+    fits = (~line.contains('"') | line.rlike(WHOLE_FIELDS)) & (F.size("fields") == F.col("width"))
+    fields = [f"get(fields, places[{no}])" for no in range(len(names))]
     split = WorkingTable(
         _with_fields(data).select(
-            F.when(~fits, F.struct("file_name", line)).alias("damaged"),
+            F.when(~fits, F.struct(_file_name("file_path"), line)).alias("damaged"),
             *[F.expr(f"nullif({field}, '') AS field_{no}") for no, field in enumerate(fields)],
         )
     ).rows
@@ -162,9 +166,13 @@ def _type_no(field: Column) -> Column:
 
 
 def _line_columns() -> list[Column]:
-    extract = F.regexp_replace("_metadata.file_path", PART_FILE, "")
+    return [_file_name("_metadata.file_path"), F.col("value").alias("line_text")]
+
+
+def _file_name(path: str) -> Column:
+    extract = F.regexp_replace(path, PART_FILE, "")
     encoded = F.replace(F.substring_index(extract, "/", -1), F.lit("+"), F.lit("%2B"))
-    return [F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text")]
+    return F.url_decode(encoded).alias("file_name")
 
 
 def _field_pattern(data_type: str) -> str:
