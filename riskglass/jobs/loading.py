@@ -34,7 +34,7 @@ def load_extracts(extracts: Mapping[str, DataFrame], output: Folder) -> dict[str
         F.when(~ok, origin).alias("line"),
         F.when(ok, F.col("folder")).otherwise(QUARANTINE).alias("table"),
     )
-    with WorkingTable(judged, partition_by=["table"]) as parsed:
+    with WorkingTable(judged) as parsed:
         wanted = dict.fromkeys(extracts, ACCOUNT_LAYOUT) | {QUARANTINE: ["line.*"]}
         tables = {
             name: parsed.rows.where(F.col("table") == name).select(*columns)

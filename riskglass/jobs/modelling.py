@@ -26,7 +26,7 @@ from riskglass.operators.reasons import largest
 from riskglass.operators.scoring import score, score_each, with_prediction
 from riskglass.operators.shapley import contribution_table, explain
 from riskglass.predictors import Predictor, names, require_predictors, select_predictors
-from riskglass.session import concurrently
+from riskglass.session import concurrently, narrow_rows
 from riskglass.sources.book import PREDICTOR, TARGET, account_predictors
 from riskglass.sources.csv import read_lines
 from riskglass.sources.folders import Folder
@@ -75,17 +75,17 @@ def train_and_publish(
 
     everyone = records.union_all([past, test])
     unseen = records.labelled(everyone, TARGET).where(F.col("split_name") != "train")
-    tables = {
-        "split_sizes": records.split_counts(everyone, TARGET),
-        **performance_report(score_each(unseen, models), ["model", "split_name"]),
-    }
+    with narrow_rows(output.spark):
+        report = performance_report(score_each(unseen, models), ["model", "split_name"])
+    tables = {"split_sizes": records.split_counts(everyone, TARGET), **report}
     columns = ["id", records.label_of(TARGET).alias("label"), "margin", "predict", "p0", "p1"]
     for kind, model in models.items():
         tables[f"{kind}_predictions"] = with_prediction(score(current, model)).select(*columns)
         save_model(model, Table(output / f"{kind}_model"))
     if curves_of:
         tables["curves"] = curve_report(current, models, Grid.of(current, curves_of))
-    return Delivery(models, write_tables(output, tables))
+    with narrow_rows(output.spark):
+        return Delivery(models, write_tables(output, tables))
 
 
 def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> dict[str, DataFrame]:
@@ -94,7 +94,8 @@ def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> di
     Writes ``importance``, ``surrogate_nodes``, ``surrogate_diagram`` (Graphviz text) and every
     account's ``contributions``, checked against its prediction.
     """
-    surrogate = fit_surrogates(score(accounts, model), model.predictors).tree()
+    with narrow_rows(output.spark):
+        surrogate = fit_surrogates(score(accounts, model), model.predictors).tree()
     extras = {
         "label": records.label_of(TARGET),
         "surrogate_p": Rules(surrogate).prediction(),
@@ -107,7 +108,8 @@ def explain_boosted(accounts: DataFrame, model: TreeModel, output: Folder) -> di
         "surrogate_diagram": local_table(output.spark, [(diagram(surrogate),)], "dot string"),
         "contributions": contribution_table(explained, model, keep=["id", *extras]),
     }
-    return write_tables(output, tables)
+    with narrow_rows(output.spark):
+        return write_tables(output, tables)
 
 
 def run_workflow(train_dir: str, test_dir: str, output: Folder) -> DataFrame:

@@ -9,13 +9,16 @@ across tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
 from riskglass.operators.joins import broadcast_if_small
+from riskglass.sources.fields import typed_fields
 from riskglass.sources.folders import WorkingTable, checkpoint
 from riskglass.sources.small import collect_small
 
@@ -26,6 +29,7 @@ FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 WHOLE_FIELDS = rf"\A{FIELD}(?:,{FIELD})*+\z"
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+ARROW_TYPES = dict(zip(TYPES_BY_WIDTH, [pa.int32(), pa.int64(), pa.float64(), pa.string()]))
 MAX_COLUMNS = 10_000
 
 # An extract that Spark wrote is a folder of such files, and goes by the folder's name.
@@ -54,21 +58,19 @@ def parse_lines(
     The header is the layout's names in upper case. It is skipped wherever it occurs, as are empty
     lines. The typed columns mean nothing unless the line is well-formed.
     """
-    header = ",".join(layout).upper()
-    shape = ",".join(_field_pattern(data_type) for data_type in layout.values())
-    line, typed, checks = F.col("line_text"), [], []
-    for no, (name, kind) in enumerate(layout.items()):
-        column = sql.identifier(name)
-        typed.append(f"try_cast(nullif(get(fields, {no}), '') AS {kind}) AS {column}")
-        # In a line of the right shape, only a number too large for its type fails to convert.
-        may_be_null = "false" if name in required else f"get(fields, {no}) <=> ''"
-        checks.append(f"({column} IS NOT NULL OR {may_be_null})")
-    return (
-        _with_fields(lines.where(~line.isin("", header)))
-        .selectExpr("*", *typed)
-        .withColumn("well_formed", line.rlike(rf"\A{shape}\z") & F.expr(" AND ".join(checks)))
-        .drop("fields")
-    )
+    # Arrow's patterns never backtrack, and so have no possessive quantifiers.
+    patterns = [re.sub(r"([*+?])\+", r"\1", _field_pattern(kind)) for kind in layout.values()]
+    columns = [pa.field(name, ARROW_TYPES[layout[name]], name not in required) for name in layout]
+    declared = [f"{sql.identifier(name)} {kind}" for name, kind in layout.items()]
+
+    @F.arrow_udf(", ".join([*declared, "well_formed boolean"]))
+    def parse(texts: pa.Array) -> pa.Array:
+        return typed_fields(texts, patterns, columns)
+
+    line, header = F.col("line_text"), ",".join(layout).upper()
+    parsed = _computed_once(parse(F.make_valid_utf8(line)))
+    data = lines.where(~line.isin("", header)).withColumn("_parsed", parsed)
+    return data.select("*", "_parsed.*").drop("_parsed")
 
 
 def infer_column_types(lines: DataFrame, position: str = "position") -> DataFrame:
