Audit all predictors in one scan in any_scorer_curve_audit

Symptom: any_scorer_curve_audit read its whole table of stored curves once per audited predictor, so that cost grew with the square of their number.
Evidence: On 700,000 accounts the last stage was a union of six scans, which read 25,200,000 rows in 144 tasks to return 4,200,000.
Fix: All predictors share one set of expressions, and their average curves and signs are joined in from a table with one row per predictor.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3022 -> 2654 s, shuffle 4.82 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 27.24 -> 8.16 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 15097 -> 14493 s, shuffle 29.23 -> 29.23 GB, spill 0.00 -> 0.00 GB, read 163.61 -> 48.98 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2794 -> 2777 s, shuffle 4.82 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 27.24 -> 8.15 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskglass.functions import sql
@@ -16,7 +16,6 @@ from riskglass.models.base import Model
 from riskglass.operators.curves import mean_responses, scorer_curves
 from riskglass.operators.grids import POINT_COLUMNS, Grid
 from riskglass.operators.quantiles import exact_quantiles
-from riskglass.operators.records import union_all
 from riskglass.operators.scoring import per_model
 from riskglass.sources.folders import WorkingTable, checkpoint
 from riskglass.sources.small import local_table
@@ -149,7 +148,8 @@ def _audit_in_rows(
 ) -> DataFrame | None:
     """The audit, or None unless each curve has exactly one response at each of its ``places``.
 
-    Tasks gather a curve's points into one row before anything is shuffled or stored.
+    Tasks gather a curve's points into one row before anything is shuffled or stored. The rows are
+    read twice, for the average curves and for the result, however many predictors there are.
     """
     at = {
         place: F.max(F.when(F.col("grid_pos") == place, F.col("response"))).alias(f"at_{place}")
@@ -167,34 +167,59 @@ def _audit_in_rows(
     if not means or any(not m.least == m.most == len(places[f]) for f, m in means.items()):
         table.close()
         return None
+    return _compare_rows(table.rows, means, places, signs)
 
-    def audit(feature: str) -> DataFrame:
-        own, mean, sign = [f"at_{p}" for p in places[feature]], means[feature], signs[feature]
-        gaps = [f"({name} - ({sql.literal(mean[name])}))" for name in own]
-        reversals, hidden, worst = ["0"], ["0"], ["0D"]
-        for lower, upper in itertools.pairwise(own):
-            fall = f"({lower} - {upper}) * {sign}"
-            reversal = f"{fall} > {sql.literal(NOISE)}"
-            reversals.append(f"int({reversal})")
-            worst.append(f"if({reversal}, {fall}, 0D)")
-            if (mean[lower] - mean[upper]) * sign <= NOISE:
-                hidden.append(reversals[-1])
-        squares = " + ".join(f"({gap} - mean_gap) * ({gap} - mean_gap)" for gap in gaps)
-        return (
-            table.rows.where(F.col("feature") == feature)
-            .withColumn("mean_gap", F.expr(f"({' + '.join(gaps)}) / {len(own)}"))
-            .selectExpr(
-                "id",
-                "feature",
-                "mean_gap",
-                f"sqrt(({squares}) / {len(own)}) AS divergence",
-                f"{' + '.join(reversals)} AS reversals",
-                f"{' + '.join(hidden)} AS hidden_reversals",
-                f"greatest(0D, {', '.join(worst)}) AS worst_reversal",
-            )
-        )
 
-    return union_all(map(audit, sorted(means)))
+def _compare_rows(
+    curves: DataFrame,
+    means: Mapping[str, Row],
+    places: Mapping[str, Sequence[int]],
+    signs: Mapping[str, int],
+) -> DataFrame:
+    """Audit curves held as ``at_<place>`` columns, which are null where a predictor has no point.
+
+    All predictors share the same expressions. What differs between them is joined in.
+    """
+    points = sorted(set().union(*places.values()))
+    steps = sorted({step for own in places.values() for step in itertools.pairwise(own)})
+    ends, noise = sorted({end for _, end in steps}), sql.literal(NOISE)
+
+    def average_curve(feature: str) -> tuple:
+        mean, sign = {p: means[feature][f"at_{p}"] for p in places[feature]}, signs[feature]
+        steady = {b for a, b in itertools.pairwise(mean) if (mean[a] - mean[b]) * sign <= NOISE}
+        return feature, sign, *(mean.get(p, 0.0) for p in points), *(end in steady for end in ends)
+
+    def fall_to(end: int) -> Column:
+        # A predictor may skip a place, so a step starts at the nearest point that the row has.
+        starts = [f"at_{a}" for a, b in reversed(steps) if b == end]
+        return F.expr(f"coalesce((coalesce({', '.join(starts)}) - at_{end}) * sign, 0D)")
+
+    def total(terms: Iterable[str]) -> str:
+        return f"({' + '.join(terms) or 0})"
+
+    fields = ["feature string", "sign double"]
+    fields += [f"mean_{p} double" for p in points] + [f"steady_{end} boolean" for end in ends]
+    schema = ", ".join(f"{field} NOT NULL" for field in fields)
+    averages = local_table(curves.sparkSession, map(average_curve, means), schema)
+    gaps = {f"gap_{p}": F.expr(f"at_{p} - mean_{p}") for p in points}
+    falls = {f"fall_{end}": fall_to(end) for end in ends}
+    squares = total(f"pow(coalesce({gap}, mean_gap) - mean_gap, 2)" for gap in gaps)
+    hidden = total(f"int(fall_{end} > {noise} AND steady_{end})" for end in ends)
+    return (
+        curves.join(F.broadcast(averages), "feature")
+        .withColumns(gaps | falls)
+        .withColumn("mean_gap", F.expr(total(f"coalesce({gap}, 0D)" for gap in gaps)) / F.col("n"))
+        .withColumn("worst", F.array_max(F.array(F.lit(0.0), *falls)))
+        .selectExpr(
+            "id",
+            "feature",
+            "mean_gap",
+            f"sqrt({squares} / n) AS divergence",
+            f"{total(f'int({fall} > {noise})' for fall in falls)} AS reversals",
+            f"{hidden} AS hidden_reversals",
+            f"if(worst > {noise}, worst, 0D) AS worst_reversal",
+        )
+    )
 
 
 def _audit_in_windows(curves: DataFrame, grid: Grid, sign: Column) -> DataFrame:

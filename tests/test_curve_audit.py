@@ -1,5 +1,6 @@
 """Short curves are audited one row each, with the results of the general way."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskglass.operators import curve_checks
@@ -8,11 +9,10 @@ from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import FEW_PREDICTORS, labelled_rows
 
 
-def audit(accounts):
+def audit(accounts, values=([1.0, 2.5, 700.0], [0, 1, None, 3])):
     def wavy(rows):
         return rows.withColumn("p1", F.expr("pow(sin(nvl(limit_bal, 1) + nvl(pay_0, 9)), 2)"))
 
-    values = [1.0, 2.5, 700.0], [0, 1, None, 3]
     grid = Grid.given(accounts.sparkSession, dict(zip(FEW_PREDICTORS, values)))
     return curve_checks.audit_curves(accounts, wavy, grid, {"limit_bal": -1, "pay_0": 1})
 
@@ -22,3 +22,28 @@ def test_points_are_not_sorted_unless_records_repeat(spark):
     once, twice = audit(accounts), audit(accounts.union(accounts))
     assert "Window" not in plan_of(once) and "Window" in plan_of(twice)
     assert_same_rows(once.toArrow(), twice.toArrow())
+
+
+def test_all_predictors_are_audited_in_one_scan(spark):
+    assert plan_of(audit(labelled_rows(spark, 60))).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        ([1.0], [2]),
+        ([1.0], [None, 0, 1, 2]),
+        ([], [0, None, 1]),
+        ([1.0, 2.0, 3.0, 4.0, 5.0], [0, None, None, 3]),
+    ],
+)
+def test_uneven_curves_and_a_null_id_are_audited_like_long_curves(spark, monkeypatch, values):
+    accounts = labelled_rows(spark, 60).withColumn("id", F.expr("nullif(id, 5)"))
+    in_rows = audit(accounts, values)
+    monkeypatch.setattr(curve_checks, "MAX_POINT_COLUMNS", 0)
+    assert "Window" not in plan_of(in_rows)
+    assert_same_rows(in_rows.toArrow(), audit(accounts, values).toArrow())
+
+
+def test_no_accounts_give_no_rows(spark):
+    assert audit(labelled_rows(spark, 0)).count() == 0
