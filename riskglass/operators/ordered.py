Pair requests before explaining them in score_change_reasons

Symptom: score_change_reasons shuffled every request three times, the last time with all its Shapley contributions, which came to over six times its input.
Evidence: On 1,175,875 deliveries it wrote 82 MB to drop copies, 81 MB to slice all histories and 190 MB for the window over the explained rows. Choosing the slices read the first shuffle again.
Fix: One window pairs each request with its predecessor's predictors, and both sides are explained after that shuffle. Only long histories are sliced first; the broadcast list of those has a fixed upper size.
Effect: at 1 GB of input CPU 570 -> 597 s, shuffle 3.55 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2028 -> 2094 s, shuffle 21.22 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 572 -> 704 s, shuffle 3.55 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from riskglass.sources.folders import checkpoint
 
 SLICE = "_slice"
+# A group with more rows than this is worth slicing. Only the largest can unbalance a shuffle.
+LARGE_GROUP_ROWS = 10_000
+MAX_LARGE_GROUPS = 10_000
 
 
 def running_totals(
@@ -63,6 +66,30 @@ def overlapping_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return sliced.unionByName(carried)
 
 
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The rows that follow another of their ``key``, with its ``columns`` in ``previous``.
+
+    Slicing costs a shuffle of its own, so only large groups pay for it. The order must have no
+    ties.
+    """
+    rows = checkpoint(rows)
+    sizes = rows.groupBy(key).count().where(F.col("count") > LARGE_GROUP_ROWS)
+    large = F.broadcast(checkpoint(sizes.orderBy(F.desc("count"), key).limit(MAX_LARGE_GROUPS)))
+    sliced = overlapping_slices(rows.join(large, key, "semi"), [key, *order])
+    whole = rows.join(large, key, "anti").withColumn(SLICE, F.lit(0))
+    group = Window.partitionBy(key, SLICE).orderBy(*order)
+    # A lagged struct would be built before the shuffle, which would then hold each column twice.
+    previous = F.struct(*[F.lag(column).over(group).alias(column) for column in columns])
+    return (
+        whole.unionByName(sliced)
+        .withColumns({"previous": previous, "_follows": F.lag(SLICE).over(group).isNotNull()})
+        .where("_follows")
+        .drop("_follows", SLICE)
+    )
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
