Rank amounts within ranges in predictor_correlations

Symptom: predictor_correlations shuffled about six times its input, because each column of amounts got a table of ranks nearly as long as the records.
Evidence: On 1,016,000 rows it wrote 67 MB to rank 2,198,521 distinct values, 15 MB to find common values and 123 MB to join two of the tables back to the rows.
Fix: A column with too many values to broadcast is cut into ranges. Only the ranges are counted and looked up, by integer keys as integer predictors now are, and one shuffle ranks every row exactly within its range. Common values and nulls are dealt to all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 836 s, shuffle 3.19 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.79 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 440 -> 102 MB; at 6 GB of input CPU 2917 -> 2166 s, shuffle 17.58 -> 11.37 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.76 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 805 -> 118 MB; with hot keys, at 1 GB of input CPU 922 -> 697 s, shuffle 3.19 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.79 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 440 -> 102 MB.

@@ -15,8 +15,8 @@ from riskglass.operators.histograms import edges_passed, histograms, with_codes
 from riskglass.operators.joins import look_up
 from riskglass.operators.levels import level_counts
 from riskglass.operators.moments import pairwise_correlations
-from riskglass.operators.ordered import running_totals
-from riskglass.operators.quantiles import deciles, numbers_of
+from riskglass.operators.quantiles import deciles
+from riskglass.operators.ranks import with_ranks
 from riskglass.operators.records import append_rows
 from riskglass.predictors import Predictor, categorical, names, numeric, require_predictors
 from riskglass.sources.folders import checkpoint
@@ -195,14 +195,12 @@ def correlations(records: DataFrame, predictors: Sequence[Predictor]) -> DataFra
 
     Each predictor is ranked once among all its values, equal values sharing their mean rank.
     """
-    counts = numbers_of(records, predictors).groupBy("series", "value").count()
-    ranks = running_totals(counts, ["series"], ["value"], ["count"]).select(
-        F.get(F.lit(names(predictors)), "series").alias("feature"),
-        F.col("value").alias("key"),
-        (F.col("running_count") - (F.col("count") - 1) / 2).alias("value"),
-    )
-    numbers = records.selectExpr(*[f"{p.number_sql} AS {p.column_sql}" for p in predictors])
-    ranked = look_up(numbers, ranks, names(predictors), "_rank_")
+    # Integers that a double holds exactly stay as they are, which makes their lookups smaller.
+    whole = {name for name, kind in records.dtypes if kind in ("tinyint", "smallint", "int")}
+    numbers = [
+        f"{p.column_sql if p.name in whole else p.number_sql} AS {p.column_sql}" for p in predictors
+    ]
+    ranked = with_ranks(records.selectExpr(*numbers), "_rank_")
     ordered = sorted(names(predictors))
     pairs = list(itertools.combinations(ordered, 2))
     of_ranks = [(f"_rank_{a}", f"_rank_{b}") for a, b in pairs]
